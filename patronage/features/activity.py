@@ -1,15 +1,11 @@
 """Plain per-card totals and activity signals, for exploration and for small models."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.domain import HISTORICAL, NEW, TRANSACTION_LEVELS, VARIETY_IDS
 from patronage.features.cleaning import raw_amount
-from patronage.functions.aggregates import mean, total
 from patronage.functions.coding import one_hot
-from patronage.functions.dates import seconds_until
 
 # Amounts have six decimals. Rounding their sums to six removes the noise that the order of additions
 # leaves, so that equal sums tie.
@@ -24,8 +20,8 @@ def category_totals(transactions: DataFrame) -> DataFrame:
     """Each card's sums of raw installments and amounts, and its number of purchases per category level."""
     indicators = one_hot({"category_1": ("N", "Y"), **TRANSACTION_LEVELS})
     return transactions.groupBy("card_id").agg(
-        total(F.col("installments")).alias("installments"),
-        total(raw_amount()).alias("purchase_amount"),
+        F.zeroifnull(F.sum("installments")).alias("installments"),
+        F.zeroifnull(F.sum(raw_amount())).alias("purchase_amount"),
         *(F.sum(flag).alias(name) for name, flag in indicators.items()),
     )
 
@@ -35,8 +31,8 @@ def spend_summary(transactions: DataFrame) -> DataFrame:
     amount = raw_amount()
     return transactions.groupBy("card_id").agg(
         F.count("*").alias("purchases"),
-        F.round(total(amount), AMOUNT_DECIMALS).alias("spend"),
-        mean(amount).alias("mean"),
+        F.round(F.zeroifnull(F.sum(amount)), AMOUNT_DECIMALS).alias("spend"),
+        F.avg(amount).alias("mean"),
         F.stddev_samp(amount).alias("std"),
         F.min(amount).alias("min"),
         F.max(amount).alias("max"),
@@ -57,11 +53,11 @@ def estimated_variety(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("card_id").agg(F.count("*").alias("purchases"), *map(estimate, VARIETY_IDS))
 
 
-def with_activity(cards: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+def with_activity(cards: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add each card's ``history_rows`` and ``new_rows``, and two signals that are null without history.
 
-    ``declined_share`` is the share of declined historical purchases, and ``idle_seconds`` the time from
-    the last historical purchase to ``as_of``.
+    ``declined_share`` is the share of declined historical purchases, and ``last_purchase`` the time of
+    the latest one, declined or not.
     """
     in_history = F.col("period") == HISTORICAL
     declined = F.count_if(in_history & (F.col("authorized_flag") == "N"))
@@ -69,14 +65,14 @@ def with_activity(cards: DataFrame, transactions: DataFrame, as_of: dt.date) ->
         F.count_if(in_history).alias("history_rows"),
         F.count_if(F.col("period") == NEW).alias("new_rows"),
         F.try_divide(declined, F.count_if(in_history)).alias("declined_share"),
-        seconds_until(F.max(F.when(in_history, F.col("purchase_date"))), as_of).alias("idle_seconds"),
+        F.max(F.when(in_history, F.col("purchase_date"))).alias("last_purchase"),
     )
     return cards.join(activity, "card_id", "left").fillna(0, ["history_rows", "new_rows"])
 
 
-def with_activity_features(cards: DataFrame, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+def with_activity_features(cards: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add three model inputs without gaps: both periods' log row counts, and the declined share."""
-    return with_activity(cards, transactions, as_of).select(
+    return with_activity(cards, transactions).select(
         *cards.columns,
         F.log1p("history_rows").alias("log_history"),
         F.log1p("new_rows").alias("log_new"),

@@ -74,6 +74,11 @@ class CardEncoder:
     def load(cls, work: Workspace) -> CardEncoder:
         return cls(work.load("card_fills"), {code: settle(work.read(f"{code}_encoding")) for code in CARD_CODES})
 
+    def save(self, work: Workspace) -> None:
+        work.save("card_fills", self.fills)
+        for code, encoding in self.encodings.items():
+            work.write(f"{code}_encoding", encoding.hint("rebalance"))
+
     def features(self, cards: DataFrame, as_of: dt.date) -> DataFrame:
         """Key, labels and the 22 card features, followed by the filled ``first_active_month`` as a date."""
         encoded = with_rare_flag(fill_cards(cards, self.fills))

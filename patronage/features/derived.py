@@ -97,10 +97,10 @@ def period_comparisons() -> dict[str, Column]:
     """New divided by historical for the ``_ratio`` features, and new plus historical for the rest."""
     features = {}
     for name, source in _COMPARISONS.items():
-        historical, new = (F.col(period_column(period, source)) for period in PERIODS)
+        historical, new = (period_column(period, source) for period in PERIODS)
         # Starting from a bigint zero widens sums of ints and leaves doubles alone.
-        combined = F.lit(0).cast("bigint") + new + historical
-        features[name] = F.try_divide(new, historical) if name.endswith("_ratio") else combined
+        ratio, combined = f"try_divide({new}, {historical})", f"0L + {new} + {historical}"
+        features[name] = F.expr(ratio if name.endswith("_ratio") else combined)
     return features
 
 

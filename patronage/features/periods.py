@@ -12,33 +12,38 @@ from pyspark.sql import functions as F
 from patronage.concurrency import map_together
 from patronage.domain import TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
 from patronage.features.cleaning import with_amount_features, with_calendar
-from patronage.functions.aggregates import count_small_codes
+from patronage.functions import aggregates
 from patronage.functions.dates import days_until
 from patronage.operators.aggregate import Spec, aggregate_by_spec, output_names
+from patronage.operators.columns import align_columns
 from patronage.operators.joins import lookup_join, settle
 
 PERIOD_KEY = ("period", "card_id")
 
-# Calendar parts all lie under 64, so their distinct values fit one bit mask.
-_NUNIQUE = ("nunique", count_small_codes)
+# Spark compiles an aggregation only while its state has at most 100 fields, and an uncompiled one is half
+# as fast. These variants of the usual statistics share their state, which keeps all 80 features within it.
+_MEAN = ("mean", aggregates.mean_per_row)
+_NUNIQUE = ("nunique", aggregates.count_small_codes)
+_MIN = ("min", aggregates.lowest_small_code)
+_MAX = ("max", aggregates.highest_small_code)
 _CONTEXT_STATISTICS = ("mean", "min", "max", "sum")
 
 DATE_SPEC: Spec = {
-    "is_weekend": ("sum", "mean"),
-    "purchase_on_holiday": ("sum", "mean"),
-    "weekday": (_NUNIQUE, "sum", "mean"),
-    "purchase_hour": (_NUNIQUE, "mean", "min", "max"),
-    "week_of_year": (_NUNIQUE, "mean", "min", "max"),
-    "month_diff": ("sum", "mean", "min", "max", "var", "skew"),
-    "purchase_day": (_NUNIQUE, "sum", "min"),
+    "is_weekend": ("sum", _MEAN),
+    "purchase_on_holiday": ("sum", _MEAN),
+    "weekday": (_NUNIQUE, "sum", _MEAN),
+    "purchase_hour": (_NUNIQUE, _MEAN, _MIN, _MAX),
+    "week_of_year": (_NUNIQUE, _MEAN, _MIN, _MAX),
+    "month_diff": ("sum", _MEAN, "min", "max", "var", "skew"),
+    "purchase_day": (_NUNIQUE, "sum", _MIN),
     "purchase_date": ("min", "max"),
-    "purchase_month": ("sum", "mean", _NUNIQUE),
+    "purchase_month": ("sum", _MEAN, _NUNIQUE),
 }
 SPEND_SPEC: Spec = {
     **dict.fromkeys(TRANSACTION_FLAGS, ("sum", "mean")),
     "card_id": ("size",),
     **dict.fromkeys(VARIETY_IDS, ("nunique",)),
-    "month_lag": ("sum", "mean", "min", "max", "var"),
+    "month_lag": ("sum", _MEAN, "min", "max", "var"),
     **dict.fromkeys(("duration", "amount_month_ratio"), ("mean", "min", "max", "var", "skew")),
     **dict.fromkeys(("installments", "purchase_amount"), ("sum", "mean", "min", "max", "var")),
     "price": ("sum", "mean", "min", "max", "var", "skew"),
@@ -112,9 +117,6 @@ def spend_profile(cleaned: DataFrame, as_of: dt.date) -> DataFrame:
 def period_features(cleaned: DataFrame, statistics: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     """All three blocks, sharing one aggregation."""
     rows = with_category_context(cleaned, statistics)
-    return (
-        roll_up(rows, {**DATE_SPEC, **_CONTEXT_SPEC, **SPEND_SPEC}, as_of)
-        .withColumnsRenamed(_CONTEXT_NAMES)
-        .withColumns(_recencies(as_of))
-        .select(*PERIOD_KEY, *PERIOD_FEATURES)
-    )
+    features = roll_up(rows, {**DATE_SPEC, **_CONTEXT_SPEC, **SPEND_SPEC}, as_of)
+    features = features.withColumnsRenamed(_CONTEXT_NAMES).withColumns(_recencies(as_of))
+    return align_columns(features, [*PERIOD_KEY, *PERIOD_FEATURES])

@@ -91,6 +91,11 @@ class PeriodState:
         statistics = {name: settle(work.read(f"{name}_statistics")) for name in TRANSACTION_CATEGORIES}
         return cls(work.load("transaction_fills"), statistics)
 
+    def save(self, work: Workspace) -> None:
+        work.save("transaction_fills", self.fills)
+        for name, statistics in self.statistics.items():
+            work.write(f"{name}_statistics", statistics.hint("rebalance"))
+
     def features(self, transactions: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
         """The 80 features of each period and card, from raw transactions."""
         return periods.period_features(clean_periods(transactions, self.fills), self.statistics, as_of)
@@ -112,6 +117,12 @@ class FeatureState:
         learned = run_together(work.spark, lambda: CardEncoder.load(work), lambda: PeriodState.load(work))
         return cls(as_of, *learned, work.load("feature_fills"))
 
+    def save(self, work: Workspace) -> None:
+        """Write a copy, for example into a model's folder."""
+        work.save("as_of", self.as_of)
+        work.save("feature_fills", self.fills)
+        run_together(work.spark, lambda: self.cards.save(work), lambda: self.periods.save(work))
+
     def features(self, cards: DataFrame, period_features: DataFrame) -> DataFrame:
         """The filled feature rows of a batch or stream of raw cards."""
         card_features = self.cards.features(cards, self.as_of)
@@ -138,9 +149,8 @@ def combine_features(card_features: DataFrame, period_features: DataFrame, as_of
 def _filled(unfilled: FeatureTable, state: Workspace, features: Sequence[str]) -> FeatureTable:
     """Fill features with their most frequent training value, and report those that have none."""
     fills = state.remember("feature_fills", lambda: learn_modes(unfilled.train, features, decimals=FILL_DECIMALS))
-    unfilled.work.report(
-        {"features": len(unfilled.features), "features_with_nulls": [f for f in features if fills[f] is None]}
-    )
+    unfillable = [name for name in features if fills[name] is None]
+    unfilled.work.report(lambda: {"features": len(unfilled.features), "features_with_nulls": unfillable})
     return FeatureTable(fill_gaps(unfilled.rows, fills), unfilled.work)
 
 

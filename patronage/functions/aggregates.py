@@ -1,53 +1,68 @@
-"""Aggregate expressions with a fixed-size state, so that a busy key is reduced before the shuffle."""
+"""Aggregates with a fixed-size state, so that a busy key is reduced before the shuffle.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Roll-ups use these by the hundred, so they take and return SQL text: a text reaches the JVM in one call,
+where a ``Column`` needs several for every operator in it.
+"""
 
 
-def total(value: Column) -> Column:
+def total(value: str) -> str:
     """The sum of the values, 0 without any."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return f"coalesce(sum({value}), 0)"
 
 
-def mean(value: Column) -> Column:
+def mean(value: str) -> str:
     """The mean, sharing its state with a sum or count of the same value."""
-    return F.try_divide(F.sum(value), F.count(value))
+    return f"try_divide(sum({value}), count({value}))"
 
 
-def sample_skewness(value: Column) -> Column:
+def mean_per_row(value: str) -> str:
+    """The mean of a value that is never null. All such means share one row count."""
+    return f"try_divide(sum({value}), count(*))"
+
+
+def sample_skewness(value: str) -> str:
     """Bias-corrected skewness: null under three values, 0 if they are all equal."""
-    count = F.count(value).cast("double")
-    corrected = F.skewness(value) * F.sqrt(count * (count - 1)) / (count - 2)
-    return F.when(count < 3, None).when(F.min(value) == F.max(value), 0.0).otherwise(corrected)
+    n = f"double(count({value}))"
+    corrected = f"skewness({value}) * sqrt({n} * ({n} - 1)) / ({n} - 2)"
+    return f"CASE WHEN {n} < 3 THEN NULL WHEN min({value}) = max({value}) THEN 0d ELSE {corrected} END"
 
 
-def day_span(moment: Column) -> Column:
+def day_span(moment: str) -> str:
     """Whole days between the first and the last calendar date."""
-    return F.datediff(F.max(moment).cast("date"), F.min(moment).cast("date"))
+    return f"datediff(date(max({moment})), date(min({moment})))"
 
 
-def count_small_codes(code: Column) -> Column:
-    """The exact number of different values of an integer that lies in 0-63, kept as one bit each."""
-    seen = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), code))
-    return F.coalesce(F.bit_count(seen), F.lit(0)).cast("bigint")
+def _code_mask(code: str) -> str:
+    """The set of values of an integer that lies in 0-62, kept as one bit each."""
+    return f"bit_or(shiftleft(1L, {code}))"
 
 
-def weighted_mean(value: Column, weight: Column) -> Column:
-    """The mean of the non-null values, each counted ``weight`` times."""
-    return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+def count_small_codes(code: str) -> str:
+    """The exact number of different values of an integer that lies in 0-62."""
+    return f"coalesce(bit_count({_code_mask(code)}), 0L)"
 
 
-def weighted_squared_deviations(value: Column, weight: Column) -> Column:
-    """The sum of ``weight * (value - weighted mean)^2``, in one pass.
+def lowest_small_code(code: str) -> str:
+    """The minimum of an integer that lies in 0-62, sharing its state with ``count_small_codes``."""
+    mask = _code_mask(code)
+    return f"bit_count(({mask} & -{mask}) - 1)"
 
-    Over k rows that sum equals ``k * (cov(w*x, x) - mean * cov(w, x))``. Spark's covariances are
-    centred as they go, so close values keep the digits that a sum of squares would cancel.
-    """
-    spread = F.covar_pop(weight * value, value) - weighted_mean(value, weight) * F.covar_pop(weight, value)
-    return F.greatest(F.count(value) * spread, F.lit(0.0))
+
+def highest_small_code(code: str) -> str:
+    """The maximum of an integer that lies in 0-62, sharing its state with ``count_small_codes``."""
+    return f"(length(bin({_code_mask(code)})) - 1)"
 
 
-def indicator_deviation(ones: Column, count: Column) -> Column:
-    """The sample deviation of ``count`` zeros and ones, from how many are ones; null under two."""
-    count = count.cast("double")
-    return F.when(count > 1, F.sqrt(ones * (count - ones) / (count * (count - 1))))
+def weighted_mean(value: str, weight: str) -> str:
+    """The mean of the values, each counted ``weight`` times. A null value must have no weight."""
+    return f"try_divide(sum({weight} * {value}), sum({weight}))"
+
+
+def weighted_squared_deviations(value: str, weight: str) -> str:
+    """The sum of ``weight * (value - weighted mean)^2``, in one pass.
+
+    That sum equals ``S(w*x, x) - mean * S(w, x)``, where S is the unweighted sum of centred products.
+    Spark centres S as it goes, so close values keep the digits that a sum of squares would cancel.
+    """
+    centre = weighted_mean(value, weight)
+    return f"greatest(regr_sxy({weight} * {value}, {value}) - {centre} * regr_sxy({weight}, {value}), 0d)"

@@ -6,22 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import aggregates
-from patronage.operators.columns import named
+from patronage.operators.columns import align_columns, named, quoted
 from patronage.operators.joins import attach
 
-# A statistic is a known name, or a pair of a name and a function from a column to an aggregate.
-Statistic = str | tuple[str, Callable[[Column], Column]]
+# A statistic is a known name, or a pair of a name and a function from a column to an aggregate, both as
+# SQL text: for example ``("range", lambda x: f"max({x}) - min({x})")``.
+Statistic = str | tuple[str, Callable[[str], str]]
 Spec = Mapping[str, Sequence[Statistic]]
 
-_FIXED_SIZE_STATISTICS: dict[str, Callable[[Column], Column]] = {
-    "size": lambda _: F.count("*"),
-    "count": F.count,
+_FIXED_SIZE_STATISTICS: dict[str, Callable[[str], str]] = {
+    "size": lambda _: "count(*)",
+    "count": "count({})".format,
     "sum": aggregates.total,
     "mean": aggregates.mean,
-    "min": F.min,
-    "max": F.max,
-    "var": F.var_samp,
-    "std": F.stddev_samp,
+    "min": "min({})".format,
+    "max": "max({})".format,
+    "var": "var_samp({})".format,
+    "std": "stddev_samp({})".format,
     "skew": aggregates.sample_skewness,
     "ptp": aggregates.day_span,
 }
@@ -59,14 +60,14 @@ def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Spec, prefix: st
         elif statistic == "mode":
             modes.append(group_mode(df, keys, column).withColumnRenamed(column, name))
         elif not isinstance(statistic, str):
-            fixed_size[name] = statistic[1](F.col(column))
+            fixed_size[name] = statistic[1](quoted(column))
         elif statistic in _FIXED_SIZE_STATISTICS:
-            fixed_size[name] = _FIXED_SIZE_STATISTICS[statistic](F.col(column))
+            fixed_size[name] = _FIXED_SIZE_STATISTICS[statistic](quoted(column))
         else:
             raise ValueError(f"unknown statistic {statistic!r} for column {column}")
     blocks = [df.groupBy(*keys).agg(*named(group)) for group in (fixed_size, distinct) if group]
     first, *others = blocks or [df.select(*keys).distinct()]
-    return attach(first, keys, *others, *modes).select(*keys, *output_names(spec, prefix))
+    return align_columns(attach(first, keys, *others, *modes), [*keys, *output_names(spec, prefix)])
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], column: str, weight: Column | None = None) -> DataFrame:

@@ -27,7 +27,7 @@ def require_columns(df: DataFrame, names: Iterable[str], table: str = "the table
 def align_columns(df: DataFrame, names: Sequence[str], table: str = "the table") -> DataFrame:
     """Exactly these columns in this order."""
     require_columns(df, names, table)
-    return df.select(*names)
+    return df.selectExpr(*map(quoted, names))
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str = "the table") -> DataFrame:
@@ -38,9 +38,12 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "the table") -> Da
     return df.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The expressions under their names, ready for ``select`` or ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(expressions: Mapping[str, Column | str]) -> list[Column]:
+    """Columns or SQL texts under their names, ready for ``select`` or ``agg``."""
+    return [
+        F.expr(f"{expression} AS {quoted(name)}") if isinstance(expression, str) else expression.alias(name)
+        for name, expression in expressions.items()
+    ]
 
 
 def prefix_columns(df: DataFrame, prefix: str, keys: Sequence[str]) -> DataFrame:
@@ -85,6 +88,11 @@ def double_array(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A long list of texts or finite numbers as a constant, sent to the JVM in one piece."""
+    return F.split(F.lit("\x1f".join(map(str, values))), "\x1f").cast(f"array<{element_type}>")
+
+
 def finite_doubles(df: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The ``keep`` columns, then the named ones as doubles with null in place of NaN and infinities."""
     doubles = (f"if(abs(double({c})) < double('inf'), double({c}), null) AS {c}" for c in map(quoted, names))
@@ -96,7 +104,7 @@ def to_long(
 ) -> DataFrame:
     """One row per input row and numeric column, with the column's name and its value as a double."""
     cells = df.select(*keep, F.posexplode(double_array(columns)).alias("_position", value))
-    return cells.select(*keep, F.lit(list(columns))[F.col("_position")].alias(name), value)
+    return cells.select(*keep, constant_array(columns, "string")[F.col("_position")].alias(name), value)
 
 
 def record_array(records: Iterable[Mapping[str, object]]) -> Column:

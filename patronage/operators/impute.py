@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import weighted_mean
 from patronage.functions.numeric import round_binary
-from patronage.operators.columns import quoted, union_all
+from patronage.operators.columns import named, quoted, union_all
 
 # A value per column; None where the column had nothing to learn from.
 Fills = dict[str, Any]
 
 
 def learn_modes(
-    df: DataFrame, columns: Sequence[str], weight: Column | None = None, decimals: int | None = None
+    df: DataFrame, columns: Sequence[str], weight: Column | int = 1, decimals: int | None = None
 ) -> Fills:
     """Each column's most frequent non-null value, the smallest on ties.
 
@@ -32,7 +32,7 @@ def learn_modes(
     def cells(slot: str, names: Sequence[str]) -> DataFrame:
         values = F.expr(f"array({', '.join(map(quoted, names))})")
         long = df.select(
-            F.lit(1 if weight is None else weight).alias("weight"), F.posexplode(values).alias("place", slot)
+            F.lit(weight).alias("weight"), F.posexplode(values).alias("place", slot)
         ).where(F.isnotnull(slot))
         if decimals is not None and types[names[0]] == "double":
             long = long.withColumn(slot, round_binary(F.col(slot), decimals))
@@ -53,10 +53,10 @@ def learn_modes(
     return modes
 
 
-def learn_means(df: DataFrame, columns: Sequence[str], weight: Column | None = None) -> Fills:
+def learn_means(df: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> Fills:
     """Each column's mean over its non-null values."""
-    means = (F.avg(name) if weight is None else weighted_mean(F.col(name), weight) for name in columns)
-    return dict(zip(columns, df.agg(*means).first(), strict=True))
+    means = {name: weighted_mean(quoted(name), f"nvl2({quoted(name)}, _weight, 0)") for name in columns}
+    return df.withColumn("_weight", F.lit(weight)).agg(*named(means)).first().asDict()
 
 
 def fill_gaps(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:

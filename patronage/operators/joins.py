@@ -50,11 +50,14 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """A left or inner equi-join: by broadcast if the lookup's size allows, else with hot keys salted."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    if facts.isStreaming:
-        return facts.join(lookup, list(on), how)
     return salted_join(facts, lookup, on, how)
 
 
+def narrow_to(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows that a later join with ``keys`` would not use, if that takes no shuffle."""
+    return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else facts
+
+
 def _pieces_of_hot_keys(df: DataFrame, on: Sequence[str], pieces: int) -> dict[int, int]:
     """By key hash, how many pieces a key needs for none to exceed ``1 / pieces`` of the table.
 
@@ -106,5 +109,9 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 
 
 def attach(base: DataFrame, on: Sequence[str], *blocks: DataFrame) -> DataFrame:
-    """Add blocks that have at most one row per key. Rows without a match stay, with nulls."""
-    return reduce(lambda left, block: left.join(block, list(on), "left"), blocks, base)
+    """Add blocks that have at most one row per key. Rows without a match stay, with nulls.
+
+    Blocks are about as large as the base, so they are merged and never broadcast. All the joins share one
+    partitioning, which an aggregate by the same key already has.
+    """
+    return reduce(lambda left, block: left.join(block.hint("merge"), list(on), "left"), blocks, base)

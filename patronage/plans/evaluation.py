@@ -9,6 +9,7 @@ from patronage.domain import CARD_CODES, DEFAULT_AS_OF, HISTORICAL, RARE_THRESHO
 from patronage.features.activity import with_activity
 from patronage.features.cards import with_rare_flag
 from patronage.functions.coding import indicator
+from patronage.functions.dates import seconds_until
 from patronage.models.baselines import group_mean_predictions
 from patronage.operators import metrics
 from patronage.operators.columns import as_rows, local_table, to_long, union_labelled
@@ -22,6 +23,11 @@ def _labelled_cards(tables: Tables) -> DataFrame:
     return with_rare_flag(tables.read("train_cards"))
 
 
+def _with_signals(tables: Tables, transactions: DataFrame, as_of: dt.date) -> DataFrame:
+    cards = with_activity(_labelled_cards(tables), transactions)
+    return cards.withColumn("idle_seconds", seconds_until(F.col("last_purchase"), as_of))
+
+
 def regression_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank four group-mean baselines by pooled error, in training and with each card left out in turn."""
     predictions = group_mean_predictions(Tables(spark, data_dir).read("train_cards"), "target")
@@ -55,13 +61,13 @@ def rare_roc_curve(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     """Trace the full ROC curve of finding rare cards by the seconds since their last purchase."""
     tables = Tables(spark, data_dir)
     history = union_labelled("period", {HISTORICAL: tables.read("historical_transactions")})
-    return metrics.roc_curve(with_activity(_labelled_cards(tables), history, as_of), RARE, "idle_seconds")
+    return metrics.roc_curve(_with_signals(tables, history, as_of), RARE, "idle_seconds")
 
 
 def rare_auc_by_signal(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Measure how well single activity signals separate rare cards, by exact area under the ROC curve."""
     tables = Tables(spark, data_dir)
-    cards = with_activity(_labelled_cards(tables), tables.transactions(), as_of)
+    cards = _with_signals(tables, tables.transactions(), as_of)
     areas = metrics.roc_auc(to_long(cards, [RARE], ACTIVITY_SIGNALS, "signal"), RARE, "value", ["signal"])
     signals = local_table(spark, [(name,) for name in ACTIVITY_SIGNALS], "signal string")
     return signals.join(areas, "signal", "left").fillna(0, ["positives", "negatives"])

@@ -8,27 +8,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.domain import DEFAULT_AS_OF, SCORING, TRAIN
-from patronage.features.tables import (
-    FeatureTable,
-    add_merchant_features,
-    build_model_features,
-    build_pooled_features,
-)
+from patronage.domain import DEFAULT_AS_OF
+from patronage.features.tables import add_merchant_features, build_model_features, build_pooled_features
 from patronage.operators.columns import local_table
 from patronage.operators.correlation import REDUNDANT_FROM, Correlations
+from patronage.plans.common import model_features
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
 
 
-def model_features(
-    spark: SparkSession, data_dir: str, output: str | None, as_of: dt.date, scoring: bool = True
-) -> FeatureTable:
-    """The 221 model features of the training cards and, unless switched off, of the scoring cards."""
-    card_sets = (TRAIN, SCORING) if scoring else (TRAIN,)
-    return build_model_features(Tables(spark, data_dir), Workspace.open(spark, output), as_of, card_sets)
-
-
 def feature_table_v1(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

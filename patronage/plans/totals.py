@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from patronage.domain import HISTORICAL, NEW
 from patronage.features.cleaning import raw_amount
-from patronage.functions.aggregates import total
 from patronage.sources.snapshots import SnapshotTable
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -35,7 +34,7 @@ def _as_totals(transactions: DataFrame, period: str) -> DataFrame:
 def _combine(totals: DataFrame) -> DataFrame:
     sums = ("history_rows", "new_rows", "installments", "purchase_amount")
     return totals.groupBy("card_id").agg(
-        *(total(F.col(name)).alias(name) for name in sums),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
     )

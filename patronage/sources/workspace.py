@@ -13,11 +13,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.operators.columns import align_columns
 from patronage.sources import files
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_stage.json"
+# Tables of this many columns hold computed features. Dictionaries save them little space, and keeping one
+# per column makes writing several times slower.
+_WIDE = 50
 
 
 @dataclass(frozen=True)
@@ -49,9 +53,8 @@ class Workspace:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table in place of any earlier one of that name, and return it as stored."""
-        df.write.option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite", partitionBy=list(partition_by) or None
-        )
+        options = {"partitionOverwriteMode": "static", "parquet.enable.dictionary": len(df.columns) < _WIDE}
+        df.write.options(**options).parquet(self.path(name), "overwrite", list(partition_by) or None)
         marker = {"fingerprint": self.fingerprint, "schema": df.schema.jsonValue()}
         files.write_json(self.spark, self.path(name, _MARKER), marker)
         return self._scan(name, df.schema)
@@ -94,11 +97,16 @@ class Workspace:
             self.save(name, compute())
         return self.load(name)
 
-    def report(self, figures: Mapping[str, Any]) -> None:
-        """Log a job's summary figures and keep them in ``report.json``."""
-        log.info("%s: %s", self.root, figures)
-        self.save("report", dict(figures))
+    def report(self, assess: Callable[[], Mapping[str, Any]]) -> None:
+        """Log a job's summary figures and keep them in ``report.json``, unless that is done already."""
+
+        def logged() -> Mapping[str, Any]:
+            figures = assess()
+            log.info("%s: %s", self.root, figures)
+            return figures
+
+        self.remember("report", logged)
 
     def _scan(self, name: str, schema: StructType) -> DataFrame:
         table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table if table.columns == schema.names else table.select(*schema.names)
+        return table if table.columns == schema.names else align_columns(table, schema.names)
