@@ -48,7 +48,9 @@ def estimated_variety(transactions: DataFrame) -> DataFrame:
     def estimate(name: str):
         # The sketch skips empty strings, so it is given hashes.
         hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS)).alias(f"{name}_nunique")
+        sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
+        # A sketch that was never merged also estimates from the order of its values. A union forgets that.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(f"{name}_nunique")
 
     return transactions.groupBy("card_id").agg(F.count("*").alias("purchases"), *map(estimate, VARIETY_IDS))
 

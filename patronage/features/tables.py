@@ -166,7 +166,7 @@ def build_model_features(
     Cleaning is a cheap projection, so a cleaned copy of the transactions is written only on request.
     """
     inputs = [*(f"{name}_cards" for name in card_sets), *(f"{period}_transactions" for period in PERIODS)]
-    map_together(work.spark, tables.read, inputs)
+    tables.read_all(inputs)
     work = work.section("features", tables.signature(*inputs), as_of)
     state = work.section("state")
     state.save("as_of", as_of)

@@ -110,23 +110,25 @@ class BayesianRidge(LinearLearner):
         gram, with_label, label_scatter = moments.scatter[:-1, :-1], moments.scatter[:-1, -1], moments.scatter[-1, -1]
         if label_scatter <= 0:
             return MeanLabel().solve(moments)
-        variances, axes = np.linalg.eigh(gram)
-        variances, along = np.maximum(variances, 0.0), axes.T @ with_label
 
-        def posterior_mean(noise: float, shrinkage: float) -> np.ndarray:
-            return axes @ (along / (variances + shrinkage / noise))
+        def inverse(penalty: float) -> np.ndarray:
+            # Features range from shares to epoch seconds; a unit diagonal keeps the small ones accurate.
+            penalised = gram + penalty * np.eye(len(gram))
+            norms = np.sqrt(np.diag(penalised))
+            scale = np.outer(norms, norms)
+            return np.linalg.pinv(penalised / scale, hermitian=True) / scale
 
         noise, shrinkage, previous = moments.count / label_scatter, 1.0, None
         for _ in range(self.max_iterations):
-            weights = posterior_mean(noise, shrinkage)
+            posterior = inverse(shrinkage / noise)
+            weights, determined = posterior @ with_label, np.trace(posterior @ gram)
             residual = max(label_scatter - 2 * weights @ with_label + weights @ gram @ weights, 0.0)
-            determined = np.sum(noise * variances / (shrinkage + noise * variances))
             shrinkage = (determined + 2 * self.prior) / (weights @ weights + 2 * self.prior)
             noise = (moments.count - determined + 2 * self.prior) / (residual + 2 * self.prior)
             if previous is not None and np.abs(weights - previous).sum() < self.tolerance:
                 break
             previous = weights
-        return LinearModel.through_means(moments, posterior_mean(noise, shrinkage), noise, shrinkage)
+        return LinearModel.through_means(moments, inverse(shrinkage / noise) @ with_label, noise, shrinkage)
 
 
 def out_of_fold_rmse(training: TrainingSet, models: ModelSet) -> float | None:

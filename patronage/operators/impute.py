@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.aggregates import weighted_mean
-from patronage.functions.numeric import round_binary
-from patronage.operators.columns import named, quoted, union_all
+from patronage.operators.cells import Cells
+from patronage.operators.columns import named, quoted
 
 # A value per column; None where the column had nothing to learn from.
 Fills = dict[str, Any]
@@ -23,34 +23,12 @@ def learn_modes(
     column in one task. With ``decimals``, doubles are rounded first, so that computed values that differ
     only by rounding noise count as one.
     """
-    types = dict(df.dtypes)
-    by_type: dict[str, list[str]] = {}
-    for name in columns:
-        by_type.setdefault(types[name], []).append(name)
-    groups = {f"value_{index}": names for index, names in enumerate(by_type.values())}
-
-    def cells(slot: str, names: Sequence[str]) -> DataFrame:
-        values = F.expr(f"array({', '.join(map(quoted, names))})")
-        long = df.select(
-            F.lit(weight).alias("weight"), F.posexplode(values).alias("place", slot)
-        ).where(F.isnotnull(slot))
-        if decimals is not None and types[names[0]] == "double":
-            long = long.withColumn(slot, round_binary(F.col(slot), decimals))
-        return long.withColumn("place", F.col("place") + ordered.index((slot, names[0])))
-
-    ordered = [(slot, name) for slot, names in groups.items() for name in names]
-    winners = (
-        union_all(*(cells(slot, names) for slot, names in groups.items()))
-        .groupBy("place", *groups)
-        .agg((-F.sum("weight")).alias("rarity"))
-        .groupBy("place")
-        .agg(F.min(F.struct("rarity", *groups)))
-    )
-    modes: Fills = dict.fromkeys(columns)
-    for place, winner in winners.collect():
-        slot, name = ordered[place]
-        modes[name] = winner[slot]
-    return modes
+    cells = Cells.of(df, columns, weight)
+    counts = (cells if decimals is None else cells.rounded(decimals)).frequencies().dropna("all", subset=cells.slots)
+    winners = counts.groupBy("place").agg(F.min(F.struct(-F.col("weight"), *cells.slots)))
+    names = cells.names
+    modes = {names[place]: winner[cells.slot_of[names[place]]] for place, winner in winners.collect()}
+    return {name: modes.get(name) for name in columns}
 
 
 def learn_means(df: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> Fills:

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-import math
+import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.numeric import add_up
-from patronage.operators.columns import local_table
+from patronage.operators.columns import local_table, union_all
 from patronage.sources.files import checkpoint
 
 # The largest lookup table that is broadcast, in measured bytes of its rows.
@@ -18,6 +18,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _LOCAL_ROWS = 1000
 _BYTES_PER_FIELD = 8
+# Pieces reach tasks by hash, so they must be small enough for several to meet in one.
+_PIECES_PER_TASK = 8
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -58,14 +60,14 @@ def narrow_to(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else facts
 
 
-def _pieces_of_hot_keys(df: DataFrame, on: Sequence[str], pieces: int) -> dict[int, int]:
-    """By key hash, how many pieces a key needs for none to exceed ``1 / pieces`` of the table.
+def _hot_keys(df: DataFrame, on: Sequence[str], pieces: int, name: str) -> DataFrame:
+    """The keys that hold more than ``1 / pieces`` of the rows, with how many such pieces each fills.
 
-    Only keys that need several are listed, so there are fewer than ``pieces`` of them.
+    There are fewer than ``pieces`` of them, however large the table is.
     """
     fair_share = max(df.count() / pieces, 1)
-    hot = df.groupBy(F.xxhash64(*on)).count().where(F.col("count") > fair_share)
-    return {key: math.ceil(rows / fair_share) for key, rows in hot.collect()}
+    hot = df.groupBy(*on).count().where(F.col("count") > fair_share)
+    return hot.select(*on, F.ceil(F.col("count") / fair_share).cast("int").alias(name))
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -76,36 +78,31 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
-    spark = left.sparkSession
-    pieces = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_left, hot_right = (_pieces_of_hot_keys(side, on, pieces) for side in (left, right))
-    if not hot_left and not hot_right:
-        return left.join(right, list(on), how)
-    hot = local_table(
-        spark,
-        [(key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left.keys() | hot_right.keys()],
-        "_key_hash bigint, _left_pieces int, _right_pieces int",
+    right = right.where(reduce(operator.and_, map(F.isnotnull, on)))
+    pieces = _PIECES_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, salts = ["_left_pieces", "_right_pieces"], ["_left_salt", "_right_salt"]
+    hot = settle(
+        union_all(*(_hot_keys(side, on, pieces, name) for side, name in zip((left, right), counts, strict=True)))
+        .groupBy(*(F.col(name).alias(f"_hot_{name}") for name in on))
+        .agg(*(F.max(name).alias(name) for name in counts))
     )
+    is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
         # The salt ignores row order, so a retried task sends each row where it went before. The
         # partition number separates identical rows.
         salt = F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), F.col(f"_{own}_pieces"))
         return (
-            df.withColumn("_key_hash", F.xxhash64(*on))
-            .join(F.broadcast(hot), "_key_hash", "left")
-            .fillna(1, ["_left_pieces", "_right_pieces"])
+            df.join(F.broadcast(hot), is_hot, "left")
+            .fillna(1, counts)
             .withColumn(f"_{own}_salt", salt.cast("int"))
             .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1)))
         )
 
-    salts = ["_left_salt", "_right_salt"]
     matches = salted(right, "right", "left").select(*right.columns, *salts, F.lit(True).alias("_matched"))
     joined = salted(left, "left", "right").join(matches, [*on, *salts], how)
     # A row is only copied for keys that the right side has, so a copy without a partner is surplus.
-    return joined.where(F.col("_matched") | (F.col("_right_pieces") == 1)).drop(
-        *hot.columns, *salts, "_matched"
-    )
+    return joined.where(F.col("_matched") | (F.col("_right_pieces") == 1)).drop(*hot.columns, *salts, "_matched")
 
 
 def attach(base: DataFrame, on: Sequence[str], *blocks: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
 """Column-by-column descriptions of a table, each from one scan."""
 
-import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.operators.columns import as_rows, floating_columns, nullify_non_finite, record_array, union_all
+from patronage.operators.cells import Cells
+from patronage.operators.columns import (
+    as_rows,
+    constant_array,
+    floating_columns,
+    nullify_non_finite,
+    quoted,
+    record_array,
+)
 from patronage.operators.joins import lookup_join, settle
 
 
@@ -16,83 +23,64 @@ def summary_rows(df: DataFrame, records: Iterable[Mapping[str, object]]) -> Data
     return df.agg(record_array(records).alias("records")).select(F.inline("records"))
 
 
-def describe_columns(df: DataFrame, describe: Callable[[T.StructField], Mapping[str, object]]) -> DataFrame:
-    """One row per column, holding the aggregates that ``describe`` gives for it."""
-    return summary_rows(df, ({"column_name": field.name, **describe(field)} for field in df.schema))
+def _row_per_column(df: DataFrame, schema: T.StructType, describe: Callable[[str, T.DataType], list[str]]) -> DataFrame:
+    """One row per column of the schema, with the SQL aggregates over ``df`` that ``describe`` gives for it."""
+    records = (f"struct({', '.join(describe(field.name, field.dataType))})" for field in schema)
+    described = df.agg(F.expr(f"array({', '.join(records)})").alias("records")).select(F.posexplode("records"))
+    return described.select(constant_array(schema.names, "string")[F.col("pos")].alias("column_name"), "col.*")
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """Each column's type, its number of finite non-null values, and their range as numbers or as text."""
 
-    def describe(field: T.StructField) -> dict[str, object]:
-        extremes = [F.min(field.name), F.max(field.name)]
-        numbers, texts = [F.lit(None)] * 2, [F.lit(None)] * 2
-        if isinstance(field.dataType, T.NumericType):
-            numbers = extremes
-        elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            texts = [F.substring_index(moment.cast("string"), ".", 1) for moment in extremes]
-        else:
-            texts = extremes
-        return {
-            "data_type": field.dataType.simpleString(),
-            "row_count": F.count("*"),
-            "filled_count": F.count(field.name),
-            "min_number": numbers[0].cast("double"),
-            "max_number": numbers[1].cast("double"),
-            "min_text": texts[0].cast("string"),
-            "max_text": texts[1].cast("string"),
-        }
-
-    return describe_columns(nullify_non_finite(df), describe)
+    def describe(name: str, data_type: T.DataType) -> list[str]:
+        numeric = isinstance(data_type, T.NumericType)
+        ends = {end: f"{end}({quoted(name)})" for end in ("min", "max")}
+        if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+            ends = {end: f"substring_index(string({moment}), '.', 1)" for end, moment in ends.items()}
+        return [
+            f"'{data_type.simpleString()}' AS data_type",
+            "count(*) AS row_count",
+            f"count({quoted(name)}) AS filled_count",
+            *(f"double({value if numeric else 'null'}) AS {end}_number" for end, value in ends.items()),
+            *(f"string({'null' if numeric else value}) AS {end}_text" for end, value in ends.items()),
+        ]
+
+    return _row_per_column(nullify_non_finite(df), df.schema, describe)
 
 
 def missing_report(df: DataFrame) -> DataFrame:
     """The columns that hold nulls, NaN or infinities, with the count of each and their joint share."""
     floating = floating_columns(df)
 
-    def describe(field: T.StructField) -> dict[str, object]:
-        value, none = F.col(field.name), F.lit(0).cast("bigint")
-        nulls = F.count("*") - F.count(value)
-        nans = F.count_if(F.isnan(value)) if field.name in floating else none
-        infinite = F.count_if(F.abs(value) == math.inf) if field.name in floating else none
-        return {
-            "null_count": nulls,
-            "nan_count": nans,
-            "infinite_count": infinite,
-            "missing_percent": F.try_divide(100.0 * (nulls + nans + infinite), F.count("*")),
-        }
+    def describe(name: str, _: T.DataType) -> list[str]:
+        nulls = f"count(*) - count({quoted(name)})"
+        nans = f"count_if(isnan({quoted(name)}))" if name in floating else "0L"
+        infinite = f"count_if(abs({quoted(name)}) = double('inf'))" if name in floating else "0L"
+        return [
+            f"{nulls} AS null_count",
+            f"{nans} AS nan_count",
+            f"{infinite} AS infinite_count",
+            f"try_divide(100d * ({nulls} + {nans} + {infinite}), count(*)) AS missing_percent",
+        ]
 
-    return describe_columns(df, describe).where(F.col("missing_percent") > 0)
+    return _row_per_column(df, df.schema, describe).where(F.col("missing_percent") > 0)
 
 
 def distinct_report(df: DataFrame) -> DataFrame:
     """Each column's type, the row count, its number of nulls and its exact number of different values."""
-
-    def describe(field: T.StructField) -> dict[str, object]:
-        here = F.col("_column") == df.columns.index(field.name)
-        missing = F.isnull(slots[field.dataType])
-        return {
-            "column_name": field.name,
-            "data_type": field.dataType.simpleString(),
-            "row_count": F.zeroifnull(F.sum(F.when(here, F.col("count")))),
-            "null_count": F.zeroifnull(F.sum(F.when(here & missing, F.col("count")))),
-            "distinct_count": F.count_if(here & ~missing),
-        }
-
-    slots = {field.dataType: f"_{field.dataType.typeName()}" for field in df.schema}
-    cells = union_all(
-        *(
-            df.select(
-                as_rows(
-                    {"_column": index, slot: F.col(field.name)}
-                    for index, field in enumerate(df.schema)
-                    if field.dataType == data_type
-                )
-            )
-            for data_type, slot in slots.items()
-        )
-    )
-    return summary_rows(cells.groupBy(*cells.columns).count(), map(describe, df.schema))
+    cells = Cells.of(df, df.columns)
+
+    def describe(name: str, data_type: T.DataType) -> list[str]:
+        here, value = f"place = {cells.names.index(name)}", cells.slot_of[name]
+        return [
+            f"'{data_type.simpleString()}' AS data_type",
+            f"coalesce(sum(if({here}, weight, 0)), 0) AS row_count",
+            f"coalesce(sum(if({here} AND {value} IS NULL, weight, 0)), 0) AS null_count",
+            f"count(if({here}, {value}, null)) AS distinct_count",
+        ]
+
+    return _row_per_column(cells.frequencies(), df.schema, describe)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], decimals: int = 1) -> DataFrame:

@@ -1,13 +1,12 @@
 """A stored table of per-card totals, kept current one batch of transactions at a time."""
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.domain import HISTORICAL, NEW
 from patronage.features.cleaning import raw_amount
+from patronage.operators.columns import named
 from patronage.sources.snapshots import SnapshotTable
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -16,51 +15,42 @@ _SCHEMA = (
     "card_id string, history_rows bigint, new_rows bigint, installments bigint, purchase_amount double, "
     "first_purchase timestamp_ntz, last_purchase timestamp_ntz"
 )
-
-
-def _as_totals(transactions: DataFrame, period: str) -> DataFrame:
-    """Each transaction as the totals of a card that made only this purchase."""
-    return transactions.select(
-        "card_id",
-        F.lit(int(period == HISTORICAL)).alias("history_rows"),
-        F.lit(int(period == NEW)).alias("new_rows"),
-        "installments",
-        raw_amount().alias("purchase_amount"),
-        F.col("purchase_date").alias("first_purchase"),
-        F.col("purchase_date").alias("last_purchase"),
+_MERGED = {
+    **{name: f"sum({name})" for name in ("history_rows", "new_rows", "installments", "purchase_amount")},
+    "first_purchase": "min(first_purchase)",
+    "last_purchase": "max(last_purchase)",
+}
+
+
+def card_totals(transactions: DataFrame, period: str, *also_by: Column) -> DataFrame:
+    """Each card's row count, raw sums, and first and last purchase in some transactions of one period."""
+    return transactions.groupBy("card_id", *also_by).agg(
+        F.count_if(F.lit(period == HISTORICAL)).alias("history_rows"),
+        F.count_if(F.lit(period == NEW)).alias("new_rows"),
+        F.zeroifnull(F.sum("installments")).alias("installments"),
+        F.zeroifnull(F.sum(raw_amount())).alias("purchase_amount"),
+        F.min("purchase_date").alias("first_purchase"),
+        F.max("purchase_date").alias("last_purchase"),
     )
 
 
-def _combine(totals: DataFrame) -> DataFrame:
-    sums = ("history_rows", "new_rows", "installments", "purchase_amount")
-    return totals.groupBy("card_id").agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in sums),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-    )
+def totals_table(work: Workspace) -> SnapshotTable:
+    """The stored totals. Its ``update`` adds a batch of ``card_totals`` to known cards and inserts the rest."""
 
+    def add(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.unionByName(newer).groupBy("card_id").agg(*named(_MERGED))
 
-class CardTotals:
-    """Per-card row counts, sums and first and last purchase, in a table that applies each batch once."""
+    return SnapshotTable(work.spark, work.path("card_totals"), StructType.fromDDL(_SCHEMA), add)
 
-    def __init__(self, work: Workspace):
-        self.table = SnapshotTable(work.spark, work.path("card_totals"), StructType.fromDDL(_SCHEMA))
 
-    def merge(self, batch: str, transactions: DataFrame, period: str = NEW) -> bool:
-        """Update known cards and insert the others. Returns False if the batch was merged before."""
-        additions = _as_totals(transactions, period)
-        return self.table.update(batch, lambda current: _combine(current.unionByName(additions)))
-
-
-def monthly_batches(transactions: DataFrame) -> dict[str, DataFrame]:
-    """The transactions of each calendar month, named ``yyyy-MM``, as filters that reach the scan."""
-    moment = F.col("purchase_date")
-    batches = {}
-    for year, month in sorted(transactions.select(F.year(moment), F.month(moment)).distinct().collect()):
-        first_day = F.lit(dt.date(year, month, 1))
-        start, end = (day.cast("timestamp_ntz") for day in (first_day, F.add_months(first_day, 1)))
-        batches[f"{year:04d}-{month:02d}"] = transactions.where((moment >= start) & (moment < end))
-    return batches
+def monthly_batches(tables: Tables, work: Workspace) -> dict[str, DataFrame]:
+    """The card totals of each calendar month of new transactions, by its first day, from one pass over them."""
+    first_day = F.trunc(F.to_date("purchase_date"), "month").alias("month")
+    totals = work.section("batches", tables.signature("new_transactions")).stage(
+        "monthly_totals", lambda: card_totals(tables.read("new_transactions"), NEW, first_day), ["month"]
+    )
+    months = sorted(month for (month,) in totals.select("month").distinct().collect())
+    return {str(month): totals.where(F.col("month") == month).drop("month") for month in months}
 
 
 def upsert_card_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,8 +59,10 @@ def upsert_card_totals(spark: SparkSession, data_dir: str, output: str | None =
     Batches that ``output`` already holds are skipped, so a rerun finishes what a stop left open and never
     rereads history. A month is merged once: deliver it when it is complete.
     """
-    tables, totals = Tables(spark, data_dir), CardTotals(Workspace.open(spark, output))
-    totals.merge("history", tables.read("historical_transactions"), HISTORICAL)
-    for month, transactions in monthly_batches(tables.read("new_transactions")).items():
-        totals.merge(month, transactions)
-    return totals.table.read()
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, output)
+    table = totals_table(work)
+    table.update("history", card_totals(tables.read("historical_transactions"), HISTORICAL))
+    for month, totals in monthly_batches(tables, work).items():
+        table.update(month, totals)
+    table.compact()
+    return table.read()

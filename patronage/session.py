@@ -8,6 +8,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Wide plans are described anew for every adaptive stage, and compile to hundreds of classes.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streaming state has a row per card and merchant, which need not fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -61,6 +61,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> list:
     """A cheap summary of a file or folder that changes when it is rewritten or added to."""
     system, location = _locate(spark, path)

@@ -1,55 +1,86 @@
 """A Parquet table that is updated one named batch at a time."""
 
 from collections.abc import Callable
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.operators.columns import local_table
+from patronage.operators.columns import conform, local_table
 from patronage.sources import files
 
-# The snapshot before the current one stays for readers that are still scanning it.
-_SNAPSHOTS_KEPT = 2
+# Recent changes are folded into the base once they reach this share of its size.
+_FOLD_AT_SHARE = 0.25
 
 
 class SnapshotTable:
-    """Each update writes a new snapshot, then one small commit file that names it and its batch.
+    """The merge of all batches so far, where ``merge(older, newer)`` is any associative merge by key.
 
-    A stop before the commit leaves the previous snapshot current, and a batch that has a commit is never
-    applied again. A table has one writer at a time. A writer removes the outdated snapshots that it wrote
-    itself and leaves those of earlier runs alone.
+    The table is a large base and, between rewrites of that, one small part with the recent changes, so a
+    small batch does not cost a rewrite of everything. An update writes a new part and then one small
+    commit file that names the batch and the current parts. A stop before the commit leaves the table as
+    it was, and a batch that has a commit is never applied again.
+
+    A table has one writer at a time. A writer removes the outdated parts that it wrote itself, one commit
+    late for the sake of running readers, and leaves those of earlier runs alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.merge = merge
         self._log = files.join_path(folder, "commits")
         self._commits = [name for name in files.list_names(spark, self._log) if name.endswith(".json")]
-        self._written: list[files.OwnFolder] = []
+        self._parts = files.read_json(spark, files.join_path(self._log, self._commits[-1])) if self._commits else []
+        self._own_parts: dict[str, files.OwnFolder] = {}
 
     def applied_batches(self) -> list[str]:
         """The batches that the table holds, oldest first."""
-        return [unquote(name.removesuffix(".json").partition("-")[2]) for name in self._commits]
+        names = (unquote(commit.removesuffix(".json").partition("-")[2]) for commit in self._commits)
+        return [name for name in names if name]
 
     def read(self) -> DataFrame:
         """The rows as of the last commit; none before the first."""
-        if not self._commits:
+        if not self._parts:
             return local_table(self.spark, [], self.schema)
-        commit = files.read_json(self.spark, files.join_path(self._log, self._commits[-1]))
-        return self.spark.read.schema(self.schema).parquet(files.join_path(self.folder, commit["snapshot"]))
+        return reduce(self.merge, map(self._scan, self._parts))
 
-    def update(self, batch: str, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Replace the rows with ``merge(rows)``. Returns False, doing nothing, if the batch is applied."""
+    def update(self, batch: str, rows: DataFrame) -> bool:
+        """Merge in a batch that has one row per key. Returns False, doing nothing, if it is applied already."""
         if batch in self.applied_batches():
             return False
-        snapshot = files.OwnFolder(self.spark, self.folder, "snapshot")
-        merge(self.read()).select(*self.schema.names).write.parquet(snapshot.path)
+        base, recent = self._parts[:1], self._parts[1:]
+        self._commit(batch, [*base, self._write(self.merge(self._scan(*recent), rows) if recent else rows)])
+        if base and self._size(self._parts[1]) >= _FOLD_AT_SHARE * self._size(self._parts[0]):
+            self.compact()
+        return True
+
+    def compact(self) -> None:
+        """Fold the recent changes into the base, so that reading is a plain scan."""
+        if len(self._parts) > 1:
+            self._commit("", [self._write(self.read())])
+
+    def _scan(self, part: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(files.join_path(self.folder, part))
+
+    def _size(self, part: str) -> int:
+        return files.size_in_bytes(self.spark, files.join_path(self.folder, part))
+
+    def _write(self, rows: DataFrame) -> str:
+        part = files.OwnFolder(self.spark, self.folder, "part")
+        conform(rows, self.schema).write.parquet(part.path)
+        self._own_parts[part.name] = part
+        return part.name
+
+    def _commit(self, batch: str, parts: list[str]) -> None:
         commit = f"{len(self._commits):010d}-{quote(batch, safe='')}.json"
-        files.publish_json(self.spark, files.join_path(self._log, commit), {"snapshot": snapshot.name})
+        files.publish_json(self.spark, files.join_path(self._log, commit), parts)
+        in_use = {*self._parts, *parts}
         self._commits.append(commit)
-        self._written.append(snapshot)
-        if len(self._written) > _SNAPSHOTS_KEPT:
-            self._written.pop(0).remove()
-        return True
+        self._parts = parts
+        for outdated in self._own_parts.keys() - in_use:
+            self._own_parts.pop(outdated).remove()

@@ -1,10 +1,11 @@
 """The input tables of one folder."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.concurrency import map_together
 from patronage.domain import PERIODS, SCORING, TRAIN
 from patronage.operators.columns import conform, union_labelled
 from patronage.sources import files
@@ -37,6 +38,10 @@ class Tables:
                 self._opened[name] = conform(self.spark.read.parquet(path), schema, path)
         return self._opened[name]
 
+    def read_all(self, names: Iterable[str]) -> list[DataFrame]:
+        """Several tables, opened side by side."""
+        return map_together(self.spark, self.read, names)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
         reader = self.spark.readStream.schema(ALL_TABLES[name])
@@ -48,15 +53,16 @@ class Tables:
 
     def sources(self) -> dict[str, DataFrame]:
         """The card, transaction and merchant tables by name."""
-        return {name: self.read(name) for name in SOURCE_TABLES}
+        return dict(zip(SOURCE_TABLES, self.read_all(SOURCE_TABLES), strict=True))
 
     def cards(self, card_sets: Sequence[str] = (TRAIN, SCORING)) -> DataFrame:
         """The card tables as one, labelled by ``card_set``; scoring cards have a null target."""
-        return union_labelled("card_set", {name: self.read(f"{name}_cards") for name in card_sets})
+        tables = self.read_all(f"{name}_cards" for name in card_sets)
+        return union_labelled("card_set", dict(zip(card_sets, tables, strict=True)))
 
     def periods(self) -> dict[str, DataFrame]:
         """The two transaction tables by period."""
-        return {period: self.read(f"{period}_transactions") for period in PERIODS}
+        return dict(zip(PERIODS, self.read_all(f"{period}_transactions" for period in PERIODS), strict=True))
 
     def transactions(self) -> DataFrame:
         """The transaction tables as one, labelled by ``period``."""

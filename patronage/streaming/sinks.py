@@ -52,18 +52,21 @@ def appended_rows(work: Workspace, schema: StructType) -> DataFrame:
     return work.spark.read.schema(schema).parquet(work.path(TABLE)).select(*schema.names)
 
 
+def current_table(work: Workspace, schema: StructType, keys: Sequence[str]) -> SnapshotTable:
+    """The table that ``keep_current`` maintains, as of its last complete batch."""
+
+    def replace_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return older.join(newer, list(keys), "left_anti").unionByName(newer)
+
+    return SnapshotTable(work.spark, work.path(TABLE), schema, replace_rows)
+
+
 def keep_current(aggregates: DataFrame, keys: Sequence[str], work: Workspace) -> DataStreamWriter:
     """Keep a table with one current row per key, by merging in the rows that each micro-batch changes."""
-    table = SnapshotTable(work.spark, work.path(TABLE), aggregates.schema)
+    table = current_table(work, aggregates.schema, keys)
 
-    def merge(batch: DataFrame, number: int) -> None:
-        # A batch must be computed once even when it is a replay, or its state would not be saved.
-        changed = files.checkpoint(batch)
-        table.update(str(number), lambda rows: rows.join(changed, list(keys), "left_anti").unionByName(changed))
+    def merge(changed: DataFrame, number: int) -> None:
+        # Computing a batch updates the stream's state, so that must happen exactly once, even in a replay.
+        table.update(str(number), files.checkpoint(changed))
 
     return _resumable(aggregates, work).outputMode("update").foreachBatch(merge)
-
-
-def current_rows(work: Workspace, schema: StructType) -> DataFrame:
-    """The table that ``keep_current`` maintains, as of its last complete batch."""
-    return SnapshotTable(work.spark, work.path(TABLE), schema).read()

@@ -76,7 +76,7 @@ def stream_card_spend(
     work = Workspace.open(spark, output).section("card_spend_stream")
     totals = card_spend(Tables(spark, data_dir).stream("historical_transactions", files_per_batch))
     sinks.drain(sinks.keep_current(totals, ["card_id"], work))
-    return sinks.current_rows(work, totals.schema)
+    return sinks.current_table(work, totals.schema, ["card_id"]).read()
 
 
 def stream_daily_quality(
@@ -86,4 +86,4 @@ def stream_daily_quality(
     work = Workspace.open(spark, output).section("daily_quality_stream")
     days = daily_quality(Tables(spark, data_dir).stream("historical_transactions", files_per_batch))
     sinks.drain(sinks.keep_current(days, ["purchase_day"], work))
-    return sinks.current_rows(work, days.schema)
+    return sinks.current_table(work, days.schema, ["purchase_day"]).read()
