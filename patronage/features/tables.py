@@ -29,6 +29,9 @@ from patronage.sources.workspace import Workspace
 # Computed features count as equal when they agree to this many decimals.
 FILL_DECIMALS = 9
 
+# In a feature table's folder: the rows before filling, the learned state, and the fill values within that.
+UNFILLED, STATE, FEATURE_FILLS = "unfilled", "state", "feature_fills"
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -115,12 +118,12 @@ class FeatureState:
         """Read the ``state`` folder that ``build_model_features`` wrote."""
         as_of = dt.date.fromisoformat(work.load("as_of"))
         learned = run_together(work.spark, lambda: CardEncoder.load(work), lambda: PeriodState.load(work))
-        return cls(as_of, *learned, work.load("feature_fills"))
+        return cls(as_of, *learned, work.load(FEATURE_FILLS))
 
     def save(self, work: Workspace) -> None:
         """Write a copy, for example into a model's folder."""
         work.save("as_of", self.as_of)
-        work.save("feature_fills", self.fills)
+        work.save(FEATURE_FILLS, self.fills)
         run_together(work.spark, lambda: self.cards.save(work), lambda: self.periods.save(work))
 
     def features(self, cards: DataFrame, period_features: DataFrame) -> DataFrame:
@@ -148,7 +151,7 @@ def combine_features(card_features: DataFrame, period_features: DataFrame, as_of
 
 def _filled(unfilled: FeatureTable, state: Workspace, features: Sequence[str]) -> FeatureTable:
     """Fill features with their most frequent training value, and report those that have none."""
-    fills = state.remember("feature_fills", lambda: learn_modes(unfilled.train, features, decimals=FILL_DECIMALS))
+    fills = state.remember(FEATURE_FILLS, lambda: learn_modes(unfilled.train, features, decimals=FILL_DECIMALS))
     unfillable = [name for name in features if fills[name] is None]
     unfilled.work.report(lambda: {"features": len(unfilled.features), "features_with_nulls": unfillable})
     return FeatureTable(fill_gaps(unfilled.rows, fills), unfilled.work)
@@ -168,7 +171,7 @@ def build_model_features(
     inputs = [*(f"{name}_cards" for name in card_sets), *(f"{period}_transactions" for period in PERIODS)]
     tables.read_all(inputs)
     work = work.section("features", tables.signature(*inputs), as_of)
-    state = work.section("state")
+    state = work.section(STATE)
     state.save("as_of", as_of)
 
     def card_block() -> DataFrame:
@@ -184,21 +187,21 @@ def build_model_features(
         )
 
     blocks = run_together(work.spark, lambda: work.stage("card_features", card_block), period_block)
-    unfilled = FeatureTable(work.stage("unfilled", lambda: combine_features(*blocks, as_of), ["card_set"]), work)
+    unfilled = FeatureTable(work.stage(UNFILLED, lambda: combine_features(*blocks, as_of), ["card_set"]), work)
     return _filled(unfilled, state, unfilled.features)
 
 
 def add_merchant_features(table: FeatureTable, tables: Tables) -> FeatureTable:
     """The table with the 143 filled merchant roll-ups after its own features."""
     work = table.work.section("merchants", tables.signature("merchants"))
-    state = work.section("state")
+    state = work.section(STATE)
     listings = tables.read("merchants")
     visits = work.stage("visits", lambda: merchants.count_visits(without_top_amount(tables.transactions())))
     attributes = (*merchants.MEASURES, *merchants.CODED_ATTRIBUTES)
     fills = state.remember("merchant_fills", lambda: merchants.learn_pair_fills(visits, listings, attributes))
     rows = attach(table.rows, ["card_id"], *_merchant_blocks(visits, listings, fills, work))
     added = [name for name in rows.columns if name not in table.rows.columns]
-    unfilled = work.stage("unfilled", lambda: finite_doubles(rows, table.rows.columns, added), ["card_set"])
+    unfilled = work.stage(UNFILLED, lambda: finite_doubles(rows, table.rows.columns, added), ["card_set"])
     return _filled(FeatureTable(unfilled, work), state, added)
 
 

@@ -124,6 +124,7 @@ class TrainingSet:
     """Rows with features, a label and fold columns, prepared once for any number of fits.
 
     Rows with a null label, such as scoring cards, are never fitted but are predicted with the rest.
+    Predictions come with every column that is not a feature, and with the features named in ``carried``.
     """
 
     def __init__(
@@ -133,6 +134,7 @@ class TrainingSet:
         label: str,
         assignments: Sequence[Folds] = (),
         key: str = "card_id",
+        carried: Sequence[str] = (),
     ):
         require_columns(rows, [key, label, *features, *(folds.name for folds in assignments)], "the training set")
         if label in features or key in features:
@@ -143,7 +145,7 @@ class TrainingSet:
         self.label = label
         self.assignments = list(assignments)
         self.key = key
-        self._others = [name for name in rows.columns if name not in self.features]
+        self._others = [name for name in rows.columns if name in carried or name not in self.features]
         self._fold_columns = [folds.name for folds in assignments]
         self._preparing = threading.Lock()
         self._vectors: DataFrame | None = None
@@ -157,7 +159,7 @@ class TrainingSet:
         return ModelSet(self.features, list(zip(splits, learner.fit(self, splits), strict=True)))
 
     def predictions(self, **outputs: ModelSet) -> DataFrame:
-        """All rows without their features, with out-of-fold predictions under the given names."""
+        """All rows with their out-of-fold predictions, under the given names."""
         if VALUES in _forms_read(outputs):
             return predict_all(self.rows, outputs, self._others)
         rows = self.vectors()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patronage.domain import CARD_KEY, CARD_LEVELS, DEFAULT_AS_OF, TRANSACTION_CATEGORIES
 from patronage.features import activity, cards, cleaning, derived, merchants, periods, pooled
-from patronage.features.tables import PeriodState
+from patronage.features.tables import STATE, PeriodState
 from patronage.functions.dates import epoch_seconds
 from patronage.operators import aggregate
 from patronage.operators.columns import named, nullify_non_finite, to_long
@@ -34,7 +34,7 @@ def card_features(
     """
     tables = Tables(spark, data_dir)
     work = Workspace.open(spark, output).section("card_features", tables.signature("train_cards"))
-    encoder = cards.CardEncoder.learn(tables.read("train_cards"), work.section("state"))
+    encoder = cards.CardEncoder.learn(tables.read("train_cards"), work.section(STATE))
     return work.write("table", encoder.features(tables.cards(), as_of).drop(cards.MONTH), ["card_set"])
 
 
@@ -76,7 +76,7 @@ def transaction_features(
     tables = Tables(spark, data_dir)
     inputs = tables.signature("historical_transactions", "new_transactions")
     work = Workspace.open(spark, output).section("transaction_features", inputs)
-    state = PeriodState.learn(tables.periods(), work.section("state"))
+    state = PeriodState.learn(tables.periods(), work.section(STATE))
     wide = work.write("table", state.features(tables.periods(), as_of), ["period"])
     numeric = wide.withColumns({name: epoch_seconds(F.col(name)) for name in periods.DATE_VALUED_FEATURES})
     return nullify_non_finite(to_long(numeric, periods.PERIOD_KEY, periods.PERIOD_FEATURES))

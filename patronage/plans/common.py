@@ -10,18 +10,22 @@ from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
 
 
-def model_features(
-    spark: SparkSession, data_dir: str, output: str | None, as_of: dt.date, scoring: bool = True
-) -> FeatureTable:
-    """The 221 features of the training cards and, if wanted, the scoring cards; built unless ``output`` has them."""
-    card_sets = (TRAIN, SCORING) if scoring else (TRAIN,)
-    return build_model_features(Tables(spark, data_dir), Workspace.open(spark, output), as_of, card_sets)
-
-
 def start_modelling(
     spark: SparkSession, data_dir: str, output: str | None, as_of: dt.date, scoring: bool = True
 ) -> tuple[FeatureTable, Workspace]:
-    """The model features, and the folder ``output/models`` for whatever is learned from them."""
-    work = Workspace.open(spark, output)
-    table = model_features(spark, data_dir, work.root, as_of, scoring)
+    """The 221 model features, built unless ``output`` has them, and the folder for what is learned from them.
+
+    A job that has no use for ``scoring`` cards still includes them when it is given an ``output``, so that
+    all jobs can share one table there.
+    """
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, output)
+    both_sets = scoring or (output is not None and tables.has("scoring_cards"))
+    table = build_model_features(tables, work, as_of, (TRAIN, SCORING) if both_sets else (TRAIN,))
     return table, work.section("models", table.work.fingerprint)
+
+
+def model_features(
+    spark: SparkSession, data_dir: str, output: str | None, as_of: dt.date, scoring: bool = True
+) -> FeatureTable:
+    """The model features alone."""
+    return start_modelling(spark, data_dir, output, as_of, scoring)[0]

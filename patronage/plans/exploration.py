@@ -1,10 +1,11 @@
 """Jobs that relate a card's spending and merchants to its loyalty score, and the report that gathers them."""
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.concurrency import map_together, run_together
@@ -13,7 +14,7 @@ from patronage.features import activity, merchants
 from patronage.features.activity import AMOUNT_DECIMALS
 from patronage.features.cards import MONTH
 from patronage.functions.dates import month_start, months_until
-from patronage.operators.columns import as_rows, local_table, named, to_long, union_labelled
+from patronage.operators.columns import as_rows, local_table, named, to_long, union_all
 from patronage.operators.distributions import joint_distribution
 from patronage.operators.joins import attach
 from patronage.operators.ordering import number_rows, slice_rows, top_rows
@@ -23,21 +24,7 @@ from patronage.sources.files import checkpoint
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
 
-
-def _beside_target(tables: Tables, block: DataFrame) -> DataFrame:
-    return attach(tables.read("train_cards").select("card_id", "target"), ["card_id"], block)
-
-
-def _visits(tables: Tables) -> DataFrame:
-    return merchants.count_visits(tables.transactions())
-
-
-def _historical_spend(tables: Tables) -> DataFrame:
-    return activity.spend_summary(tables.read("historical_transactions"))
-
-
-def _by_spend() -> list:
-    return [F.desc("spend"), "card_id"]
+GRID_BINS = 20
 
 
 def card_category_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -50,17 +37,13 @@ def card_category_totals(spark: SparkSession, data_dir: str, output: str | None
 def card_merchant_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store how active and how highly graded each training card's merchants are, beside its score."""
     tables = Tables(spark, data_dir)
-    profile = merchants.merchant_activity(_visits(tables), tables.read("merchants"))
-    return Workspace.open(spark, output).write("card_merchant_activity", _beside_target(tables, profile))
+    return Workspace.open(spark, output).write("card_merchant_activity", _activity(tables, _visits(tables)))
 
 
 def card_merchant_averages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the mean sales and purchase trends of each training card's merchants, beside its score."""
-    return Workspace.open(spark, output).write("card_merchant_averages", _trends(Tables(spark, data_dir)))
-
-
-def _trends(tables: Tables) -> DataFrame:
-    return _beside_target(tables, merchants.merchant_trends(_visits(tables), tables.read("merchants")))
+    tables = Tables(spark, data_dir)
+    return Workspace.open(spark, output).write("card_merchant_averages", _trends(tables, _visits(tables)))
 
 
 def card_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +51,7 @@ def card_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deciles are closed on the right, so the smallest spend has none.
     """
-    tables = Tables(spark, data_dir)
-    summary = _historical_spend(tables).withColumnRenamed("spend", "sum")
-    statistics = (F.col(name).alias(f"{name}_hist_trans") for name in ("sum", "mean", "std", "min", "max"))
-    spending = checkpoint(_beside_target(tables, summary.select("card_id", *statistics)))
-    return quantile_bins(spending, "sum_hist_trans", "decile")
+    return quantile_bins(checkpoint(_training_spend(Tables(spark, data_dir))), "sum_hist_trans", "decile")
 
 
 def approx_spend_deciles(spark: SparkSession, data_dir: str, rank_error: float = 0.0005) -> DataFrame:
@@ -98,117 +77,143 @@ def top_spending_cards(spark: SparkSession, data_dir: str, cards: int = 25) -> D
     return top_rows(_historical_spend(Tables(spark, data_dir)), _by_spend(), cards)
 
 
-def _decile_boxes(measures: dict[str, DataFrame]) -> DataFrame:
-    def deciles(name: str) -> DataFrame:
-        values = measures[name].select("target", F.round(name, AMOUNT_DECIMALS).alias("value"))
-        return quantile_bins(checkpoint(values), "value", "decile")
-
-    spark = next(iter(measures.values())).sparkSession
-    binned = union_labelled("measure", dict(zip(measures, map_together(spark, deciles, measures), strict=True)))
-    return box_statistics(binned.dropna(subset=["decile"]), "target", ["measure", "decile"], "cards")
-
-
-def _spend_measure(tables: Tables) -> DataFrame:
-    return _beside_target(tables, _historical_spend(tables)).withColumnRenamed("spend", "sum_hist_trans")
-
-
 def target_box_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the loyalty score is spread across deciles of card spending and of merchant sales trend."""
     tables = Tables(spark, data_dir)
-    return _decile_boxes({"sum_hist_trans": _spend_measure(tables), "avg_sales_lag12": _trends(tables)})
-
-
-def _activity_boxes(profile: DataFrame) -> DataFrame:
-    attributes = (*MERCHANT_ACTIVITY, *MERCHANT_GRADES)
-    levels = as_rows({"attribute": name, "level": F.col(name).cast("string")} for name in attributes)
-    rows = profile.select("target", levels).dropna(subset=["level"])
-    return box_statistics(rows, "target", ["attribute", "level"], "cards")
+    return _decile_boxes(tables, _trends(tables, _visits(tables)))
 
 
 def target_box_by_merchant_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the loyalty score is spread by the activity and grades of the merchants a card uses."""
     tables = Tables(spark, data_dir)
-    profile = merchants.merchant_activity(_visits(tables), tables.read("merchants"))
-    return _activity_boxes(_beside_target(tables, profile))
-
-
-def _target_grid(cards: DataFrame, measures: list[str], bins: int) -> DataFrame:
-    grid = joint_distribution(to_long(cards, ["target"], measures, "measure"), "measure", "value", "target", bins)
-    return grid.withColumnsRenamed({"y_bin": "target_bin", "rows": "cards", "y_mean": "target_mean"})
+    return _activity_boxes(_activity(tables, _visits(tables)))
 
 
-def _spending_grid(tables: Tables, totals: DataFrame, as_of: dt.date, bins: int) -> DataFrame:
+def target_joint_distribution(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, bins: int = GRID_BINS
+) -> DataFrame:
+    """Count training cards on a grid of loyalty score against tenure, installments and spending."""
+    tables = Tables(spark, data_dir)
+    cards = attach(tables.read("train_cards"), ["card_id"], activity.category_totals(tables.transactions()))
     measures = {
         "tenure_months": months_until(month_start(F.col(MONTH)), as_of),
         "installments": F.col("installments"),
         "purchase_amount": F.round("purchase_amount", AMOUNT_DECIMALS),
     }
-    cards = attach(tables.read("train_cards"), ["card_id"], totals).select("target", *named(measures))
-    return _target_grid(checkpoint(cards), list(measures), bins)
-
-
-def target_joint_distribution(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, bins: int = 20
-) -> DataFrame:
-    """Count training cards on a grid of loyalty score against tenure, installments and spending."""
-    tables = Tables(spark, data_dir)
-    return _spending_grid(tables, activity.category_totals(tables.transactions()), as_of, bins)
+    return _target_grid(cards, measures, bins)
 
 
-def target_by_merchant_trend(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def target_by_merchant_trend(spark: SparkSession, data_dir: str, bins: int = GRID_BINS) -> DataFrame:
     """Count training cards on a grid of loyalty score against their merchants' six mean trends."""
-    return _trend_grid(checkpoint(_trends(Tables(spark, data_dir))), bins)
+    tables = Tables(spark, data_dir)
+    return _trend_grid(_trends(tables, _visits(tables)), bins)
 
 
-def _trend_grid(trends: DataFrame, bins: int) -> DataFrame:
-    rounded = trends.withColumns({name: F.round(name, AMOUNT_DECIMALS) for name in MERCHANT_TRENDS})
-    return _target_grid(rounded, list(MERCHANT_TRENDS), bins)
+class _Chart(NamedTuple):
+    name: str
+    kind: str
+    build: Callable[[], DataFrame]
 
 
 def exploration_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF, bins: int = 20
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Take the whole first look at the data, writing the table behind every chart to ``output/exploration``.
 
-    Per-card roll-ups that several charts share are stored once. A restart keeps the finished charts.
-    Returns the report's index: each table's name, the kind of chart that suits it, and its size.
+    Per-card roll-ups that several charts share are stored once, and a restart keeps the finished charts.
+    Returns the report's index: each table's name, the kind of chart that suits it, its size and columns.
     """
     tables = Tables(spark, data_dir)
-    work = Workspace.open(spark, output).section("exploration", tables.signature(*tables.sources()), as_of, bins)
-    shared, listings = work.section("per_card"), tables.read("merchants")
-    visits = shared.stage("visits", lambda: _visits(tables))
-    totals, trends, profile = run_together(
+    work = Workspace.open(spark, output).section("exploration", tables.signature(*tables.sources()), as_of)
+    per_card = work.section("per_card")
+    visits = per_card.stage("visits", lambda: merchants.count_visits(tables.transactions()))
+    trends, profile = run_together(
         spark,
-        lambda: shared.stage("category_totals", lambda: activity.category_totals(tables.transactions())),
-        lambda: shared.stage("trends", lambda: _beside_target(tables, merchants.merchant_trends(visits, listings))),
-        lambda: shared.stage("activity", lambda: _beside_target(tables, merchants.merchant_activity(visits, listings))),
+        lambda: per_card.stage("merchant_averages", lambda: _trends(tables, visits)),
+        lambda: per_card.stage("merchant_activity", lambda: _activity(tables, visits)),
     )
 
-    source_charts = {
-        profiling.table_profile: "table",
-        profiling.missing_report: "table",
-        profiling.key_integrity_report: "table",
-        profiling.headline_shares: "table",
-        profiling.amount_percentiles: "table",
-        profiling.value_counts: "bar",
-        profiling.rare_cohort_frequencies: "bar",
-        profiling.value_histograms: "histogram",
-        profiling.kernel_density: "line",
-    }
-    charts: list[tuple[str, str, Callable[[], DataFrame]]] = [
-        ("target_box_by_decile", "box", lambda: _decile_boxes({"sum_hist_trans": _spend_measure(tables), "avg_sales_lag12": trends})),
-        ("target_box_by_merchant_activity", "box", lambda: _activity_boxes(profile)),
-        ("target_joint_distribution", "heat map", lambda: _spending_grid(tables, totals, as_of, bins)),
-        ("target_by_merchant_trend", "heat map", lambda: _trend_grid(trends, bins)),
-        *((job.__name__, kind, partial(job, spark, data_dir)) for job, kind in source_charts.items()),
+    def from_job(job: Callable[..., DataFrame], kind: str, *options: object) -> _Chart:
+        return _Chart(job.__name__, kind, partial(job, spark, data_dir, *options))
+
+    charts = [
+        _Chart("target_box_by_decile", "box", partial(_decile_boxes, tables, trends)),
+        _Chart("target_box_by_merchant_activity", "box", partial(_activity_boxes, profile)),
+        _Chart("target_by_merchant_trend", "heat map", partial(_trend_grid, trends, GRID_BINS)),
+        from_job(target_joint_distribution, "heat map", as_of),
+        from_job(profiling.amount_percentiles, "line"),
+        from_job(profiling.kernel_density, "line"),
+        from_job(profiling.value_histograms, "histogram"),
+        from_job(profiling.value_counts, "bar"),
+        from_job(profiling.rare_cohort_frequencies, "bar"),
+        from_job(profiling.table_profile, "table"),
+        from_job(profiling.missing_report, "table"),
+        from_job(profiling.key_integrity_report, "table"),
+        from_job(profiling.headline_shares, "table"),
     ]
 
-    def store(chart: tuple[str, str, Callable[[], DataFrame]]) -> tuple[str, str, int, str]:
-        name, kind, build = chart
-        table = work.stage(name, build)
-        return name, kind, table.count(), ", ".join(table.columns)
+    def store(chart: _Chart) -> tuple[str, str, int, str]:
+        table = work.stage(chart.name, chart.build)
+        return chart.name, chart.kind, table.count(), ", ".join(table.columns)
 
-    index = local_table(
-        spark, map_together(spark, store, charts), "table_name string, chart string, row_count bigint, columns string"
-    )
-    return work.write("index", index.coalesce(1))
+    index = map_together(spark, store, charts)
+    work.save("index", index)
+    return local_table(spark, index, "table_name string, chart string, row_count bigint, columns string")
+
+
+def _beside_target(tables: Tables, block: DataFrame) -> DataFrame:
+    return attach(tables.read("train_cards").select("card_id", "target"), ["card_id"], block)
+
+
+def _visits(tables: Tables) -> DataFrame:
+    return checkpoint(merchants.count_visits(tables.transactions()))
+
+
+def _activity(tables: Tables, visits: DataFrame) -> DataFrame:
+    return _beside_target(tables, merchants.merchant_activity(visits, tables.read("merchants")))
+
+
+def _trends(tables: Tables, visits: DataFrame) -> DataFrame:
+    return _beside_target(tables, merchants.merchant_trends(visits, tables.read("merchants")))
+
+
+def _historical_spend(tables: Tables) -> DataFrame:
+    return activity.spend_summary(tables.read("historical_transactions"))
+
+
+def _training_spend(tables: Tables) -> DataFrame:
+    summary = _historical_spend(tables).withColumnRenamed("spend", "sum")
+    statistics = (F.col(name).alias(f"{name}_hist_trans") for name in ("sum", "mean", "std", "min", "max"))
+    return _beside_target(tables, summary.select("card_id", *statistics))
+
+
+def _by_spend() -> list[Column]:
+    return [F.desc("spend"), F.asc("card_id")]
+
+
+def _decile_boxes(tables: Tables, trends: DataFrame) -> DataFrame:
+    measures = {"sum_hist_trans": _training_spend(tables), "avg_sales_lag12": trends}
+
+    def with_deciles(name: str) -> DataFrame:
+        values = checkpoint(measures[name].select("target", F.round(name, AMOUNT_DECIMALS).alias("value")))
+        return quantile_bins(values, "value", "decile").withColumn("measure", F.lit(name))
+
+    binned = union_all(*map_together(tables.spark, with_deciles, measures))
+    return box_statistics(binned.dropna(subset=["decile"]), "target", ["measure", "decile"], "cards")
+
+
+def _activity_boxes(profile: DataFrame) -> DataFrame:
+    attributes = (*MERCHANT_ACTIVITY, *MERCHANT_GRADES)
+    levels = as_rows({"attribute": name, "level": F.col(name).cast("string")} for name in attributes)
+    rows = profile.select("target", levels).dropna(subset=["level"])
+    return box_statistics(rows, "target", ["attribute", "level"], "cards")
+
+
+def _target_grid(cards: DataFrame, measures: Mapping[str, Column], bins: int) -> DataFrame:
+    values = to_long(checkpoint(cards.select("target", *named(measures))), ["target"], list(measures), "measure")
+    grid = joint_distribution(values, "measure", "value", "target", bins)
+    return grid.withColumnsRenamed({"y_bin": "target_bin", "rows": "cards", "y_mean": "target_mean"})
+
+
+def _trend_grid(trends: DataFrame, bins: int) -> DataFrame:
+    return _target_grid(trends, {name: F.round(name, AMOUNT_DECIMALS) for name in MERCHANT_TRENDS}, bins)

@@ -7,10 +7,18 @@ with the same ``output``, they reuse every finished stage whose inputs have not
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.domain import DEFAULT_AS_OF
-from patronage.features.tables import add_merchant_features, build_model_features, build_pooled_features
-from patronage.operators.columns import local_table
+from patronage.features.tables import (
+    FEATURE_FILLS,
+    STATE,
+    UNFILLED,
+    add_merchant_features,
+    build_model_features,
+    build_pooled_features,
+)
+from patronage.operators.columns import local_table, to_long
 from patronage.operators.correlation import REDUNDANT_FROM, Correlations
 from patronage.plans.common import model_features
 from patronage.sources.tables import Tables
@@ -52,6 +60,22 @@ def selected_feature_table(
     return model_features(spark, data_dir, output, as_of).pruned(threshold).stored().to_long()
 
 
+def feature_gap_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """List the model features that had gaps: how many cards of each set lacked them, and what they were given."""
+    work = model_features(spark, data_dir, output, as_of).work
+    fills = work.section(STATE).load(FEATURE_FILLS)
+    gaps = F.count_if(F.isnull("value"))
+    return (
+        to_long(work.read(UNFILLED), ["card_set"], list(fills))
+        .groupBy("card_set", "feature")
+        .agg(gaps.alias("gaps"), (100.0 * gaps / F.count("*")).alias("gap_percent"))
+        .where(F.col("gaps") > 0)
+        .join(local_table(spark, fills.items(), "feature string, fill_value double"), "feature")
+    )
+
+
 def feature_correlation_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:

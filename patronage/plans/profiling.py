@@ -17,7 +17,7 @@ from patronage.domain import (
 from patronage.features.cards import is_rare
 from patronage.features.cleaning import raw_amount
 from patronage.operators import distributions, profile
-from patronage.operators.columns import as_rows, local_table, to_long, union_all, union_labelled
+from patronage.operators.columns import local_table, to_long, union_all, union_labelled
 from patronage.operators.quantiles import percentiles
 from patronage.sources.tables import Tables
 

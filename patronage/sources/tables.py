@@ -1,7 +1,7 @@
 """The input tables of one folder."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +21,12 @@ class Tables:
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
+    def has(self, name: str) -> bool:
+        return any(self._existing_paths(name))
+
     def path(self, name: str) -> str:
-        for extension in ("parquet", "csv"):
-            path = files.join_path(self.folder, f"{name}.{extension}")
-            if files.exists(self.spark, path):
-                return path
+        for path in self._existing_paths(name):
+            return path
         raise FileNotFoundError(f"{self.folder} has neither {name}.parquet nor {name}.csv")
 
     def read(self, name: str) -> DataFrame:
@@ -71,3 +72,7 @@ class Tables:
     def signature(self, *names: str) -> list:
         """A value that changes when one of the named tables does."""
         return [files.signature(self.spark, self.path(name)) for name in names]
+
+    def _existing_paths(self, name: str) -> Iterator[str]:
+        paths = (files.join_path(self.folder, f"{name}.{extension}") for extension in ("parquet", "csv"))
+        return (path for path in paths if files.exists(self.spark, path))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from patronage.domain import DEFAULT_AS_OF, SCORING
 from patronage.features import merchants
-from patronage.features.tables import FeatureState
+from patronage.features.tables import FeatureState, FeatureTable
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans import feature_tables
 from patronage.plans.common import model_features
@@ -80,17 +80,27 @@ def test_features_without_any_value_stay_null_and_are_reported(spark, odd_dir, t
     assert rows.purchase_date_diff_now.min() > 200
 
 
+def test_gap_report_counts_the_cards_that_got_each_fill_value(spark, odd_dir, output_for, table):
+    report = frame(feature_tables.feature_gap_report(spark, odd_dir, output_for(odd_dir)))
+    new_value = report[report.feature == "new_clv"].set_index("card_set").sort_index()
+    values = run_sql(sql_definition("customer_value"), odd_dir).to_pandas()
+    assert new_value.gaps.to_dict() == values.new_clv.isna().groupby(values.card_set).sum().to_dict()
+    filled = frame(table.rows).merge(values[values.new_clv.isna()][["card_set", "card_id"]])
+    assert set(filled.new_clv) == set(new_value.fill_value)
+    assert "quarter_first_active_month" not in set(report.feature)
+
+
 def test_selection_matches_a_pruning_by_hand(spark, odd_dir, output_for, table, displaced_by_hand):
     kept = [name for name, rival in displaced_by_hand.items() if rival is None]
     selected = feature_tables.selected_feature_table(spark, odd_dir, output_for(odd_dir))
     assert_same_rows(selected, table.to_long().where(F.col("feature").isin(kept)))
     assert table.pruned().features == kept
     with pytest.raises(MissingColumnsError, match="feature_1"):
-        type(table)(table.rows.drop("feature_1"), table.work).pruned()
+        FeatureTable(table.rows.drop("feature_1"), table.work).pruned()
 
 
 def test_pruning_report_names_the_earliest_kept_rival(spark, odd_dir, output_for, table, displaced_by_hand):
-    report = feature_tables.feature_pruning_report(spark, odd_dir, output_for("odd_training")).collect()
+    report = feature_tables.feature_pruning_report(spark, odd_dir, output_for(odd_dir)).collect()
     assert {row.feature: row.dropped_by for row in report} == displaced_by_hand
     assert all(row.kept == (row.r is None) and (row.kept or row.r >= 0.85) for row in report)
     train = frame(table.train)
@@ -100,7 +110,8 @@ def test_pruning_report_names_the_earliest_kept_rival(spark, odd_dir, output_for
 def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, table, odd_dir):
     tables = Tables(spark, odd_dir)
     per_period = FeatureState.load(table.work.section("state")).periods.features(tables.periods(), DEFAULT_AS_OF)
-    by_merchant = merchants.merchant_measures(merchants.count_visits(tables.transactions()), tables.read("merchants"), {})
+    visits = merchants.count_visits(tables.transactions())
+    by_merchant = merchants.merchant_measures(visits, tables.read("merchants"), {})
     for features, telltale in ((per_period, "partial_bit_or"), (by_merchant, "partial_regr_sxy")):
         features.collect()
         executed = physical_plan(features).split("== Initial Plan ==")[0]

@@ -6,7 +6,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.operators.columns import MissingColumnsError, local_table, nullify_non_finite
@@ -133,7 +132,7 @@ def test_a_file_is_loaded_once(spark, tmp_path):
 
 def test_compact_tables_keep_their_rows(spark, odd_dir, tmp_path):
     report = ingestion.compact_numeric_types(spark, odd_dir, str(tmp_path), narrow_doubles=False)
-    history = {row.column_name: row[2:] for row in report.where(F.col("table_name") == "historical_transactions").collect()}
+    history = {row.column_name: row[2:] for row in report.collect() if row.table_name == "historical_transactions"}
     assert history["month_lag"] == ("int", -13.0, 0.0, "tinyint")
     assert history["installments"] == ("int", -1.0, 999.0, "smallint")
     assert history["category_2"] == ("double", 1.0, 7.0, "double")

@@ -118,7 +118,8 @@ def test_saving_and_loading_keeps_predictions(spark, training, tmp_path, learner
     save_models(spark, models, str(tmp_path))
     loaded = load_models(spark, str(tmp_path))
     reordered = training.rows.select(*reversed(training.rows.columns))
-    assert_same_rows(loaded.predict(reordered, "p").select("id", "p"), training.predictions(p=models).select("id", "p"), 0)
+    before = training.predictions(p=models).select("id", "p")
+    assert_same_rows(loaded.predict(reordered, "p").select("id", "p"), before, tolerance=0)
     with pytest.raises(MissingColumnsError, match="noise"):
         loaded.predict(reordered.drop("noise"))
     with pytest.raises(FileNotFoundError, match="no models"):
@@ -146,7 +147,9 @@ def test_an_overfitting_booster_is_cut_back_to_its_best_round(training):
     assert np.sqrt(np.nanmean((stopped[:240] - Y) ** 2)) == pytest.approx(errors[best - 1])
 
 
-@pytest.mark.parametrize("learner", [BoostedRate(rounds=2, max_depth=2), BoostedClassifier(rounds=2, max_depth=2, balanced=True)])
+@pytest.mark.parametrize(
+    "learner", [BoostedRate(rounds=2, max_depth=2), BoostedClassifier(rounds=2, max_depth=2, balanced=True)]
+)
 def test_classifiers_give_probabilities_even_from_one_class(training, learner):
     labelled = training.rows.withColumn("y", ((F.col("a") > 0) & (F.col("fold") == 0)).cast("int"))
     classes = TrainingSet(labelled, FEATURES, "y", training.assignments, key="id")
@@ -192,7 +195,7 @@ def test_ceilings_only_ever_shrink_a_run():
 
 
 def test_blend_inputs_need_exactly_one_score_per_card(spark):
-    cards = local_table(spark, [("train", "a", 1.0), ("scoring", "a", None)], "card_set string, card_id string, y double")
+    cards = local_table(spark, [("train", "a"), ("scoring", "a")], "card_set string, card_id string")
     scores = cards.select("card_set", "card_id", F.lit(0.5).alias("score"))
     assert column(gather_scores(cards, {"score": scores}), "score") == [0.5, 0.5]
     for broken in (scores.limit(1), scores.union(scores)):

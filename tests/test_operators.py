@@ -65,12 +65,12 @@ def test_weighted_deviations_keep_the_digits_of_close_values(spark):
 
 def test_fill_values_are_learned_on_one_table_and_applied_to_another(spark):
     schema = "n bigint, text string, day date, nothing double"
-    day = dt.date(2017, 1, 1)
-    train = local_table(spark, [(3, "b", day, None), (2**60 + 1, "B", None, None), (2**60 + 1, None, None, None)], schema)
+    day, big = dt.date(2017, 1, 1), 2**60 + 1
+    train = local_table(spark, [(3, "b", day, None), (big, "B", None, None), (big, None, None, None)], schema)
     fills = learn_modes(train, train.columns)
-    assert fills == {"n": 2**60 + 1, "text": "B", "day": day, "nothing": None}
+    assert fills == {"n": big, "text": "B", "day": day, "nothing": None}
     holdout = local_table(spark, [(None, None, None, None), (1, "", None, 2.0)], schema)
-    assert fill_gaps(holdout, fills).collect() == [(2**60 + 1, "B", day, None), (1, "", day, 2.0)]
+    assert fill_gaps(holdout, fills).collect() == [(big, "B", day, None), (1, "", day, 2.0)]
 
 
 def test_fill_values_with_weights_and_rounding(spark):
