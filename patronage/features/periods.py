@@ -14,7 +14,7 @@ from patronage.domain import TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_
 from patronage.features.cleaning import with_amount_features, with_calendar
 from patronage.functions import aggregates
 from patronage.functions.dates import days_until
-from patronage.operators.aggregate import Spec, aggregate_by_spec, output_names
+from patronage.operators.aggregate import Spec, Statistic, aggregate_by_spec, output_names
 from patronage.operators.columns import align_columns
 from patronage.operators.joins import lookup_join, settle
 
@@ -56,7 +56,18 @@ SPEND_FEATURES = tuple(output_names(SPEND_SPEC))
 PERIOD_FEATURES = (*DATE_FEATURES, *CONTEXT_FEATURES, *SPEND_FEATURES)
 DATE_VALUED_FEATURES = ("purchase_date_min", "purchase_date_max")
 
-_CONTEXT_SPEC: Spec = dict.fromkeys(CONTEXT_FEATURES, ("mean",))
+
+def _context_mean(category: str, statistic: str) -> Statistic:
+    """A category has a minimum and a maximum exactly when it has a mean, so those three share one count."""
+    counted = f"{category}_sum" if statistic == "sum" else f"{category}_mean"
+    return "mean", lambda value: f"try_divide(sum({value}), count({counted}))"
+
+
+_CONTEXT_SPEC: Spec = {
+    f"{category}_{statistic}": [_context_mean(category, statistic)]
+    for category in TRANSACTION_CATEGORIES
+    for statistic in _CONTEXT_STATISTICS
+}
 _CONTEXT_NAMES = dict(zip(output_names(_CONTEXT_SPEC), CONTEXT_FEATURES, strict=True))
 
 

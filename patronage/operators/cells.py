@@ -30,8 +30,8 @@ class Cells:
         parts, slot_of = [], {}
         for number, data_type in enumerate(dict.fromkeys(types[name] for name in columns)):
             slot, names = f"value_{number}", [name for name in columns if types[name] == data_type]
-            values = F.expr(f"posexplode(array({', '.join(map(quoted, names))})) AS (place, {slot})")
-            part = df.select(F.lit(weight).alias("weight"), values)
+            packed = df.select(F.lit(weight).alias("weight"), F.expr(f"array({', '.join(map(quoted, names))}) AS row"))
+            part = packed.selectExpr("weight", f"posexplode_outer(row) AS (place, {slot})")
             parts.append(part.selectExpr("weight", f"place + {len(slot_of)} AS place", slot))
             slot_of |= dict.fromkeys(names, slot)
         return cls(union_all(*parts), slot_of)

@@ -103,7 +103,9 @@ def to_long(
     df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "feature", value: str = "value"
 ) -> DataFrame:
     """One row per input row and numeric column, with the column's name and its value as a double."""
-    cells = df.select(*keep, F.posexplode(double_array(columns)).alias("_position", value))
+    # Packing is a step of its own because Spark compiles a generator only over a narrow input.
+    packed = df.select(*keep, double_array(columns).alias("_cells"))
+    cells = packed.select(*keep, F.posexplode_outer("_cells").alias("_position", value))
     return cells.select(*keep, constant_array(columns, "string")[F.col("_position")].alias(name), value)
 
 

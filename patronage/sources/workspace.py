@@ -18,6 +18,7 @@ from patronage.sources import files
 
 log = logging.getLogger(__name__)
 
+_OWNER = "_workspace.json"
 _MARKER = "_stage.json"
 # Tables of this many columns hold computed features. Dictionaries save them little space, and keeping one
 # per column makes writing several times slower.
@@ -38,10 +39,18 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str | None = None) -> Workspace:
-        """The given folder, or a new one in the cluster's shared folder."""
-        folder = folder or files.join_path(files.shared_folder(spark), f"job-{uuid.uuid4().hex}")
+        """The given folder, or a new one in the cluster's shared folder.
+
+        A rerun writes over earlier results, so a given folder must be empty or be a workspace already.
+        """
+        folder = str(folder or files.join_path(files.shared_folder(spark), f"job-{uuid.uuid4().hex}"))
+        contents = files.list_names(spark, folder)
+        if not contents:
+            files.write_json(spark, files.join_path(folder, _OWNER), {"written_by": "patronage"})
+        elif _OWNER not in contents:
+            raise FileExistsError(f"{folder} holds other files; give an empty folder or an earlier job's output")
         log.info("results go to %s", folder)
-        return cls(spark, str(folder))
+        return cls(spark, folder)
 
     def section(self, name: str, *depends_on: Any) -> Workspace:
         """A subfolder whose results depend on all that this one's do, and on the given values."""

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.domain import DEFAULT_AS_OF, SCORING
+from patronage.domain import DEFAULT_AS_OF, PERIODS, SCORING
 from patronage.features import merchants
-from patronage.features.tables import FeatureState, FeatureTable
+from patronage.features.tables import FeatureState, FeatureTable, PeriodState
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans import feature_tables
 from patronage.plans.common import model_features
@@ -109,7 +109,9 @@ def test_pruning_report_names_the_earliest_kept_rival(spark, odd_dir, output_for
 
 def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, table, odd_dir):
     tables = Tables(spark, odd_dir)
-    per_period = FeatureState.load(table.work.section("state")).periods.features(tables.periods(), DEFAULT_AS_OF)
+    statistics = FeatureState.load(table.work.section("state")).periods.statistics
+    # Without fill values every column may be null, which takes the most state.
+    per_period = PeriodState(dict.fromkeys(PERIODS, {}), statistics).features(tables.periods(), DEFAULT_AS_OF)
     visits = merchants.count_visits(tables.transactions())
     by_merchant = merchants.merchant_measures(visits, tables.read("merchants"), {})
     for features, telltale in ((per_period, "partial_bit_or"), (by_merchant, "partial_regr_sxy")):

@@ -25,7 +25,7 @@ def test_source_tables_survive_a_round_trip_through_csv(spark, odd_dir, tmp_path
     sources = Tables(spark, odd_dir).sources()
     for name, table in sources.items():
         write_csv(table.select(*reversed(table.columns)), str(tmp_path / f"{name}.csv"))
-    spark.range(1).write.parquet(str(tmp_path / "out/typed/merchants.parquet"))
+    Workspace.open(spark, tmp_path / "out").section("typed").write("merchants.parquet", spark.range(1))
     report = frame(ingestion.load_source_csv(spark, str(tmp_path), str(tmp_path / "out"), multi_line=True))
 
     for name, table in sources.items():

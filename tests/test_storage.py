@@ -38,6 +38,12 @@ def test_a_cluster_must_name_its_shared_folder():
         files.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
+    (tmp_path / "features").write_text("somebody's notes")
+    with pytest.raises(FileExistsError, match="holds other files"):
+        Workspace.open(spark, tmp_path)
+
+
 def test_stages_are_reused_only_for_the_same_inputs(spark, tmp_path):
     root = Workspace.open(spark, tmp_path)
     root.section("job", "monday").stage("rows", lambda: spark.range(2))
