@@ -1,8 +1,9 @@
 """Submitting independent Spark jobs side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,21 +12,42 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Each tree fit caches its own binned copy of the training rows; lower this where memory is short.
 CONCURRENT_JOBS_SETTING = "spark.patronage.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 8
 
 
+def _limit(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS))))
+
+
+@cache
+def _semaphore(slots: int) -> threading.Semaphore:
+    return threading.Semaphore(slots)
+
+
+def cache_slot(spark: SparkSession) -> threading.Semaphore:
+    """Held while a step caches data, as a tree fit does, so that nested groups of steps share one limit."""
+    return _semaphore(_limit(spark))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps in threads that inherit the caller's job group, and return their results in order."""
-    limit = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
-    if limit < 2 or len(steps) < 2:
+    if len(steps) < 2:
         return [step() for step in steps]
-    with ThreadPoolExecutor(max_workers=limit) as pool:
+    with ThreadPoolExecutor(max_workers=_limit(spark)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in pending]
+        try:
+            return [future.result() for future in pending]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def map_together(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply one step to every item, side by side."""
     return run_together(spark, *(partial(step, item) for item in items))
+
+
+def results_by_item(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Apply one step to each different item, side by side, and return the results by item."""
+    distinct = list(dict.fromkeys(items))
+    return dict(zip(distinct, map_together(spark, step, distinct), strict=True))

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import map_together
+from patronage.concurrency import results_by_item
 from patronage.domain import CARD_CODES, CARD_KEY, CARD_LEVELS, RARE_BELOW
 from patronage.functions import dates
 from patronage.functions.coding import one_hot
@@ -68,7 +68,7 @@ class CardEncoder:
                 work.stage(f"{code}_encoding", lambda: learn_target_encoding(filled, code, "rare_datapoints"))
             )
 
-        return cls(fills, dict(zip(CARD_CODES, map_together(work.spark, learn_code, CARD_CODES), strict=True)))
+        return cls(fills, results_by_item(work.spark, learn_code, CARD_CODES))
 
     @classmethod
     def load(cls, work: Workspace) -> CardEncoder:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import map_together
+from patronage.concurrency import results_by_item
 from patronage.domain import AMOUNT_CAP, HOLIDAYS, INSTALLMENT_GUARD, TRANSACTION_FLAGS, UNKNOWN_INSTALLMENTS
 from patronage.functions import dates
 from patronage.functions.coding import yes_no
@@ -46,8 +46,7 @@ def learn_period_fills(
 ) -> dict[str, Fills]:
     """Each period's own fill values."""
     spark = next(iter(periods.values())).sparkSession
-    fills = map_together(spark, lambda rows: learn_fills(rows, columns), periods.values())
-    return dict(zip(periods, fills, strict=True))
+    return results_by_item(spark, lambda period: learn_fills(periods[period], columns), periods)
 
 
 def clean(transactions: DataFrame, fills: Fills, guard: float = INSTALLMENT_GUARD) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import map_together
+from patronage.concurrency import results_by_item
 from patronage.domain import TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
 from patronage.features.cleaning import with_amount_features, with_calendar
 from patronage.functions import aggregates
@@ -80,10 +80,9 @@ def category_statistics(cleaned: DataFrame, category: str) -> DataFrame:
 
 def learn_category_statistics(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The statistics of both categories, computed now and kept for joining."""
-    tables = map_together(
+    return results_by_item(
         cleaned.sparkSession, lambda name: settle(category_statistics(cleaned, name)), TRANSACTION_CATEGORIES
     )
-    return dict(zip(TRANSACTION_CATEGORIES, tables, strict=True))
 
 
 def with_category_context(cleaned: DataFrame, statistics: Mapping[str, DataFrame]) -> DataFrame:

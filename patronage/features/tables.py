@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import map_together, run_together
+from patronage.concurrency import results_by_item, run_together
 from patronage.domain import CARD_KEY, LABELS, PERIODS, SCORING, TRAIN, TRANSACTION_CATEGORIES
 from patronage.features import derived, merchants, periods, pooled
 from patronage.features.cards import MONTH, CardEncoder, one_hot_cards
@@ -86,8 +86,7 @@ class PeriodState:
         def learn_category(name: str) -> DataFrame:
             return settle(work.stage(f"{name}_statistics", lambda: periods.category_statistics(cleaned, name)))
 
-        statistics = map_together(work.spark, learn_category, TRANSACTION_CATEGORIES)
-        return cls(fills, dict(zip(TRANSACTION_CATEGORIES, statistics, strict=True)))
+        return cls(fills, results_by_item(work.spark, learn_category, TRANSACTION_CATEGORIES))
 
     @classmethod
     def load(cls, work: Workspace) -> PeriodState:

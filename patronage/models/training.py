@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import double_array, quoted, require_columns
-from patronage.operators.moments import Moments, grouped_moments, pool_moments
+from patronage.operators.moments import Group, Moments, grouped_moments, pool_moments
 from patronage.operators.sampling import Folds
 from patronage.sources.files import checkpoint
 
@@ -35,6 +35,14 @@ class Split(NamedTuple):
     fold: int
 
 
+class LabelSummary(NamedTuple):
+    """How many labels there are, and their range; 0 to 0 without any."""
+
+    rows: int
+    lowest: float
+    highest: float
+
+
 def splits_of(*assignments: Folds) -> list[Split]:
     """One split per fold of each assignment."""
     return [Split(folds.name, fold) for folds in assignments for fold in range(folds.count)]
@@ -147,11 +155,10 @@ class TrainingSet:
         self.key = key
         self._others = [name for name in rows.columns if name in carried or name not in self.features]
         self._fold_columns = [folds.name for folds in assignments]
-        self._preparing = threading.Lock()
+        self._preparing, self._measuring = threading.RLock(), threading.Lock()
         self._vectors: DataFrame | None = None
-        self._row_count = 0
-        self._label_ranges: dict[tuple[int, ...], tuple[float, float]] | None = None
-        self._moments: dict[tuple[int, ...], Moments] | None = None
+        self._labels: dict[Group, LabelSummary] | None = None
+        self._moments: dict[Group, Moments] | None = None
 
     def fit(self, learner: Learner, splits: Sequence[Split | None] | None = None) -> ModelSet:
         """Fit one model per split: by default per fold, or one on all labelled rows if there are no folds."""
@@ -168,15 +175,14 @@ class TrainingSet:
         return rows.drop(VECTOR)
 
     def vectors(self) -> DataFrame:
-        """All rows with their features as ``VECTOR``, checkpointed in a repeatable order."""
+        """All rows with their features as ``VECTOR``, checkpointed in the order of their keys.
+
+        Rows that were just joined with their folds are partitioned by key already, and are not shuffled again.
+        """
         with self._preparing:
             if self._vectors is None:
-                self._row_count = self.rows.count()
-                self._vectors = checkpoint(
-                    self.rows.repartition(self._tasks(1), self.key)
-                    .select(*self._others, feature_vector(self.features).alias(VECTOR))
-                    .sortWithinPartitions(self.key)
-                )
+                rows = self.rows.repartition(self.key).sortWithinPartitions(self.key)
+                self._vectors = checkpoint(rows.select(*self._others, feature_vector(self.features).alias(VECTOR)))
         return self._vectors
 
     def fitted_rows(self, split: Split | None, concurrent_fits: int = 1) -> DataFrame:
@@ -184,39 +190,45 @@ class TrainingSet:
         rows = self.vectors().where(F.isnotnull(self.label))
         if split is not None:
             rows = rows.where(F.col(split.column) != split.fold)
-        return rows.coalesce(self._tasks(concurrent_fits))
+        count = self.labels(split).rows
+        cores = self.spark.sparkContext.defaultParallelism / concurrent_fits
+        tasks = max(1, min(cores, count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK)
+        return rows.coalesce(math.ceil(tasks))
 
     def left_out_rows(self, split: Split) -> DataFrame:
         """The labelled vectors of the fold that a split leaves out."""
-        return self.vectors().where(F.isnotnull(self.label) & (F.col(split.column) == split.fold))
+        rows = self.vectors().where(F.isnotnull(self.label) & (F.col(split.column) == split.fold))
+        return rows.coalesce(1 + self.labels(split, left_out=True).rows // _MOST_ROWS_PER_TASK)
 
-    def label_range(self, split: Split | None, left_out: bool = False) -> tuple[float | None, float | None]:
-        """The lowest and highest label of a split or of the fold it leaves out; None without rows."""
-        labelled = self.vectors().where(F.isnotnull(self.label)).fillna(_UNUSED, self._fold_columns)
+    def labels(self, split: Split | None, left_out: bool = False) -> LabelSummary:
+        """The number and range of the labels in a split, or in the fold that it leaves out."""
         with self._preparing:
-            if self._label_ranges is None:
-                ranges = labelled.groupBy(*self._fold_columns).agg(F.min(self.label), F.max(self.label))
-                self._label_ranges = {row[:-2]: row[-2:] for row in ranges.dropna().collect()}
-        labels = [label for ends in self._cells(self._label_ranges, split, left_out) for label in ends]
-        return min(labels, default=None), max(labels, default=None)
+            if self._labels is None:
+                summary = F.count("*"), F.min(self.label), F.max(self.label)
+                cells = self._labelled(self.vectors()).groupBy(*self._fold_columns).agg(*summary).dropna()
+                self._labels = {row[:-3]: LabelSummary(*row[-3:]) for row in cells.collect()}
+        cells = self._cells(self._labels, split, left_out)
+        return LabelSummary(
+            sum(cell.rows for cell in cells),
+            min((cell.lowest for cell in cells), default=0),
+            max((cell.highest for cell in cells), default=0),
+        )
 
     def moments(self, split: Split | None, left_out: bool = False) -> Moments:
-        """The moments of the features and, last, the label over a split or over the fold it leaves out."""
-        with self._preparing:
+        """The moments of the features and, last, the label in a split, or in the fold that it leaves out."""
+        with self._measuring:
             if self._moments is None:
-                labelled = self.rows.where(F.isnotnull(self.label)).fillna(_UNUSED, self._fold_columns)
-                self._moments = grouped_moments(labelled, [*self.features, self.label], self._fold_columns)
+                columns = [*self.features, self.label]
+                self._moments = grouped_moments(self._labelled(self.rows), columns, self._fold_columns)
         return pool_moments(self._cells(self._moments, split, left_out), len(self.features) + 1)
 
-    def _cells(self, by_folds: Mapping[tuple[int, ...], Cell], split: Split | None, left_out: bool) -> list[Cell]:
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(self.label)).fillna(_UNUSED, self._fold_columns)
+
+    def _cells(self, by_folds: Mapping[Group, Cell], split: Split | None, left_out: bool) -> list[Cell]:
         """Statistics are gathered once per combination of folds; these are the ones that make up a split."""
         keys = sorted(by_folds)
         if split is not None:
             at = self._fold_columns.index(split.column)
             keys = [key for key in keys if key[at] != _UNUSED and (key[at] == split.fold) == left_out]
         return [by_folds[key] for key in keys]
-
-    def _tasks(self, concurrent_fits: int) -> int:
-        cores = math.ceil(self.spark.sparkContext.defaultParallelism / concurrent_fits)
-        worthwhile = min(cores, math.ceil(self._row_count / _FEWEST_ROWS_PER_TASK))
-        return max(1, worthwhile, math.ceil(self._row_count / _MOST_ROWS_PER_TASK))

@@ -15,7 +15,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.concurrency import map_together
+from patronage.concurrency import cache_slot, map_together
 from patronage.domain import DEFAULT_SEED
 from patronage.models.training import VECTOR, Model, Split, TrainingSet
 
@@ -75,13 +75,14 @@ class VectorLearner(ABC):
     def fit(self, training: TrainingSet, splits: Sequence[Split | None]) -> list[Model]:
         def fit_split(number: int) -> Model:
             split = splits[number]
-            low, high = training.label_range(split)
-            if low == high:
-                return ConstantModel(float(low or 0))
-            validated = split is not None and training.label_range(split, left_out=True)[0] is not None
+            labels = training.labels(split)
+            if labels.lowest == labels.highest:
+                return ConstantModel(float(labels.lowest))
+            validated = split is not None and training.labels(split, left_out=True).rows > 0
             validation = training.left_out_rows(split) if validated else None
-            rows = training.fitted_rows(split, len(splits))
-            return SparkModel(self.fit_one(rows, training.label, validation, number), self.predicts_rate)
+            with cache_slot(training.spark):
+                fitted = self.fit_one(training.fitted_rows(split, len(splits)), training.label, validation, number)
+            return SparkModel(fitted, self.predicts_rate)
 
         return map_together(training.spark, fit_split, range(len(splits)))
 

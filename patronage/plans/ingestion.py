@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.concurrency import map_together
+from patronage.concurrency import map_together, results_by_item
 from patronage.operators.columns import local_table, union_labelled
 from patronage.operators.compaction import choose_types, narrow_types
 from patronage.operators.profile import distinct_report
@@ -24,13 +24,15 @@ def load_source_csv(
     """
     typed = Workspace.open(spark, output).section("typed")
 
-    def check(name: str) -> tuple[str, DataFrame]:
-        return name, read_csv(spark, join_path(data_dir, f"{name}.csv"), SOURCE_TABLES[name], multi_line)
+    def open_source(name: str) -> DataFrame:
+        return read_csv(spark, join_path(data_dir, f"{name}.csv"), SOURCE_TABLES[name], multi_line)
+
+    def store(name: str) -> DataFrame:
+        return distinct_report(typed.write(f"{name}.parquet", sources[name]))
 
     # All headers are checked before any stored table is replaced.
-    inputs = dict(map_together(spark, check, SOURCE_TABLES))
-    reports = map_together(spark, lambda name: distinct_report(typed.write(f"{name}.parquet", inputs[name])), inputs)
-    return union_labelled("table_name", dict(zip(inputs, reports, strict=True)))
+    sources = results_by_item(spark, open_source, SOURCE_TABLES)
+    return union_labelled("table_name", results_by_item(spark, store, sources))
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.concurrency import map_together
+from patronage.concurrency import results_by_item
 from patronage.domain import PERIODS, SCORING, TRAIN
 from patronage.operators.columns import conform, union_labelled
 from patronage.sources import files
@@ -39,9 +39,9 @@ class Tables:
                 self._opened[name] = conform(self.spark.read.parquet(path), schema, path)
         return self._opened[name]
 
-    def read_all(self, names: Iterable[str]) -> list[DataFrame]:
-        """Several tables, opened side by side."""
-        return map_together(self.spark, self.read, names)
+    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name, opened side by side."""
+        return results_by_item(self.spark, self.read, names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of its present and future files."""
@@ -54,16 +54,16 @@ class Tables:
 
     def sources(self) -> dict[str, DataFrame]:
         """The card, transaction and merchant tables by name."""
-        return dict(zip(SOURCE_TABLES, self.read_all(SOURCE_TABLES), strict=True))
+        return self.read_all(SOURCE_TABLES)
 
     def cards(self, card_sets: Sequence[str] = (TRAIN, SCORING)) -> DataFrame:
         """The card tables as one, labelled by ``card_set``; scoring cards have a null target."""
-        tables = self.read_all(f"{name}_cards" for name in card_sets)
-        return union_labelled("card_set", dict(zip(card_sets, tables, strict=True)))
+        tables = results_by_item(self.spark, lambda name: self.read(f"{name}_cards"), card_sets)
+        return union_labelled("card_set", tables)
 
     def periods(self) -> dict[str, DataFrame]:
         """The two transaction tables by period."""
-        return dict(zip(PERIODS, self.read_all(f"{period}_transactions" for period in PERIODS), strict=True))
+        return results_by_item(self.spark, lambda period: self.read(f"{period}_transactions"), PERIODS)
 
     def transactions(self) -> DataFrame:
         """The transaction tables as one, labelled by ``period``."""
