@@ -71,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="where to store results; the returned table goes to results/JOB")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation is Settings:
-                command.add_argument("--full-size", action="store_true", help="lift all four ceilings below")
+                command.add_argument("--full-size", action="store_true", help="no ceilings; boost from the mean")
                 for field in fields(Settings):
                     _add_option(command, field.name, field.type, getattr(QUICK, field.name))
             elif parameter.name != "output":

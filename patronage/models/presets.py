@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from patronage.domain import DEFAULT_AS_OF, DEFAULT_SEED
+from patronage.models.boosting import BoostedClassifier, BoostedRate, BoostedRegressor
 from patronage.models.linear import LeastSquares
 from patronage.models.search import Bounds
-from patronage.models.trees import BoostedClassifier, BoostedRate, BoostedRegressor, Forest, TreeLearner
+from patronage.models.trees import Forest, TreeLearner
 
 Trees = TypeVar("Trees", bound=TreeLearner)
 
@@ -95,6 +96,7 @@ class Settings:
     max_trees: int | None = None
     max_random_trials: int | None = None
     max_guided_trials: int | None = None
+    boost_from_mean: bool = True
 
     @property
     def random_trials(self) -> int:
@@ -104,6 +106,8 @@ class Settings:
         """The learner with this seed, and no more trees or rounds than the ceilings allow."""
         if isinstance(learner, Forest):
             return replace(learner, seed=self.seed, trees=_at_most(learner.trees, self.max_trees))
+        if isinstance(learner, BoostedRegressor):
+            learner = replace(learner, from_mean=self.boost_from_mean)
         return replace(learner, seed=self.seed, rounds=_at_most(learner.rounds, self.max_rounds))
 
     def sized_space(self, space: SearchSpace) -> SearchSpace:
@@ -113,9 +117,9 @@ class Settings:
             name: (low, max(low, _at_most(high, ceilings.get(name)))) for name, (low, high) in space.bounds.items()
         }
         trials = _at_most(space.guided_trials, self.max_guided_trials)
-        return SearchSpace(replace(space.learner, seed=self.seed), bounds, trials)
+        return SearchSpace(self.sized(space.learner), bounds, trials)
 
 
 FULL_SIZE = Settings()
-# Every card, feature and fold, but few trees: each level of each tree is one Spark job.
-QUICK = Settings(max_rounds=5, max_trees=20, max_random_trials=3, max_guided_trials=2)
+# Every card, feature and fold, but few trees. Five shrunken trees would barely move from the mean.
+QUICK = Settings(max_rounds=5, max_trees=20, max_random_trials=3, max_guided_trials=2, boost_from_mean=False)

@@ -1,18 +1,18 @@
-"""Forests and boosted trees from Spark ML, and an adapter for any other Spark ML regressor."""
+"""Fitting Spark ML models per fold: random forests, and an adapter for any other estimator."""
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.concurrency import cache_slot, map_together
@@ -137,95 +137,3 @@ class Forest(TreeLearner):
         settings = self._spark_settings(label, number)
         settings["minInstancesPerNode"] = max(self.min_leaf, math.ceil(self.min_split / 2))
         return RandomForestRegressor(numTrees=self.trees, **settings).fit(rows)
-
-
-def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
-    """The best round and the last one that is run, from 1, when boosting stops ``patience`` after its best."""
-    best = 0
-    for current, error in enumerate(errors):
-        if error < errors[best]:
-            best = current
-        if current - best >= patience:
-            return best + 1, current + 1
-    return best + 1, len(errors)
-
-
-def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
-    """The model as it was after the given round. Python lacks this constructor, and a refit costs as much again."""
-    if rounds >= model.getNumTrees:
-        return model
-    regression, fitted = SparkSession.active()._jvm.org.apache.spark.ml.regression, model._java_obj
-    shortened = regression.GBTRegressionModel(model.uid, fitted.trees()[:rounds], fitted.treeWeights()[:rounds])
-    return GBTRegressionModel(shortened).setFeaturesCol(VECTOR)
-
-
-@dataclass(frozen=True, kw_only=True)
-class BoostedRegressor(TreeLearner):
-    """Squared-error gradient boosting. Spark gives the first tree full weight and shrinks the later ones.
-
-    With ``patience``, each fold model stops once that many rounds bring no gain on the fold it leaves
-    out, and predicts as of its best round.
-    """
-
-    rounds: int
-    learning_rate: float = 0.1
-    min_leaf: int = 20
-    patience: int | None = None
-
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        if self.patience is None or validation is None:
-            # Spark's gradient of the squared error is twice the residual.
-            settings = {"maxIter": self.rounds, "stepSize": self.learning_rate / 2}
-            return GBTRegressor(**settings, **self._spark_settings(label, number)).fit(rows)
-        model, errors = self.boost_until_stalled(rows, label, validation, number)
-        return first_rounds(model, stopping_point(errors, self.patience)[0])
-
-    def boost_until_stalled(
-        self, rows: DataFrame, label: str, validation: DataFrame, number: int = 0
-    ) -> tuple[GBTRegressionModel, list[float]]:
-        """A model that reaches the stopping round, and its validation RMSE after each round up to there.
-
-        Spark can neither wait out a plateau nor resume a fit. Attempts with the same seed grow the same
-        trees, so their length is quadrupled until one holds the stopping round or uses the whole budget.
-        """
-        length = min(self.rounds, 4 * self.patience)
-        while True:
-            model = replace(self, rounds=length).fit_one(rows, label, None, number)
-            errors = rmse_by_round(model, validation)
-            best, last = stopping_point(errors, self.patience)
-            if last - best >= self.patience or length == self.rounds:
-                return model, errors[:last]
-            length = min(self.rounds, 4 * length)
-
-
-def rmse_by_round(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
-    """The error over the rows after each round, from one pass."""
-    return [math.sqrt(error) for error in model.evaluateEachIteration(rows, "squared")]
-
-
-class BoostedRate(BoostedRegressor):
-    """The probability of a 0/1 label, boosted under squared error.
-
-    Its mean matches the label's from the first round on. Spark's log-loss booster starts no lower than
-    0.12 and needs hundreds of rounds to come down to a rate of one or two percent.
-    """
-
-    predicts_rate = True
-
-
-@dataclass(frozen=True, kw_only=True)
-class BoostedClassifier(TreeLearner):
-    """Gradient boosting of a 0/1 label under log loss. ``balanced`` gives both classes equal total weight."""
-
-    rounds: int
-    learning_rate: float = 0.1
-    min_leaf: int = 20
-    balanced: bool = False
-
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        booster = GBTClassifier(maxIter=self.rounds, stepSize=self.learning_rate, **self._spark_settings(label, number))
-        if self.balanced:
-            share = rows.agg(F.avg(label)).first()[0]
-            rows = rows.withColumn("_weight", F.when(F.col(label) == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
-            booster.setWeightCol("_weight")
-        return booster.fit(rows)

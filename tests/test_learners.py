@@ -9,21 +9,13 @@ from pyspark.sql import functions as F
 
 from patronage.models import search
 from patronage.models.blend import gather_scores
+from patronage.models.boosting import BoostedClassifier, BoostedRate, BoostedRegressor, best_round
 from patronage.models.importance import split_gains
 from patronage.models.linear import BayesianRidge, LeastSquares, out_of_fold_rmse
 from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOYALTY_BOOSTER, Settings
 from patronage.models.store import load_models, save_models
-from patronage.models.training import ModelSet, Split, TrainingSet
-from patronage.models.trees import (
-    BoostedClassifier,
-    BoostedRate,
-    BoostedRegressor,
-    Forest,
-    SparkLearner,
-    SparkModel,
-    first_rounds,
-    stopping_point,
-)
+from patronage.models.training import Split, TrainingSet
+from patronage.models.trees import Forest, SparkLearner
 from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
 from patronage.operators.sampling import Folds
@@ -111,7 +103,13 @@ def test_the_label_cannot_be_a_feature(training):
 
 
 @pytest.mark.parametrize(
-    "learner", [BayesianRidge(), Forest(trees=3, max_depth=3), BoostedRegressor(rounds=2, max_depth=3, patience=1)]
+    "learner",
+    [
+        BayesianRidge(),
+        Forest(trees=3, max_depth=3),
+        BoostedRegressor(rounds=2, max_depth=3, patience=1),
+        BoostedRate(rounds=3, max_depth=2, from_mean=True),
+    ],
 )
 def test_saving_and_loading_keeps_predictions(spark, training, tmp_path, learner):
     models = training.fit(learner)
@@ -126,27 +124,35 @@ def test_saving_and_loading_keeps_predictions(spark, training, tmp_path, learner
         load_models(spark, str(tmp_path / "elsewhere"))
 
 
-def test_stopping_point():
-    assert stopping_point([5, 4, 4, 4, 1], patience=2) == (2, 4)
-    assert stopping_point([5, 4, 6, 3, 2], patience=2) == (5, 5)
-    assert stopping_point([1, 2], patience=200) == (1, 2)
+def test_best_round_ignores_what_comes_after_patience_ran_out():
+    assert best_round([5, 4, 4, 4, 1], patience=2) == 2
+    assert best_round([5, 4, 6, 3, 2], patience=2) == 5
+    assert best_round([1, 2], patience=200) == 1
 
 
-def test_an_overfitting_booster_is_cut_back_to_its_best_round(training):
+@pytest.mark.parametrize("from_mean", [False, True])
+def test_an_overfitting_booster_is_cut_back_to_its_best_round(training, from_mean):
     split = Split("fold", 0)
-    booster = BoostedRegressor(rounds=50, patience=1, max_depth=2, min_leaf=1, learning_rate=1.0)
-    whole, errors = booster.boost_until_stalled(training.fitted_rows(split), "y", training.left_out_rows(split))
+    booster = BoostedRegressor(rounds=12, patience=1, max_depth=2, min_leaf=1, learning_rate=1.0, from_mean=from_mean)
+    _, errors = booster.boost(training.fitted_rows(split), "y", training.left_out_rows(split))
     best = int(np.argmin(errors)) + 1
-    assert len(errors) == best + 1 <= whole.getNumTrees < 50
+    assert len(errors) == best + 1 < 12
 
     stopped = predictions(training, training.fit(booster, [split]))
     refitted = predictions(training, training.fit(replace(booster, rounds=best, patience=None), [split]))
-    cut = predictions(training, ModelSet(FEATURES, [(split, SparkModel(first_rounds(whole, best)))]))
     np.testing.assert_allclose(stopped, refitted)
-    np.testing.assert_allclose(stopped, cut)
     assert np.sqrt(np.nanmean((stopped[:240] - Y) ** 2)) == pytest.approx(errors[best - 1])
 
 
+@pytest.mark.parametrize("batch_step", [0.0, 0.5])
+def test_boosting_from_the_mean_closes_the_gap_at_the_learning_rate(training, batch_step):
+    halves = TrainingSet(training.rows.withColumn("a", F.signum("a")), ["a"], "y", key="id")
+    booster = BoostedRegressor(rounds=11, max_depth=1, learning_rate=0.1, from_mean=True, batch_step=batch_step)
+    half_means = np.where(X[:, 0] > 0, Y[X[:, 0] > 0].mean(), Y[X[:, 0] < 0].mean())
+    expected = half_means + 0.9**11 * (Y.mean() - half_means)
+    np.testing.assert_allclose(predictions(halves, halves.fit(booster))[:240], expected)
+
+
 @pytest.mark.parametrize(
     "learner", [BoostedRate(rounds=2, max_depth=2), BoostedClassifier(rounds=2, max_depth=2, balanced=True)]
 )
@@ -158,8 +164,9 @@ def test_classifiers_give_probabilities_even_from_one_class(training, learner):
     assert chances[(FOLD > 0) & (X[:, 0] > 0)].mean() > chances[(FOLD > 0) & (X[:, 0] < 0)].mean() + 0.3
 
 
-def test_gains_add_up_to_the_reduction_in_squared_error(spark, training, tmp_path):
-    models = training.fit(BoostedRegressor(rounds=3, max_depth=2, learning_rate=1.0), [None])
+@pytest.mark.parametrize("from_mean", [False, True])
+def test_gains_add_up_to_the_reduction_in_squared_error(spark, training, tmp_path, from_mean):
+    models = training.fit(BoostedRegressor(rounds=3, max_depth=2, learning_rate=1.0, from_mean=from_mean), [None])
     save_models(spark, models, str(tmp_path))
     (gains,) = split_gains(spark, models, str(tmp_path))
     reduction = ((Y - Y.mean()) ** 2).sum() - ((Y - predictions(training, models)[:240]) ** 2).sum()
