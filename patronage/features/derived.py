@@ -4,13 +4,14 @@ They are expressions over the table that ``with_periods`` builds.
 """
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.domain import HISTORICAL, NEW, PERIODS
 from patronage.features.cards import MONTH
-from patronage.features.periods import CONTEXT_FEATURES
+from patronage.features.periods import CONTEXT_FEATURES, by_period, roll_up
 from patronage.functions.dates import days_until
 from patronage.operators.aggregate import Spec
 from patronage.operators.joins import attach
@@ -63,15 +64,21 @@ def period_column(period: str, feature: str) -> str:
     return _PREFIX[period] + (feature if feature in CONTEXT_FEATURES else f"transactions_{feature}")
 
 
-def with_periods(cards: DataFrame, features: DataFrame) -> DataFrame:
-    """Give each card its features of both periods, which are null for a period without purchases."""
-    blocks = []
-    for period in PERIODS:
-        block = features.where(F.col("period") == period).drop("period")
-        blocks.append(block.toDF(*(c if c == "card_id" else period_column(period, c) for c in block.columns)))
+def with_periods(cards: DataFrame, features: Mapping[str, DataFrame]) -> DataFrame:
+    """Give each card its features of each period, which are null for a period without purchases."""
+    blocks = (
+        block.toDF(*(name if name == "card_id" else period_column(period, name) for name in block.columns))
+        for period, block in features.items()
+    )
     return attach(cards, ["card_id"], *blocks)
 
 
+def with_period_statistics(cards: DataFrame, transactions: DataFrame, spec: Spec, as_of: dt.date) -> DataFrame:
+    """Give each card a few statistics of each period. Each roll-up's shuffle also serves its join."""
+    parts = by_period(transactions)
+    return with_periods(cards, {period: roll_up(rows, spec, as_of, ["card_id"]) for period, rows in parts.items()})
+
+
 def lifecycle(as_of: dt.date) -> dict[str, Column]:
     """Per period: the buying span and pace, recency, and the days from activation to the purchases."""
 

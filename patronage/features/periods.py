@@ -4,13 +4,13 @@ All functions take cleaned transactions labelled by ``period`` and treat both pe
 """
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.concurrency import results_by_item
-from patronage.domain import TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
+from patronage.domain import PERIODS, TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
 from patronage.features.cleaning import with_amount_features, with_calendar
 from patronage.functions import aggregates
 from patronage.functions.dates import days_until
@@ -97,10 +97,15 @@ def with_category_context(cleaned: DataFrame, statistics: Mapping[str, DataFrame
     return cleaned.select(*columns, *CONTEXT_FEATURES)
 
 
-def roll_up(cleaned: DataFrame, spec: Spec, as_of: dt.date) -> DataFrame:
-    """Per period and card, statistics of any transaction column, calendar part or amount feature."""
+def by_period(df: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each period, without the label."""
+    return {period: df.where(F.col("period") == period).drop("period") for period in PERIODS}
+
+
+def roll_up(cleaned: DataFrame, spec: Spec, as_of: dt.date, keys: Sequence[str] = PERIOD_KEY) -> DataFrame:
+    """Statistics of any transaction column, calendar part or amount feature; by default per period and card."""
     rows = with_amount_features(with_calendar(cleaned), as_of)
-    return aggregate_by_spec(rows.withColumn("purchase_date", F.to_date("purchase_date")), PERIOD_KEY, spec)
+    return aggregate_by_spec(rows.withColumn("purchase_date", F.to_date("purchase_date")), keys, spec)
 
 
 def _recencies(as_of: dt.date) -> dict[str, Column]:

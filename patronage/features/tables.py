@@ -126,7 +126,7 @@ class FeatureState:
         run_together(work.spark, lambda: self.cards.save(work), lambda: self.periods.save(work))
 
     def features(self, cards: DataFrame, period_features: DataFrame) -> DataFrame:
-        """The filled feature rows of a batch or stream of raw cards."""
+        """The filled feature rows of any raw cards."""
         card_features = self.cards.features(cards, self.as_of)
         return fill_gaps(combine_features(card_features, period_features, self.as_of), self.fills)
 
@@ -142,7 +142,7 @@ def combine_features(card_features: DataFrame, period_features: DataFrame, as_of
     ]
     combined = derived.lifecycle(as_of) | derived.period_comparisons() | derived.customer_values()
     dated = [derived.period_column(period, name) for period in PERIODS for name in periods.DATE_VALUED_FEATURES]
-    rows = derived.with_periods(card_features, period_features).withColumns(
+    rows = derived.with_periods(card_features, periods.by_period(period_features)).withColumns(
         combined | {name: epoch_seconds(F.col(name)) for name in dated}
     )
     return finite_doubles(rows, [*CARD_KEY, *LABELS], [*own, *per_period, *combined])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import double_array, quoted, require_columns
+from patronage.operators.compaction import LARGEST_FLOAT
 from patronage.operators.moments import Group, Moments, grouped_moments, pool_moments
 from patronage.operators.sampling import Folds
 from patronage.sources.files import checkpoint
@@ -23,6 +24,7 @@ VECTOR, VALUES = "_vector", "_values"
 Cell = TypeVar("Cell")
 
 _UNUSED = -1
+_GRID = 2.0**30
 # Every task of a tree fit sends a full set of split statistics, so a task should have many rows to add up.
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 100_000
@@ -54,9 +56,12 @@ def feature_vector(features: Sequence[str]) -> Column:
     Values are cut to about seven digits and nine decimals. The last digits of a sum depend on the order
     of its rows, and a tree that split on them would score the same card differently from run to run.
     """
-    grid = 2.0**30
-    steady = F.transform(double_array(features), lambda x: (F.rint(F.zeroifnull(x) * grid) / grid).cast("float"))
-    return array_to_vector(steady)
+
+    def steady(value: Column) -> Column:
+        on_grid = F.rint(F.zeroifnull(value) * _GRID) / _GRID
+        return F.greatest(F.least(on_grid, F.lit(LARGEST_FLOAT)), F.lit(-LARGEST_FLOAT)).cast("float")
+
+    return array_to_vector(F.transform(double_array(features), steady))
 
 
 class Model(Protocol):

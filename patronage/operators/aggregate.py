@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import aggregates
-from patronage.operators.columns import align_columns, named, quoted
+from patronage.operators.columns import align_columns, named, quoted, without_nulls
 from patronage.operators.joins import attach
 
 # A statistic is a known name, or a pair of a name and a function from a column to an aggregate, both as
@@ -52,7 +52,7 @@ def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Spec, prefix: st
     value, so they get narrow aggregations of their own that shuffle by key *and* value: no task ever
     holds all the values of a busy key.
     """
-    df = df.dropna(subset=list(keys))
+    df = without_nulls(df, keys)
     fixed_size, distinct, modes = {}, {}, []
     for name, column, statistic in _outputs(spec, prefix):
         if statistic == "nunique":

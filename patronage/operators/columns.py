@@ -68,6 +68,11 @@ def nullify_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite(F.col(name)) for name in floating_columns(df)})
 
 
+def without_nulls(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows that have all the named values. Unlike ``dropna``, this filter is pushed into the scan."""
+    return reduce(lambda rows, name: rows.where(F.isnotnull(name)), names, df)
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Append tables by column name, keeping repeats; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

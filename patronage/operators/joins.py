@@ -1,6 +1,5 @@
 """Joins that hold up when one key has a large share of the rows."""
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.numeric import add_up
-from patronage.operators.columns import local_table, union_all
+from patronage.operators.columns import local_table, union_all, without_nulls
 from patronage.sources.files import checkpoint
 
 # The largest lookup table that is broadcast, in measured bytes of its rows.
@@ -43,9 +42,16 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table is known or measured to be small enough for every executor to hold."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return limit > 0 and (df.isLocal() or measured_bytes(df) <= limit)
+    """Whether a table is known or measured to be small enough for every executor to hold.
+
+    In a session that has broadcast joins switched off, only local tables are.
+    """
+    settings = df.sparkSession.conf
+    limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if df.isLocal():
+        return limit > 0
+    switched_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return not switched_off and measured_bytes(df) <= limit
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -78,7 +84,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
-    right = right.where(reduce(operator.and_, map(F.isnotnull, on)))
+    right = without_nulls(right, on)
     pieces = _PIECES_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts, salts = ["_left_pieces", "_right_pieces"], ["_left_salt", "_right_salt"]
     hot = settle(

@@ -86,15 +86,15 @@ def card_lifecycle(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     """Measure each card's buying span, pace, recency and time from activation to purchase, per period."""
     tables = Tables(spark, data_dir)
     activated = cards.fill_cards(tables.cards(), cards.learn_card_fills(tables.read("train_cards"), [cards.MONTH]))
-    spans = periods.roll_up(tables.transactions(), derived.LIFECYCLE_INPUTS, as_of)
-    return derived.with_periods(activated, spans).select(*CARD_KEY, *named(derived.lifecycle(as_of)))
+    both = derived.with_period_statistics(activated, tables.transactions(), derived.LIFECYCLE_INPUTS, as_of)
+    return both.select(*CARD_KEY, *named(derived.lifecycle(as_of)))
 
 
 def cross_period_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Compare each card's new-period behaviour with its history through 21 sums and 4 ratios."""
     tables = Tables(spark, data_dir)
     cleaned = cleaning.clean_by_own_modes(tables.periods(), ["installments"])
-    both = derived.with_periods(tables.cards(), periods.roll_up(cleaned, derived.COMPARISON_INPUTS, as_of))
+    both = derived.with_period_statistics(tables.cards(), cleaned, derived.COMPARISON_INPUTS, as_of)
     return both.select(*CARD_KEY, *named(derived.period_comparisons()))
 
 
@@ -102,7 +102,7 @@ def customer_value(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_
     """Estimate each card's customer value per period from how often, how much and how recently it bought."""
     tables = Tables(spark, data_dir)
     capped = tables.transactions().withColumn("purchase_amount", cleaning.capped_amount())
-    both = derived.with_periods(tables.cards(), periods.roll_up(capped, derived.CUSTOMER_VALUE_INPUTS, as_of))
+    both = derived.with_period_statistics(tables.cards(), capped, derived.CUSTOMER_VALUE_INPUTS, as_of)
     return both.select(*CARD_KEY, *named(derived.customer_values()))
 
 

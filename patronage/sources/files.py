@@ -68,10 +68,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def signature(spark: SparkSession, path: str) -> list:
-    """A cheap summary of a file or folder that changes when it is rewritten or added to."""
+    """A cheap summary of a file or folder that changes when it is rewritten or added to.
+
+    Object stores keep no modification time for a folder, so that of its first file is used.
+    """
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    modified = system.getFileStatus(location).getModificationTime()
+    summary, contents = system.getContentSummary(location), system.listFiles(location, True)
+    modified = contents.next().getModificationTime() if contents.hasNext() else None
     return [path, summary.getLength(), summary.getFileCount(), modified]
 
 

@@ -85,6 +85,9 @@ class Workspace:
         if self.finished(name):
             log.info("reusing %s", self.path(name))
             return self.read(name)
+        if files.exists(self.spark, self.path(name, _MARKER)):
+            # Building may save models that belong with the table, so the old table stops counting first.
+            files.write_json(self.spark, self.path(name, _MARKER), None)
         return self.write(name, build(), partition_by)
 
     def save(self, name: str, value: Any) -> None:

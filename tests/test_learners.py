@@ -14,7 +14,7 @@ from patronage.models.importance import split_gains
 from patronage.models.linear import BayesianRidge, LeastSquares, out_of_fold_rmse
 from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOYALTY_BOOSTER, Settings
 from patronage.models.store import load_models, save_models
-from patronage.models.training import Split, TrainingSet
+from patronage.models.training import Split, TrainingSet, feature_vector
 from patronage.models.trees import Forest, SparkLearner
 from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
@@ -97,6 +97,12 @@ def test_error_from_moments_equals_the_error_over_rows(training):
     assert out_of_fold_rmse(training, models) == pytest.approx(expected)
 
 
+def test_tree_inputs_ignore_rounding_noise_and_stay_finite(spark):
+    table = local_table(spark, [(0.1 + 0.2, 1e-17, -1e300), (0.3, None, -1e299)], "a double, b double, c double")
+    first, second = column(table.select(feature_vector(table.columns).alias("vector")), "vector")
+    assert first == second and np.isfinite(first).all()
+
+
 def test_the_label_cannot_be_a_feature(training):
     with pytest.raises(ValueError, match="cannot be features"):
         TrainingSet(training.rows, ["a", "y"], "y", key="id")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import joins, ordering, quantiles
 from patronage.operators.columns import local_table
+from patronage.operators.reach import count_reached
 from tests.support import assert_same_rows, column, frame, physical_plan, spark_settings
 
 
@@ -45,6 +46,22 @@ def test_only_small_statistics_are_collected(spark):
     assert large.count() == 5000
 
 
+@pytest.mark.parametrize(("wide_from", "default"), [(1000, 7), (20, None), (20, 7), (2, -1)])
+def test_reached_values_are_counted_exactly_however_many_links_are_wide(spark, wide_from, default):
+    generator = np.random.default_rng(3)
+    groups = {f"shop_{shop}": set(generator.integers(0, 300, 3).tolist()) for shop in range(80)}
+    groups |= {"wide": set(range(150)), "overlapping": set(range(100, 200))}
+    shops = [*groups, "unlisted", None, *["wide", "overlapping"] * 10]
+    visits = {card: [shops[index] for index in generator.integers(len(shops), size=card % 6 + 1)] for card in range(90)}
+    links = local_table(spark, [(card, shop) for card in visits for shop in visits[card]], "card int, shop string")
+    listed = [(shop, group) for shop in groups for group in [*groups[shop], None]]
+    values = local_table(spark, listed * 2, "shop string, chain bigint")
+    expected = {
+        card: len(set().union(*(groups.get(shop, {default}) for shop in visits[card])) - {None}) for card in visits
+    }
+    assert dict(count_reached(links, values, "chains", default, wide_from).collect()) == expected
+
+
 def test_running_totals_continue_across_partitions(spark, many_partitions):
     table = skewed(spark, 600, 4, 9, "amount")
     result = frame(ordering.running_totals(table, [F.desc("amount")], {"so_far": F.col("amount")}, ["key"]))

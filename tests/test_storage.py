@@ -65,6 +65,23 @@ def test_a_stopped_stage_is_redone(spark, tmp_path):
     assert work.remember("value", lambda: 3) == 3
 
 
+def test_a_stage_is_withdrawn_before_it_is_rebuilt(spark, tmp_path):
+    root = Workspace.open(spark, tmp_path)
+    root.section("job", "monday").stage("rows", lambda: spark.range(2))
+    with pytest.raises(ZeroDivisionError):
+        root.section("job", "tuesday").stage("rows", lambda: 1 / 0)
+    assert not root.section("job", "monday").finished("rows")
+
+
+def test_signature_changes_when_a_table_gains_a_file(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    write_table(tmp_path, "new_transactions", [purchase()], "first")
+    before = tables.signature("new_transactions")
+    assert tables.signature("new_transactions") == before
+    write_table(tmp_path, "new_transactions", [purchase()], "second")
+    assert tables.signature("new_transactions") != before
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     empty = spark.range(0).select(F.lit("new").alias("period"), "id")
     stored = Workspace.open(spark, tmp_path).write("rows", empty, ["period"])
