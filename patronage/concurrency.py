@@ -16,7 +16,8 @@ CONCURRENT_JOBS_SETTING = "spark.patronage.concurrentJobs"
 DEFAULT_CONCURRENT_JOBS = 8
 
 
-def _limit(spark: SparkSession) -> int:
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many steps may run at once."""
     return max(1, int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS))))
 
 
@@ -27,14 +28,14 @@ def _semaphore(slots: int) -> threading.Semaphore:
 
 def cache_slot(spark: SparkSession) -> threading.Semaphore:
     """Held while a step caches data, as a tree fit does, so that nested groups of steps share one limit."""
-    return _semaphore(_limit(spark))
+    return _semaphore(concurrent_jobs(spark))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps in threads that inherit the caller's job group, and return their results in order."""
     if len(steps) < 2:
         return [step() for step in steps]
-    with ThreadPoolExecutor(max_workers=_limit(spark)) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_jobs(spark)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         try:
             return [future.result() for future in pending]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.concurrency import results_by_item
-from patronage.domain import PERIODS, TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
+from patronage.domain import PERIODS, TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, USUAL_CODES, VARIETY_IDS
 from patronage.features.cleaning import with_amount_features, with_calendar
 from patronage.functions import aggregates
 from patronage.functions.dates import days_until
@@ -105,7 +105,8 @@ def by_period(df: DataFrame) -> dict[str, DataFrame]:
 def roll_up(cleaned: DataFrame, spec: Spec, as_of: dt.date, keys: Sequence[str] = PERIOD_KEY) -> DataFrame:
     """Statistics of any transaction column, calendar part or amount feature; by default per period and card."""
     rows = with_amount_features(with_calendar(cleaned), as_of)
-    return aggregate_by_spec(rows.withColumn("purchase_date", F.to_date("purchase_date")), keys, spec)
+    rows = rows.withColumn("purchase_date", F.to_date("purchase_date"))
+    return aggregate_by_spec(rows, keys, spec, usual_codes=USUAL_CODES)
 
 
 def _recencies(as_of: dt.date) -> dict[str, Column]:

@@ -53,6 +53,15 @@ def highest_small_code(code: str) -> str:
     return f"(length(bin({_code_mask(code)})) - 1)"
 
 
+def count_codes_within(code: str, codes: range) -> str:
+    """The exact number of different values of an integer that lie in a range, kept as one bit each."""
+    words = (
+        f"bit_or(if({code} >= {start} AND {code} < {min(start + 64, codes.stop)}, shiftleft(1L, int({code} & 63)), 0L))"
+        for start in range(codes.start, codes.stop, 64)
+    )
+    return f"bigint({' + '.join(f'bit_count({word})' for word in words)})"
+
+
 def weighted_mean(value: str, weight: str) -> str:
     """The mean of the values, each counted ``weight`` times. A null value must have no weight."""
     return f"try_divide(sum({weight} * {value}), sum({weight}))"

@@ -180,14 +180,16 @@ class TrainingSet:
         return rows.drop(VECTOR)
 
     def vectors(self) -> DataFrame:
-        """All rows with their features as ``VECTOR``, checkpointed in the order of their keys.
+        """All rows with their features as ``VECTOR``, checkpointed.
 
-        Rows that were just joined with their folds are partitioned by key already, and are not shuffled again.
+        Trees break ties by the order of their rows. That order is fixed here by the labelled keys alone, so
+        the same cards give the same models on a cluster of the same size, whatever else is scored.
         """
         with self._preparing:
             if self._vectors is None:
-                rows = self.rows.repartition(self.key).sortWithinPartitions(self.key)
-                self._vectors = checkpoint(rows.select(*self._others, feature_vector(self.features).alias(VECTOR)))
+                rows = self.rows.select(*self._others, feature_vector(self.features).alias(VECTOR))
+                tasks = self._tasks(self.rows.where(F.isnotnull(self.label)).count())
+                self._vectors = checkpoint(rows.repartition(tasks, self.key).sortWithinPartitions(self.key))
         return self._vectors
 
     def fitted_rows(self, split: Split | None, concurrent_fits: int = 1) -> DataFrame:
@@ -195,10 +197,7 @@ class TrainingSet:
         rows = self.vectors().where(F.isnotnull(self.label))
         if split is not None:
             rows = rows.where(F.col(split.column) != split.fold)
-        count = self.labels(split).rows
-        cores = self.spark.sparkContext.defaultParallelism / concurrent_fits
-        tasks = max(1, min(cores, count / _FEWEST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK)
-        return rows.coalesce(math.ceil(tasks))
+        return rows.coalesce(self._tasks(self.labels(split).rows, concurrent_fits))
 
     def left_out_rows(self, split: Split) -> DataFrame:
         """The labelled vectors of the fold that a split leaves out."""
@@ -227,6 +226,10 @@ class TrainingSet:
                 self._moments = grouped_moments(self._labelled(self.rows), columns, self._fold_columns)
         return pool_moments(self._cells(self._moments, split, left_out), len(self.features) + 1)
 
+    def _tasks(self, rows: int, concurrent_fits: int = 1) -> int:
+        cores = self.spark.sparkContext.defaultParallelism / concurrent_fits
+        return math.ceil(max(1, min(cores, rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnotnull(self.label)).fillna(_UNUSED, self._fold_columns)
 

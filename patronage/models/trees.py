@@ -15,7 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import cache_slot, map_together
+from patronage.concurrency import cache_slot, concurrent_jobs, map_together
 from patronage.domain import DEFAULT_SEED
 from patronage.models.training import VECTOR, Model, Split, TrainingSet
 
@@ -73,6 +73,8 @@ class VectorLearner(ABC):
         """Fit the ``number``-th model of a set; ``validation`` is the fold it leaves out, if any."""
 
     def fit(self, training: TrainingSet, splits: Sequence[Split | None]) -> list[Model]:
+        at_once = min(len(splits), concurrent_jobs(training.spark))
+
         def fit_split(number: int) -> Model:
             split = splits[number]
             labels = training.labels(split)
@@ -81,7 +83,7 @@ class VectorLearner(ABC):
             validated = split is not None and training.labels(split, left_out=True).rows > 0
             validation = training.left_out_rows(split) if validated else None
             with cache_slot(training.spark):
-                fitted = self.fit_one(training.fitted_rows(split, len(splits)), training.label, validation, number)
+                fitted = self.fit_one(training.fitted_rows(split, at_once), training.label, validation, number)
             return SparkModel(fitted, self.predicts_rate)
 
         return map_together(training.spark, fit_split, range(len(splits)))

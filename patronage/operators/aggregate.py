@@ -1,6 +1,8 @@
 """Roll-ups by key, described by a list of statistics per column."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,33 +43,61 @@ def output_names(spec: Spec, prefix: str = "") -> list[str]:
     return [name for name, _, _ in _outputs(spec, prefix)]
 
 
-def aggregate_by_spec(df: DataFrame, keys: Sequence[str], spec: Spec, prefix: str = "") -> DataFrame:
+def aggregate_by_spec(
+    df: DataFrame, keys: Sequence[str], spec: Spec, prefix: str = "", usual_codes: Mapping[str, range] | None = None
+) -> DataFrame:
     """One row per non-null key, with a column ``{prefix}{column}_{statistic}`` for each entry of the spec.
 
     The statistics are ``size`` (rows), ``count``, ``sum`` (0 if empty), ``mean``, ``min``, ``max``, the
-    sample ``var``, ``std`` and ``skew``, ``ptp`` (days from first to last), exact ``nunique``, and
-    ``mode`` (the smallest on ties). All but ``size`` skip nulls.
+    sample ``var``, ``std`` and ``skew``, ``ptp`` (days from first to last), exact ``nunique`` (see
+    ``distinct_counts`` for ``usual_codes``), and ``mode`` (the smallest on ties). All but ``size`` skip nulls.
 
     Statistics with a fixed-size state share one aggregation. Distinct counts and modes need state per
     value, so they get narrow aggregations of their own that shuffle by key *and* value: no task ever
     holds all the values of a busy key.
     """
     df = without_nulls(df, keys)
-    fixed_size, distinct, modes = {}, {}, []
+    fixed_size, distinct, blocks = {}, {}, []
     for name, column, statistic in _outputs(spec, prefix):
         if statistic == "nunique":
-            distinct[name] = F.count_distinct(column)
+            distinct[name] = column
         elif statistic == "mode":
-            modes.append(group_mode(df, keys, column).withColumnRenamed(column, name))
+            blocks.append(group_mode(df, keys, column).withColumnRenamed(column, name))
         elif not isinstance(statistic, str):
             fixed_size[name] = statistic[1](quoted(column))
         elif statistic in _FIXED_SIZE_STATISTICS:
             fixed_size[name] = _FIXED_SIZE_STATISTICS[statistic](quoted(column))
         else:
             raise ValueError(f"unknown statistic {statistic!r} for column {column}")
-    blocks = [df.groupBy(*keys).agg(*named(group)) for group in (fixed_size, distinct) if group]
-    first, *others = blocks or [df.select(*keys).distinct()]
-    return align_columns(attach(first, keys, *others, *modes), [*keys, *output_names(spec, prefix)])
+    if distinct:
+        blocks.append(distinct_counts(df, keys, distinct, usual_codes or {}))
+    every_key = df.groupBy(*keys).agg(*named(fixed_size)) if fixed_size else df.select(*keys).distinct()
+    return align_columns(attach(every_key, keys, *blocks), [*keys, *output_names(spec, prefix)])
+
+
+def distinct_counts(
+    df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], usual_codes: Mapping[str, range]
+) -> DataFrame:
+    """Per key, the exact number of different non-null values of each column; ``columns`` maps names to them.
+
+    Spark shuffles a copy of each row for every column that it counts. An integer column avoids that if
+    ``usual_codes`` has a short range for it: codes in the range set a bit, and only rows with other codes
+    are counted the costly way. A wrong range therefore costs time, never accuracy.
+    """
+    counts, unusual = {}, {}
+    for name, column in columns.items():
+        if codes := usual_codes.get(column):
+            counts[name] = aggregates.count_codes_within(quoted(column), codes)
+            unusual[name] = (F.col(column) < codes.start) | (F.col(column) >= codes.stop)
+        else:
+            counts[name] = F.count_distinct(column)
+    result = df.groupBy(*keys).agg(*named(counts))
+    if not unusual:
+        return result
+    more = {f"_more_{name}": F.count_distinct(F.when(stray, F.col(columns[name]))) for name, stray in unusual.items()}
+    strays = df.where(reduce(operator.or_, unusual.values())).groupBy(*keys).agg(*named(more))
+    totals = {name: F.col(name) + F.zeroifnull(f"_more_{name}") for name in unusual}
+    return attach(result, keys, strays).withColumns(totals).drop(*more)
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], column: str, weight: Column | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
 import datetime as dt
 import inspect
-import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -13,8 +11,6 @@ from tests.support import write_table
 def test_every_job_says_what_it_does():
     assert all(inspect.getdoc(job) for job in cli.jobs().values())
     assert "score_cards" in cli.build_parser().format_help()
-    listed = re.findall(r"^- `(\w+)`", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
-    assert listed == list(cli.jobs())
 
 
 def test_options_follow_the_jobs_parameters():

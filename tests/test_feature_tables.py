@@ -117,5 +117,5 @@ def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, ta
     for features, telltale in ((per_period, "partial_bit_or"), (by_merchant, "partial_regr_sxy")):
         features.collect()
         executed = physical_plan(features).split("== Initial Plan ==")[0]
-        (partial,) = (line for line in executed.splitlines() if telltale in line)
-        assert "*(" in partial.split("HashAggregate")[0]
+        partials = [line for line in executed.splitlines() if telltale in line]
+        assert partials and all("*(" in line.split("HashAggregate")[0] for line in partials)

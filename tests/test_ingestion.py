@@ -38,6 +38,17 @@ def test_source_tables_survive_a_round_trip_through_csv(spark, odd_dir, tmp_path
         assert counts.distinct_count.to_dict() == rows.nunique().to_dict()
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\rb", "a\r\nb", "\n", 'a"\n"b']])
+def test_awkward_text_and_extreme_numbers_survive_csv(spark, tmp_path, line_breaks):
+    texts = [" ", "\t", " a ", '"', '""', '"a"', 'a"', ",", "\\", 'a\\"', "\\N"]
+    texts += ["null", "#a", "\0a", "\ufeffa", "\u2028"]
+    moment = dt.datetime(2017, 10, 15, 0, 30, 0, 123456)
+    rows = [(text, text, -(2**63), 5e-324, 0.1 + 0.2, moment) for text in texts + line_breaks]
+    table = local_table(spark, rows, "a string, b string, n bigint, tiny double, sum double, at timestamp_ntz")
+    write_csv(table.coalesce(1), str(tmp_path / "rows"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "rows"), table.schema, bool(line_breaks)), table, tolerance=0)
+
+
 def test_csv_columns_are_found_by_name_past_an_index(spark, tmp_path):
     path = tmp_path / "rows.csv"
     path.write_text(',size,name\n0,3," a, ""b"""\n1,,#c\n')

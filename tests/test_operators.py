@@ -45,6 +45,14 @@ def test_statistics_of_tiny_and_constant_groups(spark):
     }
 
 
+@pytest.mark.parametrize("usual", [range(-1, 63), range(-70, 130), range(5, 6), range(1000, 1100)])
+def test_distinct_counts_are_exact_whatever_codes_are_called_usual(spark, usual):
+    codes = [*range(-75, 140), -(2**63), 2**63 - 1]
+    table = local_table(spark, [(1, code) for code in codes * 2] + [(1, None), (2, None), (3, 5)], "key int, x bigint")
+    counts = aggregate_by_spec(table, ["key"], {"x": ["nunique"]}, usual_codes={"x": usual})
+    assert dict(counts.collect()) == {1: len(codes), 2: 0, 3: 1}
+
+
 def test_unknown_statistic_is_refused(spark):
     with pytest.raises(ValueError, match="median"):
         aggregate_by_spec(spark.range(1), ["id"], {"id": ["median"]})
