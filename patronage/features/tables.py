@@ -190,18 +190,23 @@ def build_model_features(
     return _filled(unfilled, state, unfilled.features)
 
 
-def add_merchant_features(table: FeatureTable, tables: Tables) -> FeatureTable:
-    """The table with the 143 filled merchant roll-ups after its own features."""
-    work = table.work.section("merchants", tables.signature("merchants"))
-    state = work.section(STATE)
-    listings = tables.read("merchants")
+def build_merchant_blocks(tables: Tables, work: Workspace) -> list[DataFrame]:
+    """The 28 measures and the 115 indicators of each card, from filled merchant attributes."""
+    inputs = tables.signature("merchants", *(f"{period}_transactions" for period in PERIODS))
+    work, listings = work.section("merchant_features", inputs), tables.read("merchants")
     visits = work.stage("visits", lambda: merchants.count_visits(without_top_amount(tables.transactions())))
     attributes = (*merchants.MEASURES, *merchants.CODED_ATTRIBUTES)
-    fills = state.remember("merchant_fills", lambda: merchants.learn_pair_fills(visits, listings, attributes))
-    rows = attach(table.rows, ["card_id"], *_merchant_blocks(visits, listings, fills, work))
-    added = [name for name in rows.columns if name not in table.rows.columns]
-    unfilled = work.stage(UNFILLED, lambda: finite_doubles(rows, table.rows.columns, added), ["card_set"])
-    return _filled(FeatureTable(unfilled, work), state, added)
+    fills = work.remember("merchant_fills", lambda: merchants.learn_pair_fills(visits, listings, attributes))
+    return _merchant_blocks(visits, listings, fills, work)
+
+
+def add_merchant_features(table: FeatureTable, blocks: Sequence[DataFrame], tables: Tables) -> FeatureTable:
+    """The table with the merchant blocks after its own features, and their gaps filled in the same way."""
+    work = table.work.section("with_merchants", tables.signature("merchants"))
+    rows = attach(table.rows, ["card_id"], *blocks)
+    added = [name for block in blocks for name in block.columns if name != "card_id"]
+    unfilled = FeatureTable(finite_doubles(rows, table.rows.columns, added), work)
+    return _filled(unfilled, work.section(STATE), added)
 
 
 def _merchant_blocks(visits: DataFrame, listings: DataFrame, fills: Fills, work: Workspace) -> list[DataFrame]:

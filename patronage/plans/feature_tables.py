@@ -9,12 +9,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.concurrency import run_together
 from patronage.domain import DEFAULT_AS_OF
 from patronage.features.tables import (
     FEATURE_FILLS,
     STATE,
     UNFILLED,
     add_merchant_features,
+    build_merchant_blocks,
     build_model_features,
     build_pooled_features,
 )
@@ -45,8 +47,11 @@ def feature_table_v2_merchants(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Build the 364-feature variant that adds filled merchant roll-ups, and store it beside the plain one."""
-    plain = model_features(spark, data_dir, output, as_of).stored()
-    return add_merchant_features(plain, Tables(spark, data_dir)).stored().to_long()
+    tables, work = Tables(spark, data_dir), Workspace.open(spark, output)
+    plain, blocks = run_together(
+        spark, lambda: build_model_features(tables, work, as_of).stored(), lambda: build_merchant_blocks(tables, work)
+    )
+    return add_merchant_features(plain, blocks, tables).stored().to_long()
 
 
 def selected_feature_table(
