@@ -1,14 +1,16 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.concurrency import map_together
 from patronage.functions.numeric import add_up
-from patronage.operators.columns import local_table, union_all, without_nulls
+from patronage.operators.columns import local_table, without_nulls
 from patronage.sources.files import checkpoint
 
 # The largest lookup table that is broadcast, in measured bytes of its rows.
@@ -19,17 +21,18 @@ _LOCAL_ROWS = 1000
 _BYTES_PER_FIELD = 8
 # Pieces reach tasks by hash, so they must be small enough for several to meet in one.
 _PIECES_PER_TASK = 8
+# Hot keys are estimated from this share of the rows. The estimate changes the plan, never the result.
+_SAMPLED_SHARE = 0.01
 
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute a table of group statistics once, for repeated use.
 
-    Up to a thousand rows become a local table; anything larger is checkpointed.
+    It is checkpointed, and up to a thousand rows then become a local table.
     """
-    head = df.limit(_LOCAL_ROWS + 1).collect()
-    if len(head) <= _LOCAL_ROWS:
-        return local_table(df.sparkSession, head, df.schema)
-    return checkpoint(df)
+    kept = df if df.isLocal() else checkpoint(df)
+    head = kept.coalesce(1).limit(_LOCAL_ROWS + 1).collect()
+    return local_table(df.sparkSession, head, df.schema) if len(head) <= _LOCAL_ROWS else checkpoint(kept)
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -38,24 +41,33 @@ def measured_bytes(df: DataFrame) -> int:
     for field in df.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
             sizes.append(F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))))
+    if df.isLocal():
+        return sum(size for (size,) in df.select(add_up(sizes)).collect())
     return df.agg(F.sum(add_up(sizes))).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether a table is known or measured to be small enough for every executor to hold.
+    """Whether a table is measured to be small enough for every executor to hold.
 
-    In a session that has broadcast joins switched off, only local tables are.
+    In a session that has broadcast joins switched off, only local tables can be.
     """
     settings = df.sparkSession.conf
     limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if df.isLocal():
-        return limit > 0
-    switched_off = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not switched_off and measured_bytes(df) <= limit
+    allowed = df.isLocal() or not settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and limit > 0 and measured_bytes(df) <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its measured size allows. For joins that have no hot keys."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """A left or inner equi-join: by broadcast if the lookup's size allows, else with hot keys salted."""
+    """A left or inner equi-join: by broadcast if the lookup's size allows, else with hot keys salted.
+
+    The lookup is computed once; measuring and joining both read its checkpoint.
+    """
+    lookup = lookup if lookup.isLocal() else checkpoint(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
@@ -66,14 +78,16 @@ def narrow_to(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else facts
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str], pieces: int, name: str) -> DataFrame:
-    """The keys that hold more than ``1 / pieces`` of the rows, with how many such pieces each fills.
+def _hot_keys(df: DataFrame, key_hash: Column, pieces: int) -> dict[int, int]:
+    """The hashes of the keys that hold more than ``1 / pieces`` of the rows, with how many pieces each fills.
 
-    There are fewer than ``pieces`` of them, however large the table is.
+    There are fewer than ``pieces`` of them, however large the table is. One pass over the key columns
+    gives both their counts and, as the roll-up's row without a key, the total.
     """
-    fair_share = max(df.count() / pieces, 1)
-    hot = df.groupBy(*on).count().where(F.col("count") > fair_share)
-    return hot.select(*on, F.ceil(F.col("count") / fair_share).cast("int").alias(name))
+    sampled = df.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
+    counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(pieces + 1).collect())
+    fair_share = max(counts.pop(None, 0) / pieces, 1)
+    return {key: math.ceil(count / fair_share) for key, count in counts.items() if count > fair_share}
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -84,24 +98,25 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     """
     if how not in ("left", "inner"):
         raise ValueError(f"a salted join is 'left' or 'inner', not {how!r}")
-    right = without_nulls(right, on)
-    pieces = _PIECES_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, salts = ["_left_pieces", "_right_pieces"], ["_left_salt", "_right_salt"]
-    hot = settle(
-        union_all(*(_hot_keys(side, on, pieces, name) for side, name in zip((left, right), counts, strict=True)))
-        .groupBy(*(F.col(name).alias(f"_hot_{name}") for name in on))
-        .agg(*(F.max(name).alias(name) for name in counts))
+    spark, right = left.sparkSession, without_nulls(right, on)
+    common_types = left.select(*on).union(right.select(*on)).schema
+    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common_types))
+    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_left, hot_right = map_together(spark, lambda side: _hot_keys(side, key_hash, pieces), (left, right))
+    hot = local_table(
+        spark,
+        [(key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left | hot_right],
+        "_hot_key bigint, _left_pieces int, _right_pieces int",
     )
-    is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
+    salts = ["_left_salt", "_right_salt"]
 
     def salted(df: DataFrame, own: str, other: str) -> DataFrame:
-        # The salt ignores row order, so a retried task sends each row where it went before. The
-        # partition number separates identical rows.
-        salt = F.pmod(F.xxhash64(*df.columns, F.spark_partition_id()), F.col(f"_{own}_pieces"))
+        # A piece is a set of input partitions. That reads no column, separates identical rows, and lets
+        # a retried task send each row where it went before.
         return (
-            df.join(F.broadcast(hot), is_hot, "left")
-            .fillna(1, counts)
-            .withColumn(f"_{own}_salt", salt.cast("int"))
+            df.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left")
+            .fillna(1, ["_left_pieces", "_right_pieces"])
+            .withColumn(f"_{own}_salt", F.spark_partition_id() % F.col(f"_{own}_pieces"))
             .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), F.col(f"_{other}_pieces") - 1)))
         )
 

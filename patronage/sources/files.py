@@ -1,10 +1,12 @@
 """The shared folder, and small file operations through the file system that a path names."""
 
+import hashlib
 import json
 import re
 import tempfile
 import threading
 import uuid
+import weakref
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once and keep it in the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if df not in _checkpoints:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpoints.add(df)
+    return df
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -47,6 +53,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -68,26 +80,30 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def signature(spark: SparkSession, path: str) -> list:
-    """A cheap summary of a file or folder that changes when it is rewritten or added to.
-
-    Object stores keep no modification time for a folder, so that of its first file is used.
-    """
+    """A digest of the path, length and time of every file at or below a path. Any rewrite changes it."""
     system, location = _locate(spark, path)
-    summary, contents = system.getContentSummary(location), system.listFiles(location, True)
-    modified = contents.next().getModificationTime() if contents.hasNext() else None
-    return [path, summary.getLength(), summary.getFileCount(), modified]
+    contents, described = system.listFiles(location, True), []
+    while contents.hasNext():
+        status = contents.next()
+        described.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return [path, hashlib.sha256(json.dumps(sorted(described)).encode()).hexdigest()]
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small document. Dates and other values that JSON lacks are written as text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(value, indent=1, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small document. Dates and other values that JSON lacks are written as text."""
+    write_bytes(spark, path, json.dumps(value, indent=1, default=str).encode())
+
+
 def publish_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a new document so that it appears whole or not at all."""
     system, location = _locate(spark, path)
