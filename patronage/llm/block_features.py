@@ -4,6 +4,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 
@@ -64,6 +65,7 @@ FEATURES = (
     "before_core",
     "in_core",
     "directly_in_core",
+    "plain_in_core",
     "after_core",
 )
 # How a block stands to the one before it: elsewhere in the tree, a sibling, or a sibling of the same kind.
@@ -78,6 +80,7 @@ _MARGIN = sum(
     for name in ["hidden", "in_nav", "in_header", "in_footer", "in_aside", "in_form", "in_nested_article"]
     + [f"named_{part}" for part in NAME_HINTS if part != "content"]
 )
+_LAYOUT_NAMES = BIT["in_form"] | sum(BIT[f"named_{part}"] for part in ("menu", "header", "footer", "sidebar", "form"))
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
@@ -118,9 +121,11 @@ class _Layout:
             own, inherited = _marks_of(tag, attributes), self.marks[parent]
             if own & inherited & BIT["in_article"]:
                 own |= BIT["in_nested_article"]
-            if holds_title[number]:
-                # A wrapper around the title and most of the page is no margin, whatever it is called, and an
-                # article's own header is not that of the site.
+            # A wrapper around the whole page, or around the title and most of it, is no margin for being named
+            # after one. Nor is an article's own header that of the site.
+            if self.size(number) == len(blocks):
+                own &= ~_LAYOUT_NAMES
+            elif holds_title[number]:
                 wraps = self.prose[number] > self.prose[0] / 2 and self.size(number) > len(blocks) / 3
                 own &= ~(_MARGIN & ~_HEADER if wraps else 0) & ~(_HEADER if (own | inherited) & _CONTENT else 0)
             self.marks[number] = inherited | own
@@ -154,15 +159,18 @@ class _Layout:
         named = re.search(r"""class\s*=\s*["']?([^\s"'\d]*)""", self.elements[number].attributes)
         return named and named[1]
 
-    def headline(self) -> int | None:
-        """The place of the first heading of the highest level outside the margins."""
-        headings = [
-            (self.elements[block.element].tag, place)
-            for place, block in enumerate(self.blocks)
-            if self.elements[block.element].tag in ("h1", "h2") and not self.marks[block.element] & _MARGIN
-            if block.link_share < 0.5
-        ]
-        return min(headings)[1] if headings else None
+    def headline(self, plain: list[bool]) -> int | None:
+        """The place of the plain ``h1`` that most plain prose follows before the next, else of the first ``h2``."""
+        followed_by, subheadings = {}, []
+        for place, block in compress(enumerate(self.blocks), plain):
+            tag = self.elements[block.element].tag
+            if tag == "h1":
+                followed_by[place] = 0
+            elif followed_by:
+                followed_by[next(reversed(followed_by))] += _prose(block)
+            elif tag == "h2":
+                subheadings.append(place)
+        return max(followed_by, key=followed_by.get, default=min(subheadings, default=None))
 
     def around(self, place: int, plain: list[bool]) -> int:
         """The smallest element that holds a block and the next plain one."""
@@ -197,12 +205,12 @@ def _text_marks(block: Block, tag: str) -> int:
 def describe_blocks(page: Page) -> tuple[list[int], list[int]]:
     """For each block, the bits of the ``FEATURES`` that it has, and the kind of its edge to the block before."""
     layout = _Layout(page)
-    repeated, headline = layout.repeated_items(), layout.headline()
+    repeated = layout.repeated_items()
     plain = [
         not (layout.marks[block.element] & _MARGIN or repeated[block.element] or block.link_share >= 0.5)
         for block in page.blocks
     ]
-    beside = range(0)
+    headline, beside = layout.headline(plain), range(0)
     if headline is not None:
         beside, plain[headline] = range(headline, layout.end[layout.around(headline, plain)]), False
     core = layout.core(plain, beside)
@@ -214,12 +222,14 @@ def describe_blocks(page: Page) -> tuple[list[int], list[int]]:
         marks |= BIT["in_margin"] * bool(marks & _MARGIN) | BIT["in_repeated_item"] * repeated[block.element]
         marks |= BIT["is_headline"] * (place == headline) | BIT["before_headline"] * (place < beside.start)
         marks |= BIT["beside_headline"] * (place in beside) | BIT["directly_in_core"] * (container == core)
+        marks |= BIT["plain_in_core"] * (container == core and plain[place])
         if core is not None:
             before, after = place < layout.first[core], place >= layout.end[core]
             marks |= BIT["before_core" if before else "after_core" if after else "in_core"]
         described.append(marks)
-        edges.append((container == previous[0]) * (1 + (element[:2] == previous[1])))
-        previous = (container, element[:2])
+        setting = (container, marks & _MARGIN)
+        edges.append((setting == previous[0]) * (1 + (element[:2] == previous[1])))
+        previous = (setting, element[:2])
     return described, edges
 
 

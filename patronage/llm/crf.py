@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_NEGLIGIBLE_GAIN = 0.01
+
 
 class Chain(NamedTuple):
     """A non-empty sequence: per item a row of features, the kind of its edge to the item before, and its label."""
@@ -41,18 +43,18 @@ class ChainModel:
 
 
 class Likelihood:
-    """The gradient of the log likelihood of labelled chains. All chains take each forward-backward step together."""
+    """The log likelihood of labelled chains. All chains take each step of the forward-backward algorithm together."""
 
     def __init__(self, chains: Sequence[Chain]):
         features, self._edges, labels = (np.concatenate(field) for field in zip(*chains))
         self._features, self._labels = features.astype(np.float64), labels.astype(np.int64)
         lengths = np.array([len(chain.labels) for chain in chains])
-        starts = np.cumsum(lengths) - lengths
+        self._starts = starts = np.cumsum(lengths) - lengths
         self._steps = [starts[lengths > step] + step for step in range(1, lengths.max())]
         self._later = np.setdiff1d(np.arange(len(labels)), starts)
 
-    def gradient(self, model: ChainModel) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, for the weights and for the transitions."""
+    def at(self, model: ChainModel) -> tuple[float, np.ndarray]:
+        """Its value and its gradient: observed less expected counts, for the weights and then the transitions."""
         own = np.column_stack([np.zeros(len(self._labels)), self._features @ model.weights])
         into = model.transitions[self._edges] + own[:, None, :]
         forward, backward = own.copy(), np.zeros_like(own)
@@ -66,22 +68,35 @@ class Likelihood:
         later, through = self._later, forward + backward
         totals = np.logaddexp(through[:, 0], through[:, 1])
         pairs = -np.exp(forward[later - 1, :, None] + into[later] + (backward - totals[:, None])[later, None, :])
-        pairs[np.arange(len(later)), self._labels[later - 1], self._labels[later]] += 1
+        taken = self._labels[later - 1], self._labels[later]
+        pairs[(np.arange(len(later)), *taken)] += 1
         by_kind = [pairs[self._edges[later] == kind].sum(axis=0) for kind in range(len(model.transitions))]
-        return (self._labels - np.exp(through[:, 1] - totals)) @ self._features, np.array(by_kind)
+        by_feature = (self._labels - np.exp(through[:, 1] - totals)) @ self._features
+        scored = own[self._starts, self._labels[self._starts]].sum() + into[(later, *taken)].sum()
+        return scored - totals[self._starts].sum(), np.concatenate([by_feature, *by_kind], axis=None)
 
 
-def fit_chains(chains: Sequence[Chain], edge_kinds: int, penalty: float = 1.0, steps: int = 80) -> ChainModel:
-    """Maximise the chains' conditional likelihood less an L2 penalty, by Adam steps of falling size."""
+def fit_chains(chains: Sequence[Chain], edge_kinds: int, penalty: float = 1.0, max_steps: int = 200) -> ChainModel:
+    """Maximise the chains' conditional log likelihood less an L2 penalty, by BFGS with backtracking."""
     likelihood, width = Likelihood(chains), chains[0].features.shape[1]
-    values, drift, spread = np.zeros((3, width + 4 * edge_kinds))
 
-    def as_model() -> ChainModel:
+    def as_model(values: np.ndarray) -> ChainModel:
         return ChainModel(values[:width], values[width:].reshape(edge_kinds, 2, 2))
 
-    for step in range(1, steps + 1):
-        gradient = np.concatenate(likelihood.gradient(as_model()), axis=None) - penalty * values
-        drift, spread = 0.8 * drift + 0.2 * gradient, 0.9 * spread + 0.1 * gradient**2
-        direction = drift / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.9**step)) + 1e-9)
-        values = values + 0.3 * (1 - (step - 1) / steps) * direction
-    return as_model()
+    def cost(values: np.ndarray) -> tuple[float, np.ndarray]:
+        fit, slope = likelihood.at(as_model(values))
+        return penalty * (values @ values) / 2 - fit, penalty * values - slope
+
+    values, identity = np.zeros(width + 4 * edge_kinds), np.eye(width + 4 * edge_kinds)
+    (current, slope), inverse_curvature = cost(values), identity / np.sqrt(len(chains))
+    for _ in range(max_steps):
+        step = -inverse_curvature @ slope
+        if -(step @ slope) < _NEGLIGIBLE_GAIN:
+            break
+        while (tried := cost(values + step))[0] > current + 1e-4 * (step @ slope):
+            step /= 3
+        change = tried[1] - slope
+        update = identity - np.outer(step, change) / (step @ change)
+        inverse_curvature = update @ inverse_curvature @ update.T + np.outer(step, step) / (step @ change)
+        values, (current, slope) = values + step, tried
+    return as_model(values)

@@ -26,9 +26,9 @@ class _Composer:
 
     def page(self) -> str:
         choose = self._random
-        top = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
+        top = self._some(self._notice, self._masthead, self._menu, self._advert, chance=0.6)
         story = self._article() if self._chance(0.97) else ""
-        story += self._some(self._share, self._sidebar, self._comments, self._comments, self._form, chance=0.3)
+        story += self._some(self._share, self._sidebar, self._comments, self._form, chance=0.4)
         if self._chance(0.5):
             story = f"<main>{story}</main>" if self._chance(self._semantic) else self._box("content", story)
         columns = choose.sample([story, self._some(self._sidebar, self._advert)], 2)
@@ -60,7 +60,7 @@ class _Composer:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
     def _some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
-        return "".join(part() for part in dict.fromkeys(part for part in parts if self._chance(chance)))
+        return "".join(part() for part in parts if self._chance(chance))
 
     def _name(self, part: str | None) -> str:
         return self._random.choice(NAME_HINTS[part].split()) if part and self._chance(self._telling) else self._word()
@@ -83,11 +83,9 @@ class _Composer:
         return self._box("menu", self._links())
 
     def _masthead(self) -> str:
-        brand = self._random.choice([f"<h1>{self._link()}</h1>", f"<div>{self._words(1, 3)}</div>", self._link()])
-        inside = brand + self._some(lambda: self._line(self._prose()), self._menu)
-        if self._chance(0.15):
-            return f"<header><h1>{self._words(1, 3)}</h1>{self._some(lambda: self._line(self._prose()))}</header>"
-        return self._box("header", inside)
+        tag, brand = self._random.choice(["h1", "div", "span"]), self._random.choice([self._link(), self._words(1, 3)])
+        motto = self._line(self._words(2, 12))
+        return self._box("header", f"<{tag}>{brand}</{tag}> {self._some(lambda: motto, self._menu)}")
 
     def _notice(self) -> str:
         text = self._line(f"{self._random.choice(_NOTICES)} {self._prose()}")
