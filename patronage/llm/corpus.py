@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import quoted
@@ -61,15 +61,15 @@ def one_row_per_id(df: DataFrame, key: str = "doc_id", content: str = "text") ->
     return df.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*")
 
 
-def texts_by_id(docs: DataFrame) -> DataFrame:
+def texts_by_id(docs: DataFrame, *carried: Column) -> DataFrame:
     """``doc_id`` and ``text`` under the row rules of all corpus operators.
 
     A null text is empty. A row without an id cannot be referred to and is left out. Rows that share an id are
-    one document, with the greatest of their texts. Other columns are not read.
+    one document, with the greatest of their texts. Of the other columns, only the ``carried`` are read.
     """
     ship_library(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
+    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *carried))
 
 
 def pages_by_id(pages: DataFrame) -> DataFrame:

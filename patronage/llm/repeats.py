@@ -9,7 +9,7 @@
 Sending every document through every shard would cost the square of the corpus size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -17,8 +17,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.llm.arrays import (
     MEGABYTE,
@@ -236,13 +237,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extents = np.minimum(np.append(words.starts, len(words.content))[1:], text_ends) - words.starts
         kept = np.delete(words.content, ranges(words.starts[removed], extents[removed]))
         offsets = words.text_offsets - offsets_of(extents * is_removed)[words.offsets]
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "text": pack(kept, offsets).cast(pa.string()),
-                "n_words": words.counts,
-                "n_removed": segment_sums(is_removed, words.offsets, np.int64),
-            }
+        yield (
+            rows.drop_columns("spans")
+            .set_column(1, "text", pack(kept, offsets).cast(pa.string()))
+            .append_column("n_words", pa.array(words.counts))
+            .append_column("n_removed", pa.array(segment_sums(is_removed, words.offsets, np.int64)))
         )
 
 
@@ -254,8 +253,8 @@ def repeated_spans(docs: DataFrame, finder: RepeatFinder = RepeatFinder()) -> Da
     return finder.spans(texts_by_id(docs))
 
 
-def remove_repeats(docs: DataFrame, finder: RepeatFinder = RepeatFinder()) -> DataFrame:
-    """Per document: ``doc_id``, the ``text`` that is left, ``n_words`` before the cut and ``n_removed``.
+def remove_repeats(docs: DataFrame, finder: RepeatFinder = RepeatFinder(), carried: Sequence[Column] = ()) -> DataFrame:
+    """Per document: ``doc_id``, the ``text`` that is left, the ``carried`` columns, ``n_words`` and ``n_removed``.
 
     Words lie between ASCII white space and are compared exactly. A word goes, with the white space after it, if a
     window over it also starts in a document with a smaller id. All windows are judged on the input. Of equal
@@ -264,7 +263,9 @@ def remove_repeats(docs: DataFrame, finder: RepeatFinder = RepeatFinder()) -> Da
     A null text is empty, a text shorter than a window is kept, and long texts are read whole. Rows without an id
     are left out, a repeated id counts once, and an empty table gives no rows.
     """
-    texts = texts_by_id(docs)
-    spans = stored(finder.spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    texts = texts_by_id(docs, *carried)
+    spans = finder.spans(texts.select("doc_id", "text")).groupBy("doc_id")
+    spans = stored(spans.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     marked = texts.join(broadcast_if_small(spans), "doc_id", "left")
-    return marked.mapInArrow(_cut_out, "doc_id bigint, text string, n_words bigint, n_removed bigint")
+    counts = StructType.fromDDL("n_words bigint, n_removed bigint")
+    return marked.mapInArrow(_cut_out, StructType([*texts.schema, *counts]))
