@@ -45,16 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. One that loses none, such as a null or empty text, stays as it is.
     """
-    cut = repeats.remove_repeats(docs).where("n_removed > 0")
-    cut = stored(cut.select("doc_id", "text", F.expr("n_removed = n_words AS emptied")))
-    docs = one_row_per_id(docs)
-    joined = docs.alias("given").join(broadcast_if_small(cut).alias("cut"), F.expr("given.doc_id = cut.doc_id"), "left")
+    carried = [F.struct(*map(quoted, docs.drop("text").columns)).alias("given"), F.isnotnull("text").alias("had_text")]
+    cut = repeats.remove_repeats(docs, carried=carried).where("n_removed = 0 OR n_removed < n_words")
     changed = {
-        "text": F.coalesce("cut.text", "given.text"),
-        "n_chars": F.coalesce(F.length("cut.text"), "given.n_chars"),
+        "text": F.when(F.col("had_text"), F.col("text")),
+        "n_chars": F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("given.n_chars")),
     }
-    columns = [changed.get(name, F.col(f"given.{quoted(name)}")).alias(name) for name in docs.columns]
-    return joined.where("cut.emptied IS NOT TRUE").select(*columns)
+    return cut.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
