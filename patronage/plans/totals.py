@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from patronage.domain import HISTORICAL, NEW
 from patronage.features.cleaning import raw_amount
-from patronage.operators.columns import named
+from patronage.operators.columns import named, union_all
 from patronage.sources.snapshots import SnapshotTable
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -22,47 +22,64 @@ _MERGED = {
 }
 
 
-def card_totals(transactions: DataFrame, period: str, *also_by: Column) -> DataFrame:
-    """Each card's row count, raw sums, and first and last purchase in some transactions of one period."""
-    return transactions.groupBy("card_id", *also_by).agg(
+def _totals(period: str) -> list[Column]:
+    return [
         F.count_if(F.lit(period == HISTORICAL)).alias("history_rows"),
         F.count_if(F.lit(period == NEW)).alias("new_rows"),
         F.zeroifnull(F.sum("installments")).alias("installments"),
         F.zeroifnull(F.sum(raw_amount())).alias("purchase_amount"),
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
-    )
+    ]
+
+
+def _added(*totals: DataFrame) -> DataFrame:
+    return union_all(*totals).groupBy("card_id").agg(*named(_MERGED))
 
 
 def totals_table(work: Workspace) -> SnapshotTable:
-    """The stored totals. Its ``update`` adds a batch of ``card_totals`` to known cards and inserts the rest."""
+    """The stored totals. Its ``update`` adds a batch of card totals to known cards and inserts the rest."""
+    return SnapshotTable(work.spark, work.path("card_totals"), StructType.fromDDL(_SCHEMA), _added)
 
-    def add(older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.unionByName(newer).groupBy("card_id").agg(*named(_MERGED))
 
-    return SnapshotTable(work.spark, work.path("card_totals"), StructType.fromDDL(_SCHEMA), add)
+def history_batch(tables: Tables, work: Workspace) -> dict[str, DataFrame]:
+    """The stored card totals of the history, under a name that changes when the history does."""
+    work = work.section("history", tables.signature("historical_transactions"))
+    by_card = tables.read("historical_transactions").groupBy("card_id")
+    return {f"history {work.fingerprint[:16]}": work.stage("totals", lambda: by_card.agg(*_totals(HISTORICAL)))}
 
 
 def monthly_batches(tables: Tables, work: Workspace) -> dict[str, DataFrame]:
-    """The card totals of each calendar month of new transactions, by its first day, from one pass over them."""
+    """The card totals of each calendar month of new transactions, from one pass over them.
+
+    A batch is named by its first day and a digest of its rows, so a month that gained, lost or changed a row is
+    another batch, and one that was merely delivered again is not.
+    """
     first_day = F.trunc(F.to_date("purchase_date"), "month").alias("month")
+    row_hash = F.xxhash64("card_id", "purchase_date", F.zeroifnull("installments"), F.zeroifnull(raw_amount()))
+    digest = F.sum(row_hash.cast("decimal(20)")).alias("digest")
+    by_card = tables.read("new_transactions").groupBy("card_id", first_day)
     totals = work.section("batches", tables.signature("new_transactions")).stage(
-        "monthly_totals", lambda: card_totals(tables.read("new_transactions"), NEW, first_day), ["month"]
+        "monthly_totals", lambda: by_card.agg(*_totals(NEW), digest), ["month"]
     )
-    months = sorted(month for (month,) in totals.select("month").distinct().collect())
-    return {str(month): totals.where(F.col("month") == month).drop("month") for month in months}
+    return {
+        f"{month} {content}": totals.where(F.col("month") == month).drop("month", "digest")
+        for month, content in sorted(totals.groupBy("month").sum("digest").collect())
+    }
 
 
 def upsert_card_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store per-card totals of the history, then merge in each calendar month of new transactions.
 
-    Batches that ``output`` already holds are skipped, so a rerun finishes what a stop left open and never
-    rereads history. A month is merged once: deliver it when it is complete.
+    Batches that ``output`` already holds are skipped, so a rerun finishes what a stop left open and does not
+    reread history. If a merged month has changed, as by late rows, the table is added up again from the stored
+    totals of the history and the months.
     """
     tables, work = Tables(spark, data_dir), Workspace.open(spark, output)
-    table = totals_table(work)
-    table.update("history", card_totals(tables.read("historical_transactions"), HISTORICAL))
-    for month, totals in monthly_batches(tables, work).items():
-        table.update(month, totals)
+    table, batches = totals_table(work), history_batch(tables, work) | monthly_batches(tables, work)
+    if set(table.applied_batches()) - batches.keys():
+        table.replace(list(batches), _added(*batches.values()))
+    for name, totals in batches.items():
+        table.update(name, totals)
     table.compact()
     return table.read()

@@ -1,6 +1,6 @@
 """A Parquet table that is updated one named batch at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from urllib.parse import quote, unquote
 
@@ -12,6 +12,13 @@ from patronage.sources import files
 
 # Recent changes are folded into the base once they reach this share of its size.
 _FOLD_AT_SHARE = 0.25
+# The end of the name of a commit that replaces the whole table. It cannot be that of a batch's commit.
+_REPLACEMENT = "-=all.json"
+
+
+def replacing_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The merge in which a newer row takes the place of the older one with its key."""
+    return lambda older, newer: older.join(newer, list(keys), "left_anti").unionByName(newer)
 
 
 class SnapshotTable:
@@ -35,13 +42,18 @@ class SnapshotTable:
         self.merge = merge
         self._log = files.join_path(folder, "commits")
         self._commits = [name for name in files.list_names(spark, self._log) if name.endswith(".json")]
-        self._parts = files.read_json(spark, files.join_path(self._log, self._commits[-1])) if self._commits else []
+        self._parts = self._read_commit(self._commits[-1])["parts"] if self._commits else []
         self._own_parts: dict[str, files.OwnFolder] = {}
 
     def applied_batches(self) -> list[str]:
         """The batches that the table holds, oldest first."""
-        names = (unquote(commit.removesuffix(".json").partition("-")[2]) for commit in self._commits)
-        return [name for name in names if name]
+        newest_first = []
+        for commit in reversed(self._commits):
+            if commit.endswith(_REPLACEMENT):
+                newest_first += reversed(self._read_commit(commit)["batches"])
+                break
+            newest_first.append(unquote(commit.removesuffix(".json").partition("-")[2]))
+        return [name for name in reversed(newest_first) if name]
 
     def read(self) -> DataFrame:
         """The rows as of the last commit; none before the first."""
@@ -54,15 +66,20 @@ class SnapshotTable:
         if batch in self.applied_batches():
             return False
         base, recent = self._parts[:1], self._parts[1:]
-        self._commit(batch, [*base, self._write(self.merge(self._scan(*recent), rows) if recent else rows)])
+        changes = self._write(self.merge(self._scan(*recent), rows) if recent else rows)
+        self._commit(f"-{quote(batch, safe='')}.json", [*base, changes])
         if base and self._size(self._parts[1]) >= _FOLD_AT_SHARE * self._size(self._parts[0]):
             self.compact()
         return True
 
+    def replace(self, batches: Sequence[str], rows: DataFrame) -> None:
+        """Put the merge of these batches in place of all that the table holds, in one commit."""
+        self._commit(_REPLACEMENT, [self._write(rows)], batches=list(batches))
+
     def compact(self) -> None:
         """Fold the recent changes into the base, so that reading is a plain scan."""
         if len(self._parts) > 1:
-            self._commit("", [self._write(self.read())])
+            self._commit("-.json", [self._write(self.read())])
 
     def _scan(self, part: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.join_path(self.folder, part))
@@ -76,9 +93,12 @@ class SnapshotTable:
         self._own_parts[part.name] = part
         return part.name
 
-    def _commit(self, batch: str, parts: list[str]) -> None:
-        commit = f"{len(self._commits):010d}-{quote(batch, safe='')}.json"
-        files.publish_json(self.spark, files.join_path(self._log, commit), parts)
+    def _read_commit(self, commit: str) -> dict:
+        return files.read_json(self.spark, files.join_path(self._log, commit))
+
+    def _commit(self, ending: str, parts: list[str], **details: list[str]) -> None:
+        commit = f"{len(self._commits):010d}{ending}"
+        files.publish_json(self.spark, files.join_path(self._log, commit), {"parts": parts, **details})
         in_use = {*self._parts, *parts}
         self._commits.append(commit)
         self._parts = parts

@@ -1,6 +1,7 @@
 """Workspaces, snapshots and the totals table: what a restart reuses, and what it must not."""
 
 import datetime as dt
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -82,6 +83,16 @@ def test_signature_changes_when_a_table_gains_a_file(spark, tmp_path):
     assert tables.signature("new_transactions") != before
 
 
+@pytest.mark.parametrize("rewritten", "abc")
+def test_signature_changes_when_any_file_is_rewritten_at_the_same_size(spark, tmp_path, rewritten):
+    for name in "abc":
+        (tmp_path / name).write_text("old")
+        os.utime(tmp_path / name, (0, 0))
+    before = files.signature(spark, str(tmp_path))
+    (tmp_path / rewritten).write_text("new")
+    assert files.signature(spark, str(tmp_path)) != before
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     empty = spark.range(0).select(F.lit("new").alias("period"), "id")
     stored = Workspace.open(spark, tmp_path).write("rows", empty, ["period"])
@@ -133,9 +144,32 @@ def test_totals_do_not_depend_on_batch_order_or_repeats(spark, tmp_path):
     write_table(tmp_path, "new_transactions", new)
     work = Workspace.open(spark, tmp_path / "out")
     batches = monthly_batches(Tables(spark, str(tmp_path)), work)
-    assert list(batches) == ["2017-12-01", "2018-02-01", "2018-03-01"]
+    assert [name.split()[0] for name in batches] == ["2017-12-01", "2018-02-01", "2018-03-01"]
     last = batches.popitem()
     assert totals_table(work).update(*last)
     assert not totals_table(work).update(*last)
     finished = upsert_card_totals(spark, str(tmp_path), work.root)
     assert_same_rows(finished, run_sql(sql_definition("upsert_card_totals"), tmp_path))
+
+
+def test_totals_take_late_rows_and_ignore_a_repeated_delivery(spark, tmp_path):
+    def merged_commits() -> int:
+        result = upsert_card_totals(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(result, run_sql(sql_definition("upsert_card_totals"), tmp_path))
+        return len(list(tmp_path.glob("out/card_totals/commits/*.json")))
+
+    march, april = dt.datetime(2018, 3, 9), dt.datetime(2018, 4, 2)
+    write_table(tmp_path, "historical_transactions", [purchase()])
+    write_table(tmp_path, "new_transactions", [purchase(purchase_date=march)], "first")
+    merged_commits()
+    history_written = (tmp_path / "out/history/totals/_SUCCESS").stat().st_mtime_ns
+
+    late = [purchase(purchase_date=march), purchase(card_id="young", purchase_date=march)]
+    write_table(tmp_path, "new_transactions", late, "late")
+    commits = merged_commits()
+    write_table(tmp_path, "new_transactions", late[::-1], "late")
+    assert merged_commits() == commits
+    write_table(tmp_path, "new_transactions", [purchase(purchase_date=april)], "next")
+    assert merged_commits() > commits
+    assert len(totals_table(Workspace.open(spark, tmp_path / "out")).applied_batches()) == 3
+    assert (tmp_path / "out/history/totals/_SUCCESS").stat().st_mtime_ns == history_written
