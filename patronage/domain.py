@@ -51,13 +51,6 @@ TRANSACTION_CATEGORIES = tuple(TRANSACTION_LEVELS)
 TRANSACTION_FLAGS = ("authorized_flag", "category_1")
 # The ids whose number of different values describes how widely a card is used.
 VARIETY_IDS = ("city_id", "state_id", "subsector_id", "merchant_category_id", "merchant_id")
-# Where place and trade codes usually lie. Codes in these ranges are counted faster; others count all the same.
-USUAL_CODES = {
-    "city_id": range(-1, 511),
-    "state_id": range(-1, 63),
-    "subsector_id": range(-1, 63),
-    "merchant_category_id": range(-1, 1023),
-}
 
 MERCHANT_FLAGS = ("category_1", "category_4")
 MERCHANT_GRADES = ("most_recent_sales_range", "most_recent_purchases_range")

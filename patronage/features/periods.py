@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.concurrency import results_by_item
-from patronage.domain import PERIODS, TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, USUAL_CODES, VARIETY_IDS
+from patronage.domain import PERIODS, TRANSACTION_CATEGORIES, TRANSACTION_FLAGS, VARIETY_IDS
 from patronage.features.cleaning import with_amount_features, with_calendar
 from patronage.functions import aggregates
 from patronage.functions.dates import days_until
 from patronage.operators.aggregate import Spec, Statistic, aggregate_by_spec, output_names
-from patronage.operators.columns import align_columns
+from patronage.operators.columns import align_columns, named, without_nulls
 from patronage.operators.joins import lookup_join, settle
+from patronage.sources.files import checkpoint
 
 PERIOD_KEY = ("period", "card_id")
 
-# Spark compiles an aggregation only while its state has at most 100 fields, and an uncompiled one is half
-# as fast. These variants of the usual statistics share their state, which keeps all 80 features within it.
+# These variants of the usual statistics share their state, which keeps that of all 80 features small.
 _MEAN = ("mean", aggregates.mean_per_row)
 _NUNIQUE = ("nunique", aggregates.count_small_codes)
 _MIN = ("min", aggregates.lowest_small_code)
@@ -71,18 +71,26 @@ _CONTEXT_SPEC: Spec = {
 _CONTEXT_NAMES = dict(zip(output_names(_CONTEXT_SPEC), CONTEXT_FEATURES, strict=True))
 
 
-def category_statistics(cleaned: DataFrame, category: str) -> DataFrame:
-    """The mean, minimum, maximum and sum of the amounts for each period and level of a category."""
-    spec = {"purchase_amount": _CONTEXT_STATISTICS}
-    statistics = aggregate_by_spec(cleaned, ["period", category], spec)
-    return statistics.toDF("period", category, *output_names({category: _CONTEXT_STATISTICS}))
+def category_amounts(cleaned: DataFrame) -> DataFrame:
+    """The count, range and sum of the amounts per period and combination of categories, from one pass."""
+    statistics = {name: f"{name}(purchase_amount)" for name in ("count", "min", "max", "sum")}
+    return cleaned.groupBy("period", *TRANSACTION_CATEGORIES).agg(*named(statistics))
+
+
+def category_statistics(amounts: DataFrame) -> dict[str, DataFrame]:
+    """By category: the mean, minimum, maximum and sum for each period and level, from stored ``category_amounts``."""
+    merged = ("try_divide(sum(sum), sum(count))", "min(min)", "max(max)", aggregates.total("sum"))
+
+    def of(category: str) -> DataFrame:
+        statistics = dict(zip(output_names({category: _CONTEXT_STATISTICS}), merged, strict=True))
+        return settle(without_nulls(amounts, [category]).groupBy("period", category).agg(*named(statistics)))
+
+    return results_by_item(amounts.sparkSession, of, TRANSACTION_CATEGORIES)
 
 
 def learn_category_statistics(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The statistics of both categories, computed now and kept for joining."""
-    return results_by_item(
-        cleaned.sparkSession, lambda name: settle(category_statistics(cleaned, name)), TRANSACTION_CATEGORIES
-    )
+    return category_statistics(checkpoint(category_amounts(cleaned)))
 
 
 def with_category_context(cleaned: DataFrame, statistics: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,11 +110,23 @@ def by_period(df: DataFrame) -> dict[str, DataFrame]:
     return {period: df.where(F.col("period") == period).drop("period") for period in PERIODS}
 
 
-def roll_up(cleaned: DataFrame, spec: Spec, as_of: dt.date, keys: Sequence[str] = PERIOD_KEY) -> DataFrame:
-    """Statistics of any transaction column, calendar part or amount feature; by default per period and card."""
-    rows = with_amount_features(with_calendar(cleaned), as_of)
-    rows = rows.withColumn("purchase_date", F.to_date("purchase_date"))
-    return aggregate_by_spec(rows, keys, spec, usual_codes=USUAL_CODES)
+def roll_up(
+    cleaned: DataFrame,
+    spec: Spec,
+    as_of: dt.date,
+    keys: Sequence[str] = PERIOD_KEY,
+    statistics: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Statistics of any transaction column, calendar part or amount feature; by default per period and card.
+
+    With the categories' ``statistics``, the spec may name those as well.
+    """
+
+    def derive(rows: DataFrame) -> DataFrame:
+        rows = with_category_context(rows, statistics) if statistics else rows
+        return with_amount_features(with_calendar(rows), as_of).withColumn("purchase_date", F.to_date("purchase_date"))
+
+    return aggregate_by_spec(cleaned, keys, spec, derive=derive)
 
 
 def _recencies(as_of: dt.date) -> dict[str, Column]:
@@ -131,8 +151,7 @@ def spend_profile(cleaned: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def period_features(cleaned: DataFrame, statistics: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    """All three blocks, sharing one aggregation."""
-    rows = with_category_context(cleaned, statistics)
-    features = roll_up(rows, {**DATE_SPEC, **_CONTEXT_SPEC, **SPEND_SPEC}, as_of)
+    """All three blocks, from one scan, one shuffle of narrow rows and one aggregation."""
+    features = roll_up(cleaned, {**DATE_SPEC, **_CONTEXT_SPEC, **SPEND_SPEC}, as_of, statistics=statistics)
     features = features.withColumnsRenamed(_CONTEXT_NAMES).withColumns(_recencies(as_of))
     return align_columns(features, [*PERIOD_KEY, *PERIOD_FEATURES])

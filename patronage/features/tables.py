@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import results_by_item, run_together
-from patronage.domain import CARD_KEY, LABELS, PERIODS, SCORING, TRAIN, TRANSACTION_CATEGORIES
+from patronage.concurrency import run_together
+from patronage.domain import CARD_KEY, LABELS, PERIODS, SCORING, TRAIN
 from patronage.features import derived, merchants, periods, pooled
 from patronage.features.cards import MONTH, CardEncoder, one_hot_cards
 from patronage.features.cleaning import clean_periods, learn_period_fills, without_top_amount
@@ -22,7 +23,7 @@ from patronage.functions.dates import epoch_seconds
 from patronage.operators.columns import align_columns, finite_doubles, to_long
 from patronage.operators.correlation import REDUNDANT_FROM, Correlations
 from patronage.operators.impute import Fills, fill_gaps, learn_modes
-from patronage.operators.joins import attach, settle
+from patronage.operators.joins import attach
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
 
@@ -75,28 +76,26 @@ class PeriodState:
     """What is learned from transactions: each period's fill values and category statistics."""
 
     fills: Mapping[str, Fills]
-    statistics: Mapping[str, DataFrame]
+    category_amounts: DataFrame
 
     @classmethod
     def learn(cls, transactions: Mapping[str, DataFrame], work: Workspace) -> PeriodState:
         """Learn from the raw transactions of each period and save the result in ``work``."""
         fills = work.remember("transaction_fills", lambda: learn_period_fills(transactions))
-        cleaned = clean_periods(transactions, fills)
-
-        def learn_category(name: str) -> DataFrame:
-            return settle(work.stage(f"{name}_statistics", lambda: periods.category_statistics(cleaned, name)))
-
-        return cls(fills, results_by_item(work.spark, learn_category, TRANSACTION_CATEGORIES))
+        amounts = work.stage("category_amounts", lambda: periods.category_amounts(clean_periods(transactions, fills)))
+        return cls(fills, amounts)
 
     @classmethod
     def load(cls, work: Workspace) -> PeriodState:
-        statistics = {name: settle(work.read(f"{name}_statistics")) for name in TRANSACTION_CATEGORIES}
-        return cls(work.load("transaction_fills"), statistics)
+        return cls(work.load("transaction_fills"), work.read("category_amounts"))
 
     def save(self, work: Workspace) -> None:
         work.save("transaction_fills", self.fills)
-        for name, statistics in self.statistics.items():
-            work.write(f"{name}_statistics", statistics.hint("rebalance"))
+        work.write("category_amounts", self.category_amounts.hint("rebalance"))
+
+    @cached_property
+    def statistics(self) -> Mapping[str, DataFrame]:
+        return periods.category_statistics(self.category_amounts)
 
     def features(self, transactions: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
         """The 80 features of each period and card, from raw transactions."""
@@ -156,6 +155,10 @@ def _filled(unfilled: FeatureTable, state: Workspace, features: Sequence[str]) -
     return FeatureTable(fill_gaps(unfilled.rows, fills), unfilled.work)
 
 
+def _read_inputs(tables: Tables, card_sets: Sequence[str]) -> dict[str, DataFrame]:
+    return tables.read_all([*(f"{name}_cards" for name in card_sets), *(f"{name}_transactions" for name in PERIODS)])
+
+
 def build_model_features(
     tables: Tables,
     work: Workspace,
@@ -167,9 +170,7 @@ def build_model_features(
 
     Cleaning is a cheap projection, so a cleaned copy of the transactions is written only on request.
     """
-    inputs = [*(f"{name}_cards" for name in card_sets), *(f"{period}_transactions" for period in PERIODS)]
-    tables.read_all(inputs)
-    work = work.section("features", tables.signature(*inputs), as_of)
+    work = work.section("features", tables.signature(*_read_inputs(tables, card_sets)), as_of)
     state = work.section(STATE)
     state.save("as_of", as_of)
 
@@ -217,9 +218,11 @@ def _merchant_blocks(visits: DataFrame, listings: DataFrame, fills: Fills, work:
     )
 
 
-def build_pooled_features(tables: Tables, work: Workspace, as_of: dt.date) -> FeatureTable:
+def build_pooled_features(
+    tables: Tables, work: Workspace, as_of: dt.date, card_sets: Sequence[str] = (TRAIN, SCORING)
+) -> FeatureTable:
     """The 254 first-generation features: one-hot cards, and unfilled roll-ups over both periods pooled."""
-    work = work.section("pooled_features", tables.signature(*tables.sources()), as_of)
+    work = work.section("pooled_features", tables.signature("merchants", *_read_inputs(tables, card_sets)), as_of)
     purchases = work.stage("pooled_transactions", lambda: without_top_amount(tables.transactions()))
 
     def merchant_blocks() -> list[DataFrame]:
@@ -232,5 +235,5 @@ def build_pooled_features(tables: Tables, work: Workspace, as_of: dt.date) -> Fe
         lambda: work.stage("calendar_mix", lambda: pooled.calendar_mix(purchases, as_of)),
         merchant_blocks,
     )
-    rows = attach(one_hot_cards(tables.cards(), as_of), ["card_id"], mix, calendar, *by_merchant)
+    rows = attach(one_hot_cards(tables.cards(card_sets), as_of), ["card_id"], mix, calendar, *by_merchant)
     return FeatureTable(finite_doubles(rows, [*CARD_KEY, "target"], FeatureTable(rows, work).features), work)

@@ -1,21 +1,24 @@
 """Roll-ups by key, described by a list of statistics per column."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from patronage.concurrency import run_together
 from patronage.functions import aggregates
 from patronage.operators.columns import align_columns, named, quoted, without_nulls
-from patronage.operators.joins import attach
+from patronage.operators.joins import attach, with_key_pieces
 
 # A statistic is a known name, or a pair of a name and a function from a column to an aggregate, both as
 # SQL text: for example ``("range", lambda x: f"max({x}) - min({x})")``.
 Statistic = str | tuple[str, Callable[[str], str]]
 Spec = Mapping[str, Sequence[Statistic]]
 
+# Integers that span no more values than this are counted as bits.
+_MOST_BITS = 1024
+
 _FIXED_SIZE_STATISTICS: dict[str, Callable[[str], str]] = {
     "size": lambda _: "count(*)",
     "count": "count({})".format,
@@ -44,60 +47,77 @@ def output_names(spec: Spec, prefix: str = "") -> list[str]:
 
 
 def aggregate_by_spec(
-    df: DataFrame, keys: Sequence[str], spec: Spec, prefix: str = "", usual_codes: Mapping[str, range] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    spec: Spec,
+    prefix: str = "",
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """One row per non-null key, with a column ``{prefix}{column}_{statistic}`` for each entry of the spec.
 
     The statistics are ``size`` (rows), ``count``, ``sum`` (0 if empty), ``mean``, ``min``, ``max``, the
-    sample ``var``, ``std`` and ``skew``, ``ptp`` (days from first to last), exact ``nunique`` (see
-    ``distinct_counts`` for ``usual_codes``), and ``mode`` (the smallest on ties). All but ``size`` skip nulls.
+    sample ``var``, ``std`` and ``skew``, ``ptp`` (days from first to last), exact ``nunique``, and ``mode``
+    (the smallest on ties). All but ``size`` skip nulls.
 
-    Statistics with a fixed-size state share one aggregation. Distinct counts and modes need state per
-    value, so they get narrow aggregations of their own that shuffle by key *and* value: no task ever
-    holds all the values of a busy key.
+    The statistics share one scan and one aggregation; see ``_prepare_distinct_counts`` for ``nunique``.
+    ``derive`` adds columns for the others after any shuffle of rows, which keeps that shuffle narrow. Modes
+    need state per value, so they get narrow aggregations of their own by key *and* value.
     """
-    df = without_nulls(df, keys)
-    fixed_size, distinct, blocks = {}, {}, []
-    for name, column, statistic in _outputs(spec, prefix):
-        if statistic == "nunique":
-            distinct[name] = column
+    df, outputs = without_nulls(df, keys), _outputs(spec, prefix)
+    rows, counts = _prepare_distinct_counts(df, keys, [column for _, column, kind in outputs if kind == "nunique"])
+    shared, apart, blocks = {}, {}, []
+    for name, column, statistic in outputs:
+        if statistic == "nunique" and column in counts:
+            shared[name] = counts[column]
+        elif statistic == "nunique":
+            apart[name] = F.count_distinct(column)
         elif statistic == "mode":
-            blocks.append(group_mode(df, keys, column).withColumnRenamed(column, name))
+            blocks.append(group_mode(derive(df), keys, column).withColumnRenamed(column, name))
         elif not isinstance(statistic, str):
-            fixed_size[name] = statistic[1](quoted(column))
+            shared[name] = statistic[1](quoted(column))
         elif statistic in _FIXED_SIZE_STATISTICS:
-            fixed_size[name] = _FIXED_SIZE_STATISTICS[statistic](quoted(column))
+            shared[name] = _FIXED_SIZE_STATISTICS[statistic](quoted(column))
         else:
             raise ValueError(f"unknown statistic {statistic!r} for column {column}")
-    if distinct:
-        blocks.append(distinct_counts(df, keys, distinct, usual_codes or {}))
-    every_key = df.groupBy(*keys).agg(*named(fixed_size)) if fixed_size else df.select(*keys).distinct()
+    if apart:
+        blocks.append(df.groupBy(*keys).agg(*named(apart)))
+    every_key = derive(rows).groupBy(*keys).agg(*named(shared)) if shared else df.select(*keys).distinct()
     return align_columns(attach(every_key, keys, *blocks), [*keys, *output_names(spec, prefix)])
 
 
-def distinct_counts(
-    df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], usual_codes: Mapping[str, range]
-) -> DataFrame:
-    """Per key, the exact number of different non-null values of each column; ``columns`` maps names to them.
+def _prepare_distinct_counts(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """The rows, and by column an aggregate with a fixed-size state that counts its different values exactly.
 
-    Spark shuffles a copy of each row for every column that it counts. An integer column avoids that if
-    ``usual_codes`` has a short range for it: codes in the range set a bit, and only rows with other codes
-    are counted the costly way. A wrong range therefore costs time, never accuracy.
+    Integer columns of a short span set one bit per value. One column of another type is counted by marking the
+    first row of each of its values. Any further columns are left out, and need an aggregation of their own.
     """
-    counts, unusual = {}, {}
-    for name, column in columns.items():
-        if codes := usual_codes.get(column):
-            counts[name] = aggregates.count_codes_within(quoted(column), codes)
-            unusual[name] = (F.col(column) < codes.start) | (F.col(column) >= codes.stop)
-        else:
-            counts[name] = F.count_distinct(column)
-    result = df.groupBy(*keys).agg(*named(counts))
-    if not unusual:
-        return result
-    more = {f"_more_{name}": F.count_distinct(F.when(stray, F.col(columns[name]))) for name, stray in unusual.items()}
-    strays = df.where(reduce(operator.or_, unusual.values())).groupBy(*keys).agg(*named(more))
-    totals = {name: F.col(name) + F.zeroifnull(f"_more_{name}") for name in unusual}
-    return attach(result, keys, strays).withColumns(totals).drop(*more)
+    integers = [name for name in columns if isinstance(df.schema[name].dataType, IntegralType)]
+    marked = next((name for name in columns if name not in integers), None)
+    spans, rows = run_together(
+        df.sparkSession,
+        lambda: df.agg(*(F.array(F.min(name), F.max(name)) for name in integers)).first() if integers else [],
+        lambda: _with_first_rows(df, keys, marked) if marked else df,
+    )
+    counts = {
+        name: aggregates.count_codes_within(quoted(name), range(low or 0, (high or 0) + 1))
+        for name, (low, high) in zip(integers, spans, strict=True)
+        if low is None or high - low < _MOST_BITS
+    }
+    return rows, counts | ({marked: "count_if(_is_first)"} if marked else {})
+
+
+def _with_first_rows(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Shuffle the rows by key, and mark one row of each value of the column within a key as ``_is_first``.
+
+    A hot key is cut into pieces by that value, so the marks of its pieces still add up. An aggregation that
+    follows finds each piece in one task, and sends on a single state for it.
+    """
+    piece = F.pmod(F.xxhash64(column), F.col("_pieces"))
+    before = F.lag(column).over(Window.partitionBy(*keys, "_piece").orderBy(column))
+    rows = with_key_pieces(df, keys, "_pieces").withColumn("_piece", piece)
+    return rows.withColumn("_is_first", ~F.col(column).eqNullSafe(before))
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], column: str, weight: Column | None = None) -> DataFrame:

@@ -22,19 +22,20 @@ class TypeChoice(NamedTuple):
     compact_type: str
 
 
-def _compact_type(source_type: str, low: float, high: float, has_infinity: bool) -> str:
+def _compact_type(source_type: str, low: float, high: float, keep_double: bool) -> str:
     if source_type not in _INTEGER_BITS:
-        return "float" if -LARGEST_FLOAT < low and high < LARGEST_FLOAT and not has_infinity else source_type
+        return "float" if -LARGEST_FLOAT < low and high < LARGEST_FLOAT and not keep_double else source_type
     for name, bits in _INTEGER_BITS.items():
         if -(2 ** (bits - 1)) < low and high < 2 ** (bits - 1) - 1:
             return name
     return "bigint"
 
 
-def choose_types(df: DataFrame) -> list[TypeChoice]:
+def choose_types(df: DataFrame, narrow_doubles: bool = True) -> list[TypeChoice]:
     """For each numeric column, the first type whose limits strictly enclose its finite values.
 
-    A column without finite values keeps its type, and so does a double column that holds an infinity.
+    A column without finite values keeps its type, and so does a double column that holds an infinity. Without
+    ``narrow_doubles``, all double columns do.
     """
     numeric = [(name, kind) for name, kind in df.dtypes if kind in (*_INTEGER_BITS, "float", "double")]
     if not numeric:
@@ -49,17 +50,11 @@ def choose_types(df: DataFrame) -> list[TypeChoice]:
         if low is None:
             choices.append(TypeChoice(name, kind, None, None, kind))
         else:
-            compact = _compact_type(kind, low, high, infinite)
+            compact = _compact_type(kind, low, high, infinite or not narrow_doubles)
             choices.append(TypeChoice(name, kind, float(low), float(high), compact))
     return choices
 
 
-def narrow_types(df: DataFrame, choices: list[TypeChoice], narrow_doubles: bool = True) -> DataFrame:
+def narrow_types(df: DataFrame, choices: list[TypeChoice]) -> DataFrame:
     """Cast to the chosen types. Integers keep their values; narrowed doubles keep about seven digits."""
-    return df.withColumns(
-        {
-            choice.column_name: F.col(choice.column_name).cast(choice.compact_type)
-            for choice in choices
-            if narrow_doubles or choice.source_type != "double"
-        }
-    )
+    return df.withColumns({choice.column_name: df[choice.column_name].cast(choice.compact_type) for choice in choices})

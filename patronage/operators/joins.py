@@ -78,18 +78,26 @@ def narrow_to(facts: DataFrame, keys: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else facts
 
 
-def _hot_keys(df: DataFrame, key_hash: Column, pieces: int) -> dict[int, int]:
-    """The hashes of the keys that hold more than ``1 / pieces`` of the rows, with how many pieces each fills.
+def _hot_keys(df: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the keys that hold more rows than one piece of a shuffle, with how many pieces each fills.
 
-    There are fewer than ``pieces`` of them, however large the table is. One pass over the key columns
-    gives both their counts and, as the roll-up's row without a key, the total.
+    There are fewer of them than pieces, however large the table is. One pass over the key columns gives
+    both their counts and, as the roll-up's row without a key, the total.
     """
+    pieces = _PIECES_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = df.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=0)
     counts = dict(sampled.rollup("key").count().orderBy(F.desc("count"), "key").limit(pieces + 1).collect())
     fair_share = max(counts.pop(None, 0) / pieces, 1)
     return {key: math.ceil(count / fair_share) for key, count in counts.items() if count > fair_share}
 
 
+def with_key_pieces(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the number of pieces that a row's key must be cut into to spread it evenly: 1 unless it is hot."""
+    key_hash = F.xxhash64(*keys)
+    hot = local_table(df.sparkSession, _hot_keys(df, key_hash).items(), f"_hot_key bigint, {name} int")
+    return df.join(F.broadcast(hot), key_hash == F.col("_hot_key"), "left").fillna(1, [name]).drop("_hot_key")
+
+
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A left or inner shuffle join in which no task gets much more than its share of either side.
 
@@ -101,8 +109,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     spark, right = left.sparkSession, without_nulls(right, on)
     common_types = left.select(*on).union(right.select(*on)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in common_types))
-    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_left, hot_right = map_together(spark, lambda side: _hot_keys(side, key_hash, pieces), (left, right))
+    hot_left, hot_right = map_together(spark, lambda side: _hot_keys(side, key_hash), (left, right))
     hot = local_table(
         spark,
         [(key, hot_left.get(key, 1), hot_right.get(key, 1)) for key in hot_left | hot_right],

@@ -6,7 +6,6 @@ the number of columns only.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,10 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A column whose values span less than this counts as constant.
 CONSTANT_SPAN = 1e-9
 
-# Partial results are merged on executors before they are collected: in one lane per group on a small
-# cluster, and in up to 16 on a large one.
+# Partial results are merged on executors: those of every 64 tasks, and then into at most 16 lanes per group.
 _MOST_LANES = 16
-_CORES_PER_LANE = 64
+_TASKS_PER_LANE = 64
 _PARTIAL_SCHEMA = "labels array<int>, state array<double>"
 
 Group = tuple[int, ...]
@@ -122,12 +120,10 @@ def grouped_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     Null values count as 0, so fill gaps first. Rows are not shuffled: each task reduces its own.
     """
     rows = df.select(F.array(*by).cast("array<int>").alias("labels"), double_array(columns).alias("values"))
-    lanes = min(_MOST_LANES, math.ceil(df.sparkSession.sparkContext.defaultParallelism / _CORES_PER_LANE))
-    merged = (
-        rows.mapInArrow(lambda batches: _to_partials(_from_rows(batches)), _PARTIAL_SCHEMA)
-        .repartition("labels", F.spark_partition_id() % lanes)
-        .mapInArrow(lambda batches: _to_partials(_from_partials(batches)), _PARTIAL_SCHEMA)
-    )
+    merged = rows.mapInArrow(lambda batches: _to_partials(_from_rows(batches)), _PARTIAL_SCHEMA)
+    for lane in (F.floor(F.spark_partition_id() / _TASKS_PER_LANE), F.spark_partition_id() % _MOST_LANES):
+        merged = merged.repartition("labels", lane)
+        merged = merged.mapInArrow(lambda batches: _to_partials(_from_partials(batches)), _PARTIAL_SCHEMA)
     return _add_by_group(_from_partials(merged.toArrow().to_batches()))
 
 

@@ -1,12 +1,18 @@
 """Exact ranks and running totals over groups of any size, without sorting a group in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.columns import constant_array
 from patronage.sources.files import checkpoint
 
+# The bits of Spark's increasing row id that count the rows of one partition.
+_ROW_IN_PARTITION = 2**33 - 1
+_MOST_TOP_ROWS = 1000
+
 
 def running_totals(
     df: DataFrame,
@@ -56,13 +62,19 @@ def running_totals(
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
-    """Number all rows from 1 in an order without ties."""
-    return running_totals(df, order, {name: F.lit(1)}).drop(f"{name}_total")
+    """Number all rows from 1 in an order without ties. They are shuffled once, and counted within their range."""
+    in_range = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = checkpoint(ordered.withColumns({"_slice": F.spark_partition_id(), name: in_range + 1}))
+    sizes = dict(rows.groupBy("_slice").count().collect())
+    earlier = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return rows.withColumn(name, F.col(name) + constant_array(list(earlier), "bigint")[F.col("_slice")]).drop("_slice")
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column | str], rows: int, offset: int = 0) -> DataFrame:
-    """The ``rows`` rows after the first ``offset``, with their ``place``. Deep pages cost no more."""
-    return number_rows(df, order).where(F.col("place").between(offset + 1, offset + rows))
+    """The ``rows`` rows after the first ``offset``, with their ``place``. An early page sorts only its own rows."""
+    candidates = top_rows(df, order, offset + rows) if offset + rows <= _MOST_TOP_ROWS else df
+    return number_rows(candidates, order).where(F.col("place").between(offset + 1, offset + rows))
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:

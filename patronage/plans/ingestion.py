@@ -55,8 +55,8 @@ def compact_numeric_types(
     tables, compact = Tables(spark, data_dir), Workspace.open(spark, output).section("compact")
 
     def rewrite(name: str) -> list[tuple]:
-        choices = choose_types(tables.read(name))
-        compact.write(f"{name}.parquet", narrow_types(tables.read(name), choices, narrow_doubles))
+        choices = choose_types(tables.read(name), narrow_doubles)
+        compact.write(f"{name}.parquet", narrow_types(tables.read(name), choices))
         return [(name, *choice) for choice in choices]
 
     return local_table(

@@ -2,7 +2,6 @@
 
 import contextlib
 import datetime as dt
-import io
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -96,9 +95,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def physical_plan(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain()
-    return printed.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @contextlib.contextmanager

@@ -45,12 +45,12 @@ def test_statistics_of_tiny_and_constant_groups(spark):
     }
 
 
-@pytest.mark.parametrize("usual", [range(-1, 63), range(-70, 130), range(5, 6), range(1000, 1100)])
-def test_distinct_counts_are_exact_whatever_codes_are_called_usual(spark, usual):
-    codes = [*range(-75, 140), -(2**63), 2**63 - 1]
+@pytest.mark.parametrize("codes", [[*range(-75, 140)], [5], [-(2**63), 5, 2**63 - 1], [5, 1028], [5, 1029]])
+def test_distinct_counts_are_exact_whatever_the_span_and_type(spark, codes):
     table = local_table(spark, [(1, code) for code in codes * 2] + [(1, None), (2, None), (3, 5)], "key int, x bigint")
-    counts = aggregate_by_spec(table, ["key"], {"x": ["nunique"]}, usual_codes={"x": usual})
-    assert dict(counts.collect()) == {1: len(codes), 2: 0, 3: 1}
+    table = table.selectExpr("*", "string(x) AS text", "double(x) AS number", "int(null) AS absent")
+    counts = aggregate_by_spec(table, ["key"], dict.fromkeys(table.columns[1:], ["nunique"]))
+    assert sorted(counts.collect()) == [(1, *[len(codes)] * 3, 0), (2, 0, 0, 0, 0), (3, 1, 1, 1, 0)]
 
 
 def test_unknown_statistic_is_refused(spark):
@@ -113,7 +113,8 @@ def test_compact_types_enclose_the_values_strictly(spark):
     expected = ["tinyint", "smallint", "smallint", "bigint", "float", "double", "double", "bigint"]
     assert [choice.compact_type for choice in choices] == expected
     assert [kind for _, kind in compaction.narrow_types(table, choices).dtypes] == expected
-    assert dict(compaction.narrow_types(table, choices, narrow_doubles=False).dtypes)["e"] == "double"
+    exact = compaction.choose_types(table, narrow_doubles=False)
+    assert dict(compaction.narrow_types(table, exact).dtypes)["e"] == exact[4].compact_type == "double"
 
 
 def test_profiles_of_an_empty_table_still_list_its_columns(spark):

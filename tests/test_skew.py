@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators import joins, ordering, quantiles
+from patronage.operators.aggregate import aggregate_by_spec
 from patronage.operators.columns import local_table
+from patronage.operators.moments import moments
 from patronage.operators.reach import count_reached
 from tests.support import assert_same_rows, column, frame, physical_plan, spark_settings
 
@@ -39,6 +41,46 @@ def test_lookup_is_broadcast_only_under_the_measured_limit(spark):
         assert "SortMergeJoin" in physical_plan(joins.lookup_join(facts, lookup, ["key"]))
 
 
+def test_a_local_table_is_measured_too(spark):
+    lookup = local_table(spark, [(key, "x" * 1000) for key in range(50)], "key int, text string")
+    assert joins.fits_broadcast(lookup)
+    with spark_settings(spark, {joins.BROADCAST_BYTES_SETTING: "50000"}):
+        assert not joins.fits_broadcast(lookup)
+
+
+def test_lookups_and_statistics_are_computed_once(spark, no_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = spark.range(2000, numPartitions=2).mapInArrow(counted, "id bigint")
+    assert joins.lookup_join(spark.range(3000), lookup, ["id"], "inner").count() == joins.settle(lookup).count()
+    assert computed.value == 2 * 2000
+
+
+def test_a_salted_join_reads_only_the_columns_that_are_used(spark, tmp_path, no_broadcast):
+    skewed(spark, 900, 200, 0, "unused").write.parquet(str(tmp_path / "facts"))
+    joined = joins.salted_join(spark.read.parquet(str(tmp_path / "facts")), skewed(spark, 90, 99, 0, "b"), ["key"])
+    assert "unused" not in physical_plan(joined.select("b")).replace(str(tmp_path), "")
+
+
+def test_a_roll_up_spreads_a_hot_key_and_still_counts_its_values_once(spark, many_partitions):
+    facts = skewed(spark, 48_000, 1000, 0, "row").withColumn("shop", (F.col("row") % 2999).cast("string"))
+    spec = {"shop": ["size", "nunique"], "task": [("spread", lambda task: f"bit_count(bit_or(shiftleft(1, {task})))")]}
+    result = aggregate_by_spec(facts, ["key"], spec, derive=lambda df: df.withColumn("task", F.spark_partition_id()))
+    expected = facts.dropna().groupBy("key").agg(F.count("*").alias("shop_size"), F.count_distinct("shop"))
+    assert sorted(row[:3] for row in result.collect()) == sorted(expected.collect())
+    assert dict(result.select("key", "task_spread").collect())[0] >= 6
+
+
+def test_moments_of_many_tasks_are_merged_whole(spark, many_partitions):
+    total = moments(spark.range(700, numPartitions=70), ["id"])
+    assert (total.count, *total.mean) == pytest.approx((700, 349.5))
+
+
 def test_only_small_statistics_are_collected(spark):
     assert joins.settle(spark.range(10)).isLocal()
     large = joins.settle(spark.range(5000))
