@@ -13,10 +13,8 @@ SETTINGS = {
     # Wide plans are described anew for every adaptive stage, and compile to hundreds of classes.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Streaming state has a row per card and merchant, which need not fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # The state of the per-card roll-up has more than the 100 fields that Spark compiles by default.
+    "spark.sql.codegen.maxFields": "160",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from patronage.operators.columns import local_table
 from patronage.sources import files
-from patronage.sources.snapshots import SnapshotTable
+from patronage.sources.snapshots import SnapshotTable, replacing_by
 from patronage.sources.workspace import Workspace
 
 TABLE = "table"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _resumable(stream: DataFrame, work: Workspace) -> DataStreamWriter:
@@ -54,15 +56,16 @@ def appended_rows(work: Workspace, schema: StructType) -> DataFrame:
 
 def current_table(work: Workspace, schema: StructType, keys: Sequence[str]) -> SnapshotTable:
     """The table that ``keep_current`` maintains, as of its last complete batch."""
-
-    def replace_rows(older: DataFrame, newer: DataFrame) -> DataFrame:
-        return older.join(newer, list(keys), "left_anti").unionByName(newer)
-
-    return SnapshotTable(work.spark, work.path(TABLE), schema, replace_rows)
+    return SnapshotTable(work.spark, work.path(TABLE), schema, replacing_by(keys))
 
 
 def keep_current(aggregates: DataFrame, keys: Sequence[str], work: Workspace) -> DataStreamWriter:
-    """Keep a table with one current row per key, by merging in the rows that each micro-batch changes."""
+    """Keep a table with one current row per key, by merging in the rows that each micro-batch changes.
+
+    The stream's state need not fit in memory, so a session that has chosen no state store is given RocksDB.
+    """
+    if work.spark.conf.get(STATE_STORE_SETTING, None) is None:
+        work.spark.conf.set(STATE_STORE_SETTING, _ROCKSDB)
     table = current_table(work, aggregates.schema, keys)
 
     def merge(changed: DataFrame, number: int) -> None:

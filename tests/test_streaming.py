@@ -3,7 +3,7 @@
 import pytest
 
 from patronage.sql_definitions import sql_definition
-from patronage.streaming import transactions
+from patronage.streaming import sinks, transactions
 from tests.support import assert_same_rows, read_table, run_sql, write_table
 
 STREAMS = [
@@ -29,3 +29,9 @@ def test_resuming_neither_loses_nor_repeats_rows(spark, odd_dir, tmp_path, job,
 
     resumed = job(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
     assert_same_rows(resumed, run_sql(sql_definition(job.__name__), odd_dir))
+
+
+def test_a_stateful_job_keeps_its_state_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
+    spark.conf.unset(sinks.STATE_STORE_SETTING)
+    transactions.stream_daily_quality(spark, odd_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "daily_quality_stream/checkpoint/offsets/0").read_text()
