@@ -1,21 +1,35 @@
 """Encodings of category codes that are learned from training rows."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.functions.coding import indicator
 from patronage.operators.joins import lookup_join, settle
 
 
-def learn_vocabulary(df: DataFrame, column: str, max_levels: int = 1000) -> list:
-    """A column's sorted non-null values, for ``one_hot``. Fails if they are too many to become columns."""
+def learn_vocabulary(df: DataFrame, column: str, max_levels: int = 10_000) -> list:
+    """A column's sorted non-null values. Fails if they are too many to become columns."""
     levels = df.select(column).dropna().distinct().limit(max_levels + 1).collect()
     if len(levels) > max_levels:
         raise ValueError(f"{column} has more than {max_levels} levels")
     return sorted(level for (level,) in levels)
 
 
+def level_indicators(vocabulary: Mapping[str, Sequence]) -> dict[str, Column]:
+    """One 0/1 column per learned level, in order. Null and unknown values give 0 in all of a column's.
+
+    Levels may differ only in case or spacing, so a name holds the level's number as well as its plain characters.
+    """
+    return {
+        f"{column}_{number}_{re.sub('[^0-9A-Za-z]', '_', str(level))[:20]}": indicator(F.col(column) == level)
+        for column, levels in vocabulary.items()
+        for number, level in enumerate(levels)
+    }
+
+
 def learn_target_encoding(train: DataFrame, column: str, label: str) -> DataFrame:
     """Each non-null code with ``encoded``, the mean label of its rows, unsmoothed."""
     return train.dropna(subset=[column]).groupBy(column).agg(F.avg(label).alias("encoded"))

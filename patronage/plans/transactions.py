@@ -1,12 +1,16 @@
 """Jobs that return one row per transaction or merchant: cleaning, pooling, labelling and enrichment."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from patronage.concurrency import results_by_item
 from patronage.domain import DEFAULT_AS_OF, TRANSACTION_CATEGORIES
 from patronage.features import cleaning, merchants, periods
-from patronage.operators.columns import nullify_non_finite
+from patronage.operators.columns import dedupe_columns, nullify_non_finite
+from patronage.operators.encoding import learn_vocabulary, level_indicators
 from patronage.operators.impute import fill_gaps
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -31,6 +35,23 @@ def pool_transactions(spark: SparkSession, data_dir: str, output: str | None = N
     return Workspace.open(spark, output).write("pooled_transactions", pooled)
 
 
+def encode_observed_levels(
+    spark: SparkSession, data_dir: str, output: str | None = None, columns: Sequence[str] = TRANSACTION_CATEGORIES
+) -> DataFrame:
+    """Learn which levels of some columns occur in the pooled transactions, and give each row an indicator per level.
+
+    The stored table has a column per level. The ordered ``vocabulary`` is saved beside it, so that
+    ``level_indicators`` can encode another table alike. Returns the indicators as one array.
+    """
+    pooled = cleaning.without_top_amount(Tables(spark, data_dir).transactions())
+    work = Workspace.open(spark, output).section("observed_levels")
+    vocabulary = results_by_item(spark, lambda column: learn_vocabulary(pooled, column), columns)
+    work.save("vocabulary", vocabulary)
+    rows, indicators = dedupe_columns(pooled.select(*_PURCHASE, *columns)), level_indicators(vocabulary)
+    encoded = work.write("table", rows.withColumns(indicators))
+    return encoded.select(*rows.columns, F.array(*indicators).cast("array<int>").alias("indicators"))
+
+
 def transaction_amount_features(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Weigh each transaction's capped amount by its age in months, as a product and as a ratio."""
     capped = cleaning.capped_amount().alias("purchase_amount")

@@ -96,17 +96,21 @@ class DeliveryStore:
         """Every stored line with its status; the transaction columns are null unless it is ``ok``."""
         return self._stored().select("file_name", "line_no", "status", *TRANSACTIONS.names)
 
-    def accepted(self) -> DataFrame:
-        """The good lines, as a transaction table."""
-        return self._stored().where(F.col("outcome") == "accepted").select(*TRANSACTIONS.names)
+    def load_count(self) -> int:
+        """How many loads are complete. They are numbered from 0."""
+        return len(self._finished_loads())
+
+    def accepted(self, first_load: int = 0) -> DataFrame:
+        """The good lines of the loads from that number on, as a transaction table."""
+        return self._stored(first_load).where(F.col("outcome") == "accepted").select(*TRANSACTIONS.names)
 
     def rejected(self) -> DataFrame:
         """The other lines, with where they stood, their text and the reason."""
         lines = self._stored().where(F.col("outcome") == "rejected")
         return lines.select("file_name", "line_no", "raw_text", F.col("status").alias("reason"))
 
-    def _stored(self) -> DataFrame:
-        loads = self._finished_loads()
+    def _stored(self, first_load: int = 0) -> DataFrame:
+        loads = self._finished_loads()[first_load:]
         if not loads:
             raise FileNotFoundError(f"no deliveries have been loaded into {self.work.root}")
         return union_all(*(load.read("lines") for load in loads))
