@@ -6,19 +6,22 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from patronage.models.presets import FULL_SIZE, QUICK, Settings
+from patronage.models.presets import Settings
 from patronage.plans import (
     card_blocks,
     ensembles,
     evaluation,
     exploration,
+    feature_sets,
     feature_tables,
     ingestion,
     profiling,
+    refresh,
     regressors,
     scoring,
     splits,
@@ -33,16 +36,16 @@ from patronage.streaming import transactions as streamed_transactions
 
 _JOB_MODULES = (
     ingestion, profiling, exploration, transactions, card_blocks, feature_tables, splits, evaluation,
-    regressors, tuning, ensembles, scoring, totals, streamed_transactions, streamed_scoring,
+    regressors, feature_sets, tuning, ensembles, scoring, totals, refresh, streamed_transactions, streamed_scoring,
 )
 _PARSERS = {int: int, float: float, str: str, dt.date: dt.date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
@@ -61,36 +64,35 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
         command.add_argument(flag, type=_PARSERS[kind], **usage)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="patronage", description="Loyalty scores for payment cards, on Spark.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="patronage", description="Run a Spark job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="the folder of input tables")
         command.add_argument("--output", help="where to store results; the returned table goes to results/JOB")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.annotation is Settings:
-                command.add_argument("--full-size", action="store_true", help="no ceilings; boost from the mean")
                 for field in fields(Settings):
-                    _add_option(command, field.name, field.type, getattr(QUICK, field.name))
+                    _add_option(command, field.name, field.type, field.default)
             elif parameter.name != "output":
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, store its table if there is an output folder, and show a preview."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
 
     name, data_dir, output = (options.pop(key) for key in ("job", "input", "output"))
-    job = jobs()[name]
+    job = jobs(modules)[name]
     parameters = inspect.signature(job).parameters
     if "settings" in parameters:
         chosen = {field.name: options.pop(field.name) for field in fields(Settings) if field.name in options}
-        options["settings"] = replace(FULL_SIZE if options.pop("full_size") else QUICK, **chosen)
+        options["settings"] = Settings(**chosen)
     if "output" in parameters:
         options["output"] = output
 

@@ -1,25 +1,27 @@
-"""Gradient boosting over Spark ML's trees, with early stopping."""
+"""Gradient boosting over Spark ML's trees, with early stopping.
 
+Spark's own booster gives its first tree full weight whatever the learning rate, and knows no patience. This one
+starts from the best constant, shrinks every tree, and fits each round to what all rounds before it have left.
+"""
+
+import math
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.models.training import VECTOR
+from patronage.models.training import LEFT_OUT, VECTOR
 from patronage.models.trees import TreeLearner
 from patronage.sources.files import checkpoint
 
-# Spark fits trees to the negative gradient of the squared error, which is this multiple of the residual.
-GRADIENT_SCALE = 2
-
-_MOST_ROUNDS_PER_BATCH = 25
-_BATCHES_PER_CHECKPOINT = 10
+_ROUNDS_PER_CHECKPOINT = 8
 
 
 def best_round(errors: Sequence[float], patience: int) -> int:
@@ -33,143 +35,129 @@ def best_round(errors: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _trees_of(model: Transformer) -> list:
-    return list(model._java_obj.trees())
-
-
-def _weighted_sum(trees: Sequence, weights: Sequence[float]) -> GBTRegressionModel:
-    """Fitted trees as one model. Spark ML has a public constructor for this, but only on the JVM side."""
+def _weighted_sum(trees: Sequence[RandomForestRegressionModel], weights: Sequence[float]) -> GBTRegressionModel:
+    """Single fitted trees as one model. Spark ML has a public constructor for this, but only on the JVM side."""
     gateway = SparkContext._gateway
     regression = gateway.jvm.org.apache.spark.ml.regression
     tree_array = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weight_array = gateway.new_array(gateway.jvm.double, len(weights))
-    tree_array[:], weight_array[:] = trees, weights
+    tree_array[:], weight_array[:] = [tree._java_obj.trees()[0] for tree in trees], weights
     model = regression.GBTRegressionModel("boosted_trees", tree_array, weight_array).setFeaturesCol(VECTOR)
     return GBTRegressionModel(model).setFeaturesCol(VECTOR)
 
 
-def _mean_as_tree(rows: DataFrame, label: str) -> Transformer:
-    """A single leaf that holds the mean label."""
-    leaf = RandomForestRegressor(featuresCol=VECTOR, labelCol=label, numTrees=1, maxDepth=0, bootstrap=False)
-    return leaf.fit(rows.select(label, array_to_vector(F.array(F.lit(0.0))).alias(VECTOR)))
+def _constant_tree(spark: SparkSession, value: float) -> RandomForestRegressionModel:
+    """A single leaf that holds the value."""
+    row = spark.range(1, numPartitions=1).select(F.lit(value), array_to_vector(F.array(F.lit(0.0))))
+    return RandomForestRegressor(numTrees=1, maxDepth=0, bootstrap=False).fit(row.toDF("label", "features"))
 
 
-@dataclass(frozen=True)
-class BoostingRun:
-    """A boosted model whose rounds can be examined and undone. Its first ``preamble`` trees are not rounds."""
+class Objective(NamedTuple):
+    """The best constant score, and the rest as SQL over a row's ``label`` and its current ``score``.
 
-    model: GBTRegressionModel
-    preamble: int = 0
+    The next tree is fitted to ``response`` with the row weight ``weight``. ``loss`` is the row's own loss.
+    """
 
-    def rmse_by_round(self, rows: DataFrame, label: str) -> list[float]:
-        """The error over the rows after each round, from one pass."""
-        labelled = rows.select(VECTOR, F.col(label).alias(self.model.getLabelCol()))
-        return [error**0.5 for error in self.model.evaluateEachIteration(labelled, "squared")[self.preamble :]]
+    start: float
+    response: str
+    weight: str
+    loss: str
 
-    def as_of(self, rounds: int) -> GBTRegressionModel:
-        """The model as it was after the given round, without fitting it again."""
-        model, kept = self.model, self.preamble + rounds
-        if kept >= model.getNumTrees:
-            return model
-        return _weighted_sum(_trees_of(model)[:kept], model.treeWeights[:kept])
 
+class BoostingRun(NamedTuple):
+    """The model as of its best round and, after each round, the mean loss of the fitted and the left-out rows."""
 
-@dataclass(frozen=True, kw_only=True)
-class BoostedRegressor(TreeLearner):
-    """Squared-error gradient boosting.
+    model: GBTRegressionModel
+    best_round: int
+    fitted_losses: list[float]
+    left_out_losses: list[float]
 
-    With ``patience``, each fold model stops once that many rounds bring no gain on the fold it leaves
-    out, and predicts as of its best round.
 
-    Spark's own booster gives the first tree full weight. That makes a handful of rounds useful, but the
-    later rounds never undo what that tree overfits. ``from_mean`` suits long runs: it starts at the mean
-    label and shrinks every tree. Rounds that together remove at most ``batch_step`` of the residual see
-    nearly the same one, so they are grown in the same passes; at 0, each round gets a fresh residual.
+@dataclass(frozen=True, kw_only=True)
+class Booster(TreeLearner):
+    """Boosted trees under the loss that a subclass defines.
+
+    With ``patience``, each fold model stops once that many rounds bring no gain on the fold it leaves out, and
+    predicts as of its best round.
     """
 
     rounds: int
     learning_rate: float = 0.1
     min_leaf: int = 20
     patience: int | None = None
-    from_mean: bool = False
-    batch_step: float = 0.2
-
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        run, errors = self.boost(rows, label, validation if self.patience else None, number)
-        return run.as_of(best_round(errors, self.patience)) if errors else run.model
-
-    def boost(
-        self, rows: DataFrame, label: str, validation: DataFrame | None, number: int = 0
-    ) -> tuple[BoostingRun, list[float]]:
-        """The run and, given validation rows, their RMSE after each round up to the stopping one."""
-        if self.from_mean:
-            run, errors = self._boost_from_mean(rows, label, validation, number)
-        else:
-            steps = {"maxIter": self.rounds, "stepSize": self.learning_rate / GRADIENT_SCALE}
-            run = BoostingRun(GBTRegressor(**steps, **self._spark_settings(label, number)).fit(rows))
-            errors = [] if validation is None else run.rmse_by_round(validation, label)
-        return run, errors[: self._last_round(errors)]
-
-    def _last_round(self, errors: Sequence[float]) -> int:
-        """The round at which boosting ends unless a later error is a new best."""
-        if not errors or self.patience is None:
-            return self.rounds
-        return min(self.rounds, best_round(errors, self.patience) + self.patience)
-
-    def _boost_from_mean(
-        self, rows: DataFrame, label: str, validation: DataFrame | None, number: int
-    ) -> tuple[BoostingRun, list[float]]:
-        def residuals(df: DataFrame, step: Transformer) -> DataFrame:
-            return step.transform(df).select(VECTOR, (F.col(label) - F.col("prediction")).alias(label))
-
-        rate, settings = self.learning_rate, self._spark_settings(label, number)
-        batch_size = max(1, min(_MOST_ROUNDS_PER_BATCH, int(self.batch_step / rate)))
-        step = _mean_as_tree(rows, label)
-        trees, weights, errors = _trees_of(step), [1.0], []
-        remaining = [df.select(VECTOR, label) for df in (rows, validation) if df is not None]
-
-        for batch, done in enumerate(range(0, self.rounds, batch_size), start=1):
-            if done >= self._last_round(errors):
-                break
-            remaining = [residuals(df, step) for df in remaining]
-            if batch % _BATCHES_PER_CHECKPOINT == 0:
-                remaining = [checkpoint(df) for df in remaining]
-            size = min(batch_size, self.rounds - done)
-            forest = RandomForestRegressor(numTrees=size, bootstrap=False, **settings).setSeed(settings["seed"] + done)
-            grown = _trees_of(forest.fit(remaining[0].withColumn(label, GRADIENT_SCALE * F.col(label))))
-            # Each round of a batch would have faced a residual that the rounds before it had shrunk.
-            shrunk = [rate * (1 - rate) ** earlier / GRADIENT_SCALE for earlier in range(size)]
-            step = _weighted_sum(grown, shrunk)
-            trees += grown
-            weights += shrunk
-            if validation is not None:
-                errors += BoostingRun(step).rmse_by_round(remaining[1], label)
-        return BoostingRun(_weighted_sum(trees, weights), preamble=1), errors
-
-
-class BoostedRate(BoostedRegressor):
-    """The probability of a 0/1 label, boosted under squared error.
-
-    Its mean matches the label's from the first round on. Spark's log-loss booster starts no lower than
-    0.12 and needs many rounds to come down to a rate of one or two percent.
-    """
 
-    predicts_rate = True
+    @abstractmethod
+    def objective(self, mean_label: float) -> Objective:
+        """The loss, for fitted rows whose labels have that mean."""
+
+    def fit_one(self, rows: DataFrame, label: str, number: int) -> Transformer:
+        return self.boost(rows, label, number).model
+
+    def boost(self, rows: DataFrame, label: str, number: int = 0) -> BoostingRun:
+        """Fit the rows of :meth:`TrainingSet.split_rows` round by round.
+
+        Each row's current score is cached in place of the one before and checkpointed now and then, so a late
+        round costs no more than an early one, and a lost executor costs a few rounds' predictions.
+        """
+        fitted, settings = f"NOT {LEFT_OUT}", self._spark_settings("response", number)
+        objective = self.objective(rows.where(fitted).agg(F.avg(label)).first()[0])
+        trees, fitted_losses, left_out_losses = [_constant_tree(rows.sparkSession, objective.start)], [], []
+        grower = RandomForestRegressor(numTrees=1, bootstrap=False, weightCol="weight", **settings)
+        targets = (VECTOR, f"{objective.response} AS response", f"{objective.weight} AS weight")
+        mean_losses = [f"avg({objective.loss}) FILTER (WHERE {part})" for part in (fitted, LEFT_OUT)]
+        advanced = f"score + {self.learning_rate!r}D * prediction AS score"
+
+        scored = rows.select(VECTOR, LEFT_OUT, F.col(label).alias("label"), F.lit(objective.start).alias("score"))
+        cached, best = [], 0
+        try:
+            for done in range(1, self.rounds + 1):
+                trees.append(grower.setSeed(settings["seed"] + done).fit(scored.where(fitted).selectExpr(*targets)))
+                scored = trees[-1].transform(scored).selectExpr(VECTOR, LEFT_OUT, "label", advanced)
+                scored = scored.persist() if done % _ROUNDS_PER_CHECKPOINT else checkpoint(scored)
+                cached.append(scored)
+                on_fitted, on_left_out = scored.selectExpr(*mean_losses).collect()[0]
+                while len(cached) > 1:
+                    cached.pop(0).unpersist()
+
+                fitted_losses.append(on_fitted)
+                if on_left_out is not None:
+                    left_out_losses.append(on_left_out)
+                best = best_round(left_out_losses, self.patience) if self.patience and left_out_losses else done
+                if done - best == self.patience:
+                    break
+        finally:
+            for frame in cached:
+                frame.unpersist()
+        model = _weighted_sum(trees[: best + 1], [1.0] + [float(self.learning_rate)] * best)
+        return BoostingRun(model, best, fitted_losses, left_out_losses)
+
+
+class BoostedRegressor(Booster):
+    """Boosting under squared error, from the mean label."""
+
+    def objective(self, mean_label: float) -> Objective:
+        return Objective(mean_label, response="label - score", weight="1D", loss="pow(label - score, 2)")
 
 
 @dataclass(frozen=True, kw_only=True)
-class BoostedClassifier(TreeLearner):
-    """Gradient boosting of a 0/1 label under log loss. ``balanced`` gives both classes equal total weight."""
+class BoostedClassifier(Booster):
+    """Boosting of a 0/1 label under log loss, from its log-odds. ``balanced`` gives both classes equal total weight.
+
+    Rows are weighted by the curvature of their loss, so each leaf takes a Newton step (Friedman, Hastie and
+    Tibshirani, 2000). A plain gradient step would barely move a chance of one percent.
+    """
+
+    predicts_log_odds = True
 
-    rounds: int
-    learning_rate: float = 0.1
-    min_leaf: int = 20
     balanced: bool = False
 
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        booster = GBTClassifier(maxIter=self.rounds, stepSize=self.learning_rate, **self._spark_settings(label, number))
-        if self.balanced:
-            share = rows.agg(F.avg(label)).first()[0]
-            rows = rows.withColumn("_weight", F.when(F.col(label) == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
-            booster.setWeightCol("_weight")
-        return booster.fit(rows)
+    def objective(self, mean_label: float) -> Objective:
+        chance = "1 / (1 + exp(-score))"
+        curvature = f"greatest({chance} * (1 - {chance}), 1e-9D)"
+        class_weight = f"0.5D / if(label = 1, {mean_label!r}D, 1 - {mean_label!r}D)" if self.balanced else "1D"
+        return Objective(
+            start=0.0 if self.balanced else math.log(mean_label / (1 - mean_label)),
+            response=f"(label - {chance}) / {curvature}",
+            weight=f"{class_weight} * {curvature}",
+            loss=f"{class_weight} * (greatest(score, 0) + log1p(exp(-abs(score))) - label * score)",
+        )

@@ -1,11 +1,11 @@
-"""The models' full-size settings and search spaces, and the ceilings that scale a run down."""
+"""The models' full-size settings and search spaces, and the ceilings with which a caller can shorten a run."""
 
 import datetime as dt
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from patronage.domain import DEFAULT_AS_OF, DEFAULT_SEED
-from patronage.models.boosting import BoostedClassifier, BoostedRate, BoostedRegressor
+from patronage.models.boosting import BoostedClassifier, BoostedRegressor
 from patronage.models.linear import LeastSquares
 from patronage.models.search import Bounds
 from patronage.models.trees import Forest, TreeLearner
@@ -16,7 +16,10 @@ LOYALTY_BOOSTER = BoostedRegressor(
     rounds=10_000, patience=200, learning_rate=0.01, max_depth=7, min_leaf=42, feature_share=0.567
 )
 LOW_RISK_BOOSTER = BoostedRegressor(rounds=993, patience=200, max_depth=8, min_leaf=141, feature_share=0.72)
-RARE_SCORER = BoostedRate(rounds=747, max_depth=9, min_leaf=15, feature_share=0.72)
+RARE_SCORER = BoostedClassifier(rounds=747, learning_rate=0.01, max_depth=9, min_leaf=15, feature_share=0.72)
+
+CLASSIFIER, LOW_RISK, STACK = "classifier", "low_risk", "stack"
+BOOSTERS = {CLASSIFIER: RARE_SCORER, LOW_RISK: LOW_RISK_BOOSTER, STACK: LOYALTY_BOOSTER}
 
 BASELINE_RIDGE = LeastSquares(penalty=0.0001)
 BASELINE_FOREST = Forest(trees=500, max_depth=10, min_split=8)
@@ -24,6 +27,7 @@ BASELINE_BOOSTER = BoostedRegressor(rounds=2_500, learning_rate=0.0001, max_dept
 
 RIDGE_EXPONENTS = tuple(range(-6, 6))
 
+SEARCH_LEARNING_RATE = 0.01
 RANDOM_TRIALS = 10
 FOREST_GRID = {
     "trees": (10, 50, 100, 150, 250, 500),
@@ -59,7 +63,7 @@ FOREST_SPACE = SearchSpace(
     guided_trials=30,
 )
 RARE_CLASSIFIER_SPACE = SearchSpace(
-    BoostedClassifier(rounds=750, max_depth=10, learning_rate=0.01, balanced=True),
+    BoostedClassifier(rounds=750, max_depth=10, learning_rate=SEARCH_LEARNING_RATE, balanced=True),
     {
         "rounds": (10, 750),
         "max_depth": (4, 10),
@@ -70,7 +74,7 @@ RARE_CLASSIFIER_SPACE = SearchSpace(
     guided_trials=30,
 )
 LOW_RISK_SPACE = SearchSpace(
-    BoostedRegressor(rounds=1000, max_depth=10, learning_rate=0.01),
+    BoostedRegressor(rounds=1000, max_depth=10, learning_rate=SEARCH_LEARNING_RATE),
     {
         "rounds": (10, 1000),
         "max_depth": (4, 10),
@@ -81,6 +85,19 @@ LOW_RISK_SPACE = SearchSpace(
     guided_trials=20,
 )
 
+_SPLIT_GAIN = {"min_split_gain": (0.0, 0.05)}
+_BOOSTED_FOREST_BOUNDS = {name.replace("trees", "rounds"): bounds for name, bounds in FOREST_SPACE.bounds.items()}
+# The searches whose winners go straight into training.
+TUNING_SPACES = {
+    CLASSIFIER: SearchSpace(
+        replace(RARE_CLASSIFIER_SPACE.learner, balanced=False),
+        RARE_CLASSIFIER_SPACE.bounds | _SPLIT_GAIN,
+        RARE_CLASSIFIER_SPACE.guided_trials,
+    ),
+    LOW_RISK: replace(LOW_RISK_SPACE, bounds=LOW_RISK_SPACE.bounds | _SPLIT_GAIN),
+    STACK: replace(FOREST_SPACE, learner=LOW_RISK_SPACE.learner, bounds=_BOOSTED_FOREST_BOUNDS | _SPLIT_GAIN),
+}
+
 
 def _at_most(size: int, ceiling: int | None) -> int:
     return size if ceiling is None else min(size, ceiling)
@@ -88,15 +105,20 @@ def _at_most(size: int, ceiling: int | None) -> int:
 
 @dataclass(frozen=True)
 class Settings:
-    """What all model jobs share. A ceiling of None leaves that size as the presets give it."""
+    """What all model jobs share. A ceiling lowers a count and changes nothing else; by default there is none.
+
+    ``max_search_rounds`` is the upper limit of the rounds that Bayesian searches try. ``tuned`` names a folder of
+    winning settings from such searches, to be used in place of the presets.
+    """
 
     as_of: dt.date = DEFAULT_AS_OF
     seed: int = DEFAULT_SEED
     max_rounds: int | None = None
     max_trees: int | None = None
+    max_search_rounds: int | None = None
     max_random_trials: int | None = None
     max_guided_trials: int | None = None
-    boost_from_mean: bool = True
+    tuned: str | None = None
 
     @property
     def random_trials(self) -> int:
@@ -106,20 +128,17 @@ class Settings:
         """The learner with this seed, and no more trees or rounds than the ceilings allow."""
         if isinstance(learner, Forest):
             return replace(learner, seed=self.seed, trees=_at_most(learner.trees, self.max_trees))
-        if isinstance(learner, BoostedRegressor):
-            learner = replace(learner, from_mean=self.boost_from_mean)
         return replace(learner, seed=self.seed, rounds=_at_most(learner.rounds, self.max_rounds))
 
     def sized_space(self, space: SearchSpace) -> SearchSpace:
-        """The search space under the ceilings. They lower its upper bounds, but never below its lower ones."""
-        ceilings = {"trees": self.max_trees, "rounds": self.max_rounds}
-        bounds = {
-            name: (low, max(low, _at_most(high, ceilings.get(name)))) for name, (low, high) in space.bounds.items()
-        }
+        """The search space under the ceilings. Fails if one of them would leave nothing to search."""
+        ceilings = {"trees": self.max_trees, "rounds": self.max_search_rounds}
+        bounds = {name: (low, _at_most(high, ceilings.get(name))) for name, (low, high) in space.bounds.items()}
+        for name in ceilings.keys() & bounds.keys():
+            if bounds[name][1] < bounds[name][0] + 2:
+                raise ValueError(f"to search the {name}, their ceiling must be at least {bounds[name][0] + 2}")
         trials = _at_most(space.guided_trials, self.max_guided_trials)
-        return SearchSpace(self.sized(space.learner), bounds, trials)
+        return SearchSpace(replace(space.learner, seed=self.seed), bounds, trials)
 
 
 FULL_SIZE = Settings()
-# Every card, feature and fold, but few trees. Five shrunken trees would barely move from the mean.
-QUICK = Settings(max_rounds=5, max_trees=20, max_random_trials=3, max_guided_trials=2, boost_from_mean=False)

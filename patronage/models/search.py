@@ -78,15 +78,20 @@ def expected_improvement(tried: np.ndarray, losses: np.ndarray, candidates: np.n
 def bayesian_search(
     loss_of: Callable[[dict], float], bounds: Bounds, guided_trials: int, seed: int, random_trials: int = 2
 ) -> list[Trial]:
-    """Try random settings first, then each time the settings of highest expected improvement."""
+    """Try random settings first, then each time the settings of highest expected improvement.
+
+    The random trials form a Latin hypercube: each draws every setting from another slice of its range.
+    """
     generator = np.random.default_rng(seed)
     low, high = np.array(list(bounds.values()), dtype=float).T
     whole = np.array([isinstance(lowest, int) and isinstance(highest, int) for lowest, highest in bounds.values()])
     width = np.where(high > low, high - low, 1.0)
+    slices = np.column_stack([generator.permutation(random_trials) for _ in bounds])
     trials: list[Trial] = []
     for number in range(random_trials + guided_trials):
         guided = number >= random_trials
-        candidates = generator.uniform(low, high, (_CANDIDATES if guided else 1, len(bounds)))
+        shares = generator.random((_CANDIDATES if guided else 1, len(bounds)))
+        candidates = low + (high - low) * (shares if guided else (slices[number] + shares) / random_trials)
         candidates = np.where(whole, np.trunc(candidates), candidates)
         choice = 0
         if guided:

@@ -1,4 +1,4 @@
-"""Saving and loading model sets, together with their feature order."""
+"""Saving and loading model sets, together with their feature order and settings."""
 
 from pyspark.ml import classification, regression
 from pyspark.sql import SparkSession
@@ -27,7 +27,7 @@ def save_models(spark: SparkSession, models: ModelSet, folder: str) -> None:
     manifest = files.join_path(folder, _MANIFEST)
     files.write_json(spark, manifest, None)
     members = map_together(spark, save_member, range(len(models.members)))
-    files.write_json(spark, manifest, {"features": models.features, "members": members})
+    files.write_json(spark, manifest, {"features": models.features, "settings": models.settings, "members": members})
 
 
 def _load_model(spark: SparkSession, path: str, kind: str, **state) -> Model:
@@ -38,18 +38,29 @@ def _load_model(spark: SparkSession, path: str, kind: str, **state) -> Model:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"the saved model {path} is missing")
     model_class = getattr(regression, state["class"], None) or getattr(classification, state["class"])
-    return SparkModel(model_class.read().session(spark).load(path), state["is_rate"])
+    return SparkModel(model_class.read().session(spark).load(path), state["is_log_odds"])
 
 
-def load_models(spark: SparkSession, folder: str) -> ModelSet:
-    """Load what ``save_models`` wrote."""
+def _read_manifest(spark: SparkSession, folder: str) -> dict:
     manifest = files.read_json(spark, files.join_path(folder, _MANIFEST))
     if manifest is None:
         raise FileNotFoundError(f"no models are saved in {folder}")
+    return manifest
+
+
+def saved_settings(spark: SparkSession, folder: str) -> dict | None:
+    """The settings that a saved set was fitted with."""
+    return _read_manifest(spark, folder)["settings"]
+
+
+def load_models(spark: SparkSession, folder: str) -> ModelSet:
+    """Load what ``save_models`` wrote."""
+    manifest = _read_manifest(spark, folder)
 
     def load_member(number: int) -> tuple[Split | None, Model]:
         member = manifest["members"][number]
         split = Split(*member["split"]) if member["split"] else None
         return split, _load_model(spark, member_path(folder, number), **member["model"])
 
-    return ModelSet(manifest["features"], map_together(spark, load_member, range(len(manifest["members"]))))
+    members = map_together(spark, load_member, range(len(manifest["members"])))
+    return ModelSet(manifest["features"], members, manifest["settings"])

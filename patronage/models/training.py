@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol, TypeVar
 
 from pyspark.ml.functions import array_to_vector
@@ -20,13 +20,15 @@ from patronage.sources.files import checkpoint
 
 # The two forms in which models read a row's features: a Spark ML vector, or an array of doubles.
 VECTOR, VALUES = "_vector", "_values"
+# Marks the rows of the fold that a split leaves out.
+LEFT_OUT = "_left_out"
 
 Cell = TypeVar("Cell")
 
 _UNUSED = -1
 _GRID = 2.0**30
 # Every task of a tree fit sends a full set of split statistics, so a task should have many rows to add up.
-_FEWEST_ROWS_PER_TASK = 2_000
+_FEWEST_ROWS_PER_TASK = 2_500
 _MOST_ROWS_PER_TASK = 100_000
 
 
@@ -85,14 +87,18 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Models over one ordered list of features, each with the split that it was fitted on."""
+    """Models over one ordered list of features, each with the split that it was fitted on.
+
+    Tree models also have the ``settings`` of their learner.
+    """
 
     features: list[str]
     members: list[tuple[Split | None, Model]]
+    settings: dict | None = None
 
     def only(self, splits: Sequence[Split | None]) -> ModelSet:
         """The members that were fitted on the given splits."""
-        return ModelSet(self.features, [member for member in self.members if member[0] in splits])
+        return replace(self, members=[member for member in self.members if member[0] in splits])
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the mean prediction of the members that were not fitted on the row."""
@@ -133,6 +139,11 @@ def predict_all(df: DataFrame, outputs: Mapping[str, ModelSet], keep: Sequence[s
     return df.drop(*forms)
 
 
+def _tasks_for(rows: int) -> int:
+    """Tasks and their rows grow together until the tasks are full."""
+    return math.ceil(max(1, math.sqrt(rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
+
+
 class TrainingSet:
     """Rows with features, a label and fold columns, prepared once for any number of fits.
 
@@ -168,7 +179,8 @@ class TrainingSet:
     def fit(self, learner: Learner, splits: Sequence[Split | None] | None = None) -> ModelSet:
         """Fit one model per split: by default per fold, or one on all labelled rows if there are no folds."""
         splits = list(splits or splits_of(*self.assignments) or [None])
-        return ModelSet(self.features, list(zip(splits, learner.fit(self, splits), strict=True)))
+        members = list(zip(splits, learner.fit(self, splits), strict=True))
+        return ModelSet(self.features, members, getattr(learner, "settings", None))
 
     def predictions(self, **outputs: ModelSet) -> DataFrame:
         """All rows with their out-of-fold predictions, under the given names."""
@@ -183,26 +195,20 @@ class TrainingSet:
         """All rows with their features as ``VECTOR``, checkpointed.
 
         Trees break ties by the order of their rows. That order is fixed here by the labelled keys alone, so
-        the same cards give the same models on a cluster of the same size, whatever else is scored.
+        the same cards give the same models on any cluster, whatever else is scored.
         """
         with self._preparing:
             if self._vectors is None:
                 rows = self.rows.select(*self._others, feature_vector(self.features).alias(VECTOR))
-                tasks = self._tasks(self.rows.where(F.isnotnull(self.label)).count())
+                tasks = _tasks_for(self.rows.where(F.isnotnull(self.label)).count())
                 self._vectors = checkpoint(rows.repartition(tasks, self.key).sortWithinPartitions(self.key))
         return self._vectors
 
-    def fitted_rows(self, split: Split | None, concurrent_fits: int = 1) -> DataFrame:
-        """A split's labelled vectors, in as many partitions as its share of the cluster can use."""
-        rows = self.vectors().where(F.isnotnull(self.label))
-        if split is not None:
-            rows = rows.where(F.col(split.column) != split.fold)
-        return rows.coalesce(self._tasks(self.labels(split).rows, concurrent_fits))
-
-    def left_out_rows(self, split: Split) -> DataFrame:
-        """The labelled vectors of the fold that a split leaves out."""
-        rows = self.vectors().where(F.isnotnull(self.label) & (F.col(split.column) == split.fold))
-        return rows.coalesce(1 + self.labels(split, left_out=True).rows // _MOST_ROWS_PER_TASK)
+    def split_rows(self, split: Split | None) -> DataFrame:
+        """The labelled vectors of a split and, marked as ``LEFT_OUT``, those of the fold that it leaves out."""
+        left_out = F.lit(False) if split is None else F.col(split.column) == split.fold
+        rows = self.vectors().where(F.isnotnull(self.label) & left_out.isNotNull())
+        return rows.select(VECTOR, self.label, left_out.alias(LEFT_OUT))
 
     def labels(self, split: Split | None, left_out: bool = False) -> LabelSummary:
         """The number and range of the labels in a split, or in the fold that it leaves out."""
@@ -226,10 +232,6 @@ class TrainingSet:
                 self._moments = grouped_moments(self._labelled(self.rows), columns, self._fold_columns)
         return pool_moments(self._cells(self._moments, split, left_out), len(self.features) + 1)
 
-    def _tasks(self, rows: int, concurrent_fits: int = 1) -> int:
-        cores = self.spark.sparkContext.defaultParallelism / concurrent_fits
-        return math.ceil(max(1, min(cores, rows / _FEWEST_ROWS_PER_TASK), rows / _MOST_ROWS_PER_TASK))
-
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.isnotnull(self.label)).fillna(_UNUSED, self._fold_columns)
 

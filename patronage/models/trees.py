@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar
 
 from pyspark.ml import Estimator, Transformer
@@ -15,9 +15,9 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.concurrency import cache_slot, concurrent_jobs, map_together
+from patronage.concurrency import cache_slot, map_together
 from patronage.domain import DEFAULT_SEED
-from patronage.models.training import VECTOR, Model, Split, TrainingSet
+from patronage.models.training import LEFT_OUT, VECTOR, Model, Split, TrainingSet
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,13 @@ class ConstantModel:
 class SparkModel:
     """A fitted Spark ML model.
 
-    A classifier predicts the probability of class 1. So does a regressor marked ``is_rate``, whose
-    prediction is then kept within 0 and 1.
+    A classifier predicts the probability of class 1. So does a regressor whose own output ``is_log_odds``.
     """
 
     reads: ClassVar[str] = VECTOR
 
     model: Transformer
-    is_rate: bool = False
+    is_log_odds: bool = False
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         model = self.model
@@ -54,37 +53,31 @@ class SparkModel:
             columns = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
             return model.transform(df, columns).withColumn(output, vector_to_array(F.col(output))[1])
         scored = model.transform(df, {model.predictionCol: output})
-        if self.is_rate:
-            return scored.withColumn(output, F.least(F.greatest(output, F.lit(0.0)), F.lit(1.0)))
-        return scored
+        return scored.withColumn(output, 1 / (1 + F.exp(-F.col(output)))) if self.is_log_odds else scored
 
     def save(self, path: str) -> dict:
         self.model.write().overwrite().save(path)
-        return {"kind": "spark", "class": type(self.model).__name__, "is_rate": self.is_rate}
+        return {"kind": "spark", "class": type(self.model).__name__, "is_log_odds": self.is_log_odds}
 
 
 class VectorLearner(ABC):
     """A learner that fits Spark ML models. The splits of a training set are fitted side by side."""
 
-    predicts_rate: ClassVar[bool] = False
+    predicts_log_odds: ClassVar[bool] = False
 
     @abstractmethod
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        """Fit the ``number``-th model of a set; ``validation`` is the fold it leaves out, if any."""
+    def fit_one(self, rows: DataFrame, label: str, number: int) -> Transformer:
+        """Fit the ``number``-th model of a set on the rows that are not ``LEFT_OUT``."""
 
     def fit(self, training: TrainingSet, splits: Sequence[Split | None]) -> list[Model]:
-        at_once = min(len(splits), concurrent_jobs(training.spark))
-
         def fit_split(number: int) -> Model:
             split = splits[number]
             labels = training.labels(split)
             if labels.lowest == labels.highest:
                 return ConstantModel(float(labels.lowest))
-            validated = split is not None and training.labels(split, left_out=True).rows > 0
-            validation = training.left_out_rows(split) if validated else None
             with cache_slot(training.spark):
-                fitted = self.fit_one(training.fitted_rows(split, at_once), training.label, validation, number)
-            return SparkModel(fitted, self.predicts_rate)
+                fitted = self.fit_one(training.split_rows(split), training.label, number)
+            return SparkModel(fitted, self.predicts_log_odds)
 
         return map_together(training.spark, fit_split, range(len(splits)))
 
@@ -95,21 +88,29 @@ class SparkLearner(VectorLearner):
 
     estimator: Estimator
 
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
-        return self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(label).fit(rows)
+    def fit_one(self, rows: DataFrame, label: str, number: int) -> Transformer:
+        return self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(label).fit(rows.where(~F.col(LEFT_OUT)))
 
 
 @dataclass(frozen=True, kw_only=True)
 class TreeLearner(VectorLearner):
-    """The settings that forests and boosted trees share. Features are drawn anew for every node."""
+    """The settings that forests and boosted trees share. Features are drawn anew for every node.
+
+    A node is split only if that lowers the mean squared error within it by at least ``min_split_gain``.
+    """
 
     max_depth: int
     min_leaf: int = 1
     feature_share: float = 1.0
     row_share: float = 1.0
+    min_split_gain: float = 0.0
     max_bins: int = 32
     seed: int = DEFAULT_SEED
 
+    @property
+    def settings(self) -> dict:
+        return asdict(self)
+
     def _spark_settings(self, label: str, number: int) -> dict:
         return {
             "featuresCol": VECTOR,
@@ -118,6 +119,7 @@ class TreeLearner(VectorLearner):
             "minInstancesPerNode": self.min_leaf,
             "featureSubsetStrategy": str(float(self.feature_share)),
             "subsamplingRate": self.row_share,
+            "minInfoGain": self.min_split_gain,
             "maxBins": self.max_bins,
             # Spark adds the tree's number to the seed, so the models' seeds lie far apart.
             "seed": self.seed + number * 1_000_003,
@@ -135,7 +137,7 @@ class Forest(TreeLearner):
     min_split: int = 2
     feature_share: float = 1 / 3
 
-    def fit_one(self, rows: DataFrame, label: str, validation: DataFrame | None, number: int) -> Transformer:
+    def fit_one(self, rows: DataFrame, label: str, number: int) -> Transformer:
         settings = self._spark_settings(label, number)
         settings["minInstancesPerNode"] = max(self.min_leaf, math.ceil(self.min_split / 2))
-        return RandomForestRegressor(numTrees=self.trees, **settings).fit(rows)
+        return RandomForestRegressor(numTrees=self.trees, **settings).fit(rows.where(~F.col(LEFT_OUT)))

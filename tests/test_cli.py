@@ -14,13 +14,12 @@ def test_every_job_says_what_it_does():
 
 
 def test_options_follow_the_jobs_parameters():
-    arguments = "score_cards --input in --model saved --full-size --max-rounds 9 --as-of 2019-02-03"
+    arguments = "score_cards --input in --model saved --max-rounds 9 --as-of 2019-02-03"
     assert vars(cli.build_parser().parse_args(arguments.split())) == {
         "job": "score_cards",
         "input": "in",
         "output": None,
         "model": "saved",
-        "full_size": True,
         "max_rounds": 9,
         "as_of": dt.date(2019, 2, 3),
     }

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from patronage.models import search
 from patronage.models.blend import gather_scores
-from patronage.models.boosting import BoostedClassifier, BoostedRate, BoostedRegressor, best_round
+from patronage.models.boosting import BoostedClassifier, BoostedRegressor, best_round
 from patronage.models.importance import split_gains
 from patronage.models.linear import BayesianRidge, LeastSquares, out_of_fold_rmse
-from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOYALTY_BOOSTER, Settings
+from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOW_RISK_SPACE, LOYALTY_BOOSTER, Settings
 from patronage.models.store import load_models, save_models
 from patronage.models.training import Split, TrainingSet, feature_vector
 from patronage.models.trees import Forest, SparkLearner
@@ -114,10 +114,12 @@ def test_the_label_cannot_be_a_feature(training):
         BayesianRidge(),
         Forest(trees=3, max_depth=3),
         BoostedRegressor(rounds=2, max_depth=3, patience=1),
-        BoostedRate(rounds=3, max_depth=2, from_mean=True),
+        BoostedClassifier(rounds=3, max_depth=2),
     ],
 )
 def test_saving_and_loading_keeps_predictions(spark, training, tmp_path, learner):
+    classes = training.rows.withColumn("y", F.expr("int(y > 2)"))
+    training = TrainingSet(classes, FEATURES, "y", training.assignments, "id")
     models = training.fit(learner)
     save_models(spark, models, str(tmp_path))
     loaded = load_models(spark, str(tmp_path))
@@ -136,11 +138,10 @@ def test_best_round_ignores_what_comes_after_patience_ran_out():
     assert best_round([1, 2], patience=200) == 1
 
 
-@pytest.mark.parametrize("from_mean", [False, True])
-def test_an_overfitting_booster_is_cut_back_to_its_best_round(training, from_mean):
+def test_an_overfitting_booster_is_cut_back_to_its_best_round(training):
     split = Split("fold", 0)
-    booster = BoostedRegressor(rounds=12, patience=1, max_depth=2, min_leaf=1, learning_rate=1.0, from_mean=from_mean)
-    _, errors = booster.boost(training.fitted_rows(split), "y", training.left_out_rows(split))
+    booster = BoostedRegressor(rounds=12, patience=1, max_depth=2, min_leaf=1, learning_rate=1.0)
+    errors = np.sqrt(booster.boost(training.split_rows(split), "y").left_out_losses)
     best = int(np.argmin(errors)) + 1
     assert len(errors) == best + 1 < 12
 
@@ -150,19 +151,74 @@ def test_an_overfitting_booster_is_cut_back_to_its_best_round(training, from_mea
     assert np.sqrt(np.nanmean((stopped[:240] - Y) ** 2)) == pytest.approx(errors[best - 1])
 
 
-@pytest.mark.parametrize("batch_step", [0.0, 0.5])
-def test_boosting_from_the_mean_closes_the_gap_at_the_learning_rate(training, batch_step):
-    halves = TrainingSet(training.rows.withColumn("a", F.signum("a")), ["a"], "y", key="id")
-    booster = BoostedRegressor(rounds=11, max_depth=1, learning_rate=0.1, from_mean=True, batch_step=batch_step)
-    half_means = np.where(X[:, 0] > 0, Y[X[:, 0] > 0].mean(), Y[X[:, 0] < 0].mean())
-    expected = half_means + 0.9**11 * (Y.mean() - half_means)
-    np.testing.assert_allclose(predictions(halves, halves.fit(booster))[:240], expected)
+def plain_tree(x, response, weight, depth):
+    """The fitted values of a tree that tries every split with at least 20 rows a side."""
 
+    def error(side):
+        return weight[side] @ (response[side] - np.average(response[side], weights=weight[side])) ** 2
 
-@pytest.mark.parametrize(
-    "learner", [BoostedRate(rounds=2, max_depth=2), BoostedClassifier(rounds=2, max_depth=2, balanced=True)]
-)
-def test_classifiers_give_probabilities_even_from_one_class(training, learner):
+    fitted = np.full(len(x), np.average(response, weights=weight))
+    sides = [values <= cut for values in x.T for cut in np.unique(values) if 20 <= (values <= cut).sum() <= len(x) - 20]
+    if depth and sides:
+        left = min(sides, key=lambda side: error(side) + error(~side))
+        for side in (left, ~left):
+            fitted[side] = plain_tree(x[side], response[side], weight[side], depth - 1)
+    return fitted
+
+
+def with_few_values(training, label="y"):
+    """Features of so few values that Spark tries every split too."""
+    rows = training.rows.withColumns({name: F.floor(2 * F.col(name)) for name in FEATURES} | {"y": F.expr(label)})
+    return TrainingSet(rows, FEATURES, "y", key="id")
+
+
+def test_boosting_equals_the_computation_round_by_round(spark, training):
+    expected, coarse = np.full(240, Y.mean()), with_few_values(training)
+    for _ in range(10):
+        expected += 0.3 * plain_tree(np.floor(2 * X), Y - expected, np.ones(240), depth=3)
+    cached = set(spark._jsc.getPersistentRDDs())
+    models = coarse.fit(BoostedRegressor(rounds=10, max_depth=3, learning_rate=0.3))
+    np.testing.assert_allclose(predictions(coarse, models)[:240], expected)
+    assert set(spark._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_classifier_takes_newton_steps_from_the_log_odds(training, balanced):
+    label, coarse = (Y > 4).astype(int), with_few_values(training, "int(y > 4)")
+    weight = 1 / np.bincount(label)[label] if balanced else np.ones(240)
+    odds = np.full(240, (weight @ label) / (weight @ (1 - label)))
+    for _ in range(3):
+        chance = odds / (1 + odds)
+        curvature = chance * (1 - chance)
+        odds *= np.exp(0.3 * plain_tree(np.floor(2 * X), (label - chance) / curvature, weight * curvature, depth=2))
+    models = coarse.fit(BoostedClassifier(rounds=3, max_depth=2, learning_rate=0.3, balanced=balanced))
+    np.testing.assert_allclose(predictions(coarse, models)[:240], odds / (1 + odds))
+
+
+def test_a_tiny_learning_rate_barely_leaves_the_mean(training):
+    models = training.fit(BoostedRegressor(rounds=5, max_depth=8, learning_rate=0.0001), [None])
+    assert 0.999 * Y.std() < np.sqrt(np.mean((predictions(training, models)[:240] - Y) ** 2)) < Y.std()
+
+
+def test_no_split_gains_less_than_the_minimum(spark, training, tmp_path):
+    gains = {}
+    for least in (0.0, 1.0):
+        models = training.fit(BoostedRegressor(rounds=1, max_depth=4, min_split_gain=least), [None])
+        save_models(spark, models, str(tmp_path / str(least)))
+        nodes = spark.read.parquet(str(tmp_path / str(least) / "model_0/data")).select("nodeData.*")
+        gains[least] = column(nodes.where("leftChild >= 0"), "gain")
+    assert min(gains[0.0]) < 1.0 <= min(gains[1.0])
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(2500, 1), (10_000, 2), (250_000, 10)])
+def test_training_partitions_follow_the_row_count_alone(spark, rows, tasks):
+    table = spark.range(rows).selectExpr("id", "id AS a", "id AS y")
+    assert TrainingSet(table, ["a"], "y", key="id").split_rows(None).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("balanced", [False, True])
+def test_classifiers_give_probabilities_even_from_one_class(training, balanced):
+    learner = BoostedClassifier(rounds=2, max_depth=2, learning_rate=0.5, balanced=balanced)
     labelled = training.rows.withColumn("y", ((F.col("a") > 0) & (F.col("fold") == 0)).cast("int"))
     classes = TrainingSet(labelled, FEATURES, "y", training.assignments, key="id")
     chances = predictions(classes, classes.fit(learner))[:240]
@@ -170,9 +226,8 @@ def test_classifiers_give_probabilities_even_from_one_class(training, learner):
     assert chances[(FOLD > 0) & (X[:, 0] > 0)].mean() > chances[(FOLD > 0) & (X[:, 0] < 0)].mean() + 0.3
 
 
-@pytest.mark.parametrize("from_mean", [False, True])
-def test_gains_add_up_to_the_reduction_in_squared_error(spark, training, tmp_path, from_mean):
-    models = training.fit(BoostedRegressor(rounds=3, max_depth=2, learning_rate=1.0, from_mean=from_mean), [None])
+def test_gains_add_up_to_the_reduction_in_squared_error(spark, training, tmp_path):
+    models = training.fit(BoostedRegressor(rounds=3, max_depth=2, learning_rate=1.0), [None])
     save_models(spark, models, str(tmp_path))
     (gains,) = split_gains(spark, models, str(tmp_path))
     reduction = ((Y - Y.mean()) ** 2).sum() - ((Y - predictions(training, models)[:240]) ** 2).sum()
@@ -202,9 +257,11 @@ def test_guided_trials_beat_as_many_random_ones():
 
 
 def test_ceilings_only_ever_shrink_a_run():
-    assert FULL_SIZE.sized(LOYALTY_BOOSTER).rounds == 10_000
-    assert Settings(max_rounds=50).sized(LOYALTY_BOOSTER).rounds == 50
-    assert Settings(max_trees=3).sized_space(FOREST_SPACE).bounds["trees"] == (10, 10)
+    assert FULL_SIZE.sized(LOYALTY_BOOSTER) == LOYALTY_BOOSTER and FULL_SIZE.sized_space(FOREST_SPACE) == FOREST_SPACE
+    assert Settings(max_rounds=50).sized(LOYALTY_BOOSTER) == replace(LOYALTY_BOOSTER, rounds=50)
+    assert Settings(max_rounds=5, max_search_rounds=30).sized_space(LOW_RISK_SPACE).bounds["rounds"] == (10, 30)
+    with pytest.raises(ValueError, match="at least 12"):
+        Settings(max_trees=10).sized_space(FOREST_SPACE)
 
 
 def test_blend_inputs_need_exactly_one_score_per_card(spark):
