@@ -73,7 +73,7 @@ def column(df: DataFrame, name: str) -> list:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [name for name in table.column_names if not pa.types.is_floating(table[name].type)]
-    keys = {name: table[name] for name in exact}
+    keys = {name: table[name] for name in exact if not pa.types.is_list(table[name].type)}
     keys |= {name: pc.round(table[name], 5) for name in table.column_names if name not in exact}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 

@@ -107,11 +107,12 @@ def test_pruning_report_names_the_earliest_kept_rival(spark, odd_dir, output_for
     assert report[219].target_r == pytest.approx(train.clv.corr(train.target))
 
 
-def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, table, odd_dir):
+def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, table, odd_dir, small_dir):
     tables = Tables(spark, odd_dir)
-    statistics = FeatureState.load(table.work.section("state")).periods.statistics
-    # Without fill values every column may be null, which takes the most state.
-    per_period = PeriodState(dict.fromkeys(PERIODS, {}), statistics).features(tables.periods(), DEFAULT_AS_OF)
+    amounts = FeatureState.load(table.work.section("state")).periods.category_amounts
+    # Without fill values every column may be null, and with the sample's many codes that takes the most state.
+    unfilled = PeriodState(dict.fromkeys(PERIODS, {}), amounts)
+    per_period = unfilled.features(Tables(spark, small_dir).periods(), DEFAULT_AS_OF)
     visits = merchants.count_visits(tables.transactions())
     by_merchant = merchants.merchant_measures(visits, tables.read("merchants"), {})
     for features, telltale in ((per_period, "partial_bit_or"), (by_merchant, "partial_regr_sxy")):
