@@ -1,6 +1,7 @@
 """Token ids of whole documents, from a file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,8 +21,10 @@ from patronage.llm.words import Words
 ID_TYPE = "<u4"
 
 _CACHE_BYTES = 48 * MEGABYTE
-_PORTION_BYTES = 4 * MEGABYTE
-_WORDS_PER_CALL = 256
+_PORTION_BYTES = 8 * MEGABYTE
+# A word of Latin-1 letters, which no normal form composes with each other, and perhaps a stop or a comma.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
 _SPACING_PROBE = " It's  two\twords,\n\nor 34 more ?\r\n"
 
 
@@ -37,16 +40,23 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts.
 
     A tokenizer that drops white space encodes each word on its own. Its ids are then remembered by word, up to a
-    fixed size, which spares most calls. Any other tokenizer is given the whole texts.
+    fixed size, which spares most calls. If it also prepares plain words letter by letter, new ones go straight to
+    its model, which is three times as fast. Both are tried out first; any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         added = self._tokenizer.get_added_tokens_decoder().values()
         ignores_spacing = self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
         self.by_word = ignores_spacing and all(token.content.split() == [token.content] for token in added)
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _PLAIN_LETTERS}
+        self._endings = {ending: self._ids(ending) for ending in ("", ".", ",")}
+        probes = [*_PLAIN_LETTERS, *(_PLAIN_LETTERS + ending for ending in self._endings)]
+        spelled_alike = all(self._plain_ids(word) == self._ids(word) for word in probes)
+        self.by_letter = spelled_alike and all(token.content.strip(f"{_PLAIN_LETTERS}.,") for token in added)
         self._known = pa.table({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +72,18 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _plain_ids(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._endings[plain[2]]
+        return self._ids(word)
+
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         known = self._known.filter(pc.is_in(self._known["word"], words))
         unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
@@ -72,13 +94,11 @@ class Encoder:
         return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
 
     def _tokenize(self, words: list[str]) -> pa.Array:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return pack(np.array(ids, ID_TYPE), offsets_of(counts))
+        ids, offsets = [], [0]
+        for of_word in map(self._plain_ids if self.by_letter else self._ids, words):
+            ids += of_word
+            offsets.append(len(ids))
+        return pack(np.array(ids, ID_TYPE), np.array(offsets))
 
 
 @lru_cache(maxsize=1)

@@ -23,10 +23,10 @@ from tests.llm.samples import keyed
 def test_remembering_words_never_changes_the_ids(name, by_word):
     definition = Path(tokenizer_file(name)).read_text(encoding="utf-8")
     encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
-    assert encoder.by_word == by_word
+    assert (encoder.by_word and encoder.by_letter) == by_word
 
     @settings(deadline=None, max_examples=200, database=None, derandomize=True)
-    @given(st.lists(st.text() | st.text(" \n ́aAΣ's1.<|>"), min_size=1, max_size=5))
+    @given(st.lists(st.text() | st.text("thEénÀßÿ×µ., ") | st.text(" \n ́aAΣ's1.<|>"), min_size=1, max_size=5))
     def same_ids(texts):
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
