@@ -4,7 +4,6 @@ import datetime as dt
 import json
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from patronage.domain import CARD_KEY, DEFAULT_AS_OF
