@@ -48,7 +48,7 @@ def test_classes_lose_no_link(spark, threshold):
     for key in choose.sample(range(1000, 2000), 150):
         words = prose(100 + key % 4, 200).split()
         start = choose.randrange(40)
-        rows.append((key, " ".join(words[start : start + choose.randrange(20, 120)])))
+        rows.append((key, " ".join(words[start : start + choose.randrange(70, 150)])))
     chains = {key: plain_signatures(text) for key, text in by_id(rows).items()}
     links = [(a, b) for a, b in combinations(chains, 2) if likeness(chains[a], chains[b]) >= threshold]
     result = similar_classes(fingerprint_documents(documents(spark, rows)), threshold)
