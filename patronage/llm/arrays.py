@@ -1,5 +1,7 @@
 """Small NumPy and Arrow helpers for the work inside one task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -75,9 +77,20 @@ def portion_offsets(sizes: np.ndarray, limit: int) -> np.ndarray:
     return run_offsets(offsets_of(sizes)[:-1] // limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would otherwise keep the most that it ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def portions(tables: Iterable[pa.RecordBatch | pa.Table], column: str, limit: int = MEGABYTE) -> Iterator:
-    """The rows in slices of about ``limit`` bytes of one column. A short row counts as 256 bytes."""
+    """The rows in slices of about ``limit`` bytes of one column. A short row counts as 256 bytes.
+
+    The memory that the work on them has freed is released after the last one.
+    """
     for rows in tables:
         sizes = np.maximum(pc.binary_length(rows[column]).to_numpy(zero_copy_only=False), 256)
         offsets = portion_offsets(sizes, limit)
         yield from map(rows.slice, offsets[:-1], np.diff(offsets))
+    release_memory()

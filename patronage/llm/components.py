@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import numbers
-from patronage.llm.corpus import parts_for, ship_library
+from patronage.llm.corpus import parts_for, prepare_session
 from patronage.operators.columns import as_rows
 from patronage.operators.joins import lookup_join
 from patronage.sources.files import checkpoint
@@ -68,7 +68,7 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     ``links`` has two id columns, in any direction and with any repeats. Contracting within tasks alternates with
     moving each link to its root's root, which halves the length of chains. Every step is checkpointed.
     """
-    ship_library(links.sparkSession)
+    prepare_session(links.sparkSession)
     ends = [F.col(name).cast("bigint") for name in links.columns]
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     while True:

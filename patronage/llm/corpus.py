@@ -17,13 +17,20 @@ from patronage.operators.columns import quoted
 from patronage.sources import files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that they need not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, once, so that they need not have it installed.
+
+    Unless the session has chosen a size, batches for Python are made smaller. At Spark's 64 MB, their copies on
+    both sides take much of the memory that an executor has beside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
     def add(folder, name: str) -> None:
         for entry in folder.iterdir():
@@ -67,14 +74,14 @@ def texts_by_id(docs: DataFrame, *carried: Column) -> DataFrame:
     A null text is empty. A row without an id cannot be referred to and is left out. Rows that share an id are
     one document, with the greatest of their texts. Of the other columns, only the ``carried`` are read.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), *carried))
 
 
 def pages_by_id(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``html`` under the row rules of :func:`texts_by_id`. A null url stays null."""
-    ship_library(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), html.alias("html"))
     return one_row_per_id(rows, "page_id", "html")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import portions
 from patronage.llm.block_features import BIT, EDGE_KINDS, describe_blocks, feature_matrix
-from patronage.llm.corpus import pages_by_id, ship_library
+from patronage.llm.corpus import pages_by_id, prepare_session
 from patronage.llm.crf import Chain, ChainModel, fit_chains
 from patronage.llm.dom import parse_page
 from patronage.llm.layouts import compose_page
@@ -31,7 +31,7 @@ def _sample(pages: DataFrame, size: int) -> DataFrame:
 
 def composed_pages(spark: SparkSession, count: int = 800, first_seed: int = 0) -> DataFrame:
     """Labelled pages in many layouts; see :mod:`patronage.llm.layouts`."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_labelled_batch([compose_page(seed) for seed in batch["id"].to_pylist()]) for batch in batches)
@@ -68,7 +68,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> ChainModel:
     Executors parse and describe the pages; ten bytes per block are collected for the fit. Rows with a null are
     passed over. Fails if no page has any text.
     """
-    ship_library(labelled.sparkSession)
+    prepare_session(labelled.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import numbers, portions, segment_sums, unpack
-from patronage.llm.corpus import one_row_per_id, pages_by_id, ship_library, stored
+from patronage.llm.corpus import one_row_per_id, pages_by_id, prepare_session, stored
 from patronage.llm.words import LETTERS
 from patronage.operators.joins import lookup_join
 
@@ -78,7 +78,7 @@ class TextModel:
     @classmethod
     def train(cls, labelled: DataFrame) -> TextModel:
         """Count the trigrams of all rows that have a ``text`` and a ``lang`` other than ``und``."""
-        ship_library(labelled.sparkSession)
+        prepare_session(labelled.sparkSession)
         rows = labelled.select(language_code(F.col("lang")).alias("lang"), F.col("text").cast("string"))
         rows = rows.where(F.isnotnull("text") & (F.col("lang") != UNDETERMINED))
 
@@ -189,7 +189,7 @@ def identify_languages(evidence: DataFrame, key: str, model: TextModel, trust: T
     are left out, a repeated key counts once, and an empty table gives no rows.
     """
     spark, hypotheses = evidence.sparkSession, model.hypotheses
-    ship_library(spark)
+    prepare_session(spark)
     shared_model = spark.sparkContext.broadcast(model)
     rows = evidence.select(
         F.col(key).cast("bigint").alias("id"),

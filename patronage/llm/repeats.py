@@ -178,11 +178,12 @@ class RepeatFinder:
         values, sources = words.values(), np.full(len(words), -1)
         # A very long owner overfills its shard, which is then compiled and streamed in parts.
         sizes = numbers(passages, "windows") + self.window_words
-        for first, end in pairwise(portion_offsets(sizes, 4 * self.shard_windows)):
+        for first, end in pairwise(portion_offsets(sizes, 2 * self.shard_windows)):
             automaton, vocabulary = self._compile(passages[first:end])
             matches = automaton.iter(_symbols(pc.index_in(values, vocabulary)))
             last_words, passage = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
             sources[last_words - self.window_words + 1] = first + passage
+            automaton.clear()
 
         starts, stretch = self._window_starts(words)
         sources = sources[starts]

@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.corpus import ship_library
+from patronage.llm.corpus import prepare_session
 from patronage.operators.columns import local_table
 from patronage.operators.ordering import running_totals
 from patronage.sources import files
@@ -111,7 +111,7 @@ def read_shards(
     schema: str,
 ) -> DataFrame:
     """The rows that ``parse`` finds in the listed files, with one task per file."""
-    ship_library(spark)
+    prepare_session(spark)
     folder_uri = files.qualified_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

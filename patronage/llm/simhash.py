@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from patronage.llm.arrays import numbers, offsets_of, portion_offsets, portions, ranges
+from patronage.llm.arrays import offsets_of, portion_offsets, portions, ranges
 from patronage.llm.components import LINKS, label_components, star_links
 from patronage.llm.corpus import stored, texts_by_id
 from patronage.llm.words import Words

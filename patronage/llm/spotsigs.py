@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import mix, pack, portions, run_offsets
 from patronage.llm.components import label_components
-from patronage.llm.corpus import scratch_tables, ship_library, stored, texts_by_id
+from patronage.llm.corpus import prepare_session, scratch_tables, stored, texts_by_id
 from patronage.llm.words import LETTERS_AND_DIGITS, Words
 from patronage.operators.joins import lookup_join, salted_join
 
@@ -70,7 +70,7 @@ class SpotSigs:
 
     def of(self, text: Column | str) -> Column:
         """A struct of a text's sorted ``signatures`` and its ``fingerprint``: the same, as 12 hex digits each."""
-        ship_library(SparkSession.active())
+        prepare_session(SparkSession.active())
 
         @F.arrow_udf("signatures array<bigint>, fingerprint string")
         def spot_signatures(texts: pa.Array) -> pa.Array:

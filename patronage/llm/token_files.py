@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm import shards
 from patronage.llm.arrays import MEGABYTE, numbers, offsets_of, pack, portion_offsets, portions, segment_sums, unpack
-from patronage.llm.corpus import scratch_tables, ship_library
+from patronage.llm.corpus import prepare_session, scratch_tables
 from patronage.llm.huffman import MAX_CODE_BITS, HuffmanCode, code_lengths
 from patronage.llm.tokens import ID_TYPE
 
@@ -81,7 +81,7 @@ def write_token_files(
     """
     spark = tokens.sparkSession
     shards.require_unwritten(spark, folder)
-    ship_library(spark)
+    prepare_session(spark)
     with scratch_tables(spark) as scratch:
         tokens = scratch(tokens.select("doc_id", "ids"))
         code = HuffmanCode(code_lengths(count_ids(tokens), max_bits), block_ids)

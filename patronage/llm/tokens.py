@@ -21,7 +21,7 @@ from patronage.llm.words import Words
 ID_TYPE = "<u4"
 
 _CACHE_BYTES = 48 * MEGABYTE
-_PORTION_BYTES = 8 * MEGABYTE
+_PORTION_BYTES = 3 * MEGABYTE
 # A word of Latin-1 letters, which no normal form composes with each other, and perhaps a stop or a comma.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 _PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
