@@ -1,8 +1,11 @@
 """Counting the keys of all texts, and adding up a table's values over each text's keys, at any table size.
 
 A text has a key per word or per byte, far too many for a row each. Blocks of documents therefore exchange only
-their *distinct* keys with the buckets of the table, packed into one row per block and bucket. A key that is in
-every text appears once per block, so no bucket is hot, and the table is never broadcast.
+their *distinct* keys with the buckets of the table, packed into one row per block and bucket. The table is never
+broadcast.
+
+A key that is in every text still appears once per block. So that its bucket does not grow with the corpus, blocks
+are dealt to *lanes* of a fixed size, and each lane has buckets of its own.
 """
 
 import math
@@ -19,16 +22,19 @@ from patronage.llm.arrays import MEGABYTE, numbers, offsets_of, pack, portions,
 from patronage.llm.corpus import block_count, parts_for, with_block
 
 BLOCK_BYTES = 8 * MEGABYTE
+LANE_BLOCKS = 100_000
+BUCKET_ENTRIES = 2_000_000
 _BLOCKS_PER_BUCKET = 4
 
 # From texts to their signed 64-bit keys, end to end, and the offsets of the texts in them.
 KeyMaker = Callable[[pa.Array | pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 
 
-def _bucket_count(blocks: int) -> int:
-    """An odd prime, so that the remainder depends on every byte of a key."""
-    candidates = count(max(parts_for(blocks, _BLOCKS_PER_BUCKET), 3))
-    return next(n for n in candidates if all(n % divisor for divisor in range(2, math.isqrt(n) + 1)))
+def lanes_and_buckets(blocks: int, lane_blocks: int = LANE_BLOCKS, fewest_buckets: int = 1) -> tuple[int, int]:
+    """How many lanes the blocks fill, and the buckets of each: an odd prime, so that every byte of a key counts."""
+    lanes = parts_for(blocks, lane_blocks)
+    candidates = count(max(parts_for(blocks, lanes * _BLOCKS_PER_BUCKET), fewest_buckets, 3))
+    return lanes, next(n for n in candidates if all(n % divisor for divisor in range(2, math.isqrt(n) + 1)))
 
 
 def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +57,11 @@ def _distinct(rows: pa.Table | pa.RecordBatch, keys_of: KeyMaker, buckets: int)
     }
 
 
-def count_keys(texts: DataFrame, keys_of: KeyMaker, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``key`` and its ``count`` over all texts."""
-    buckets = _bucket_count(block_count(texts, block_bytes))
+def count_keys(
+    texts: DataFrame, keys_of: KeyMaker, block_bytes: int = BLOCK_BYTES, lane_blocks: int = LANE_BLOCKS
+) -> DataFrame:
+    """``key`` and its ``count`` over all texts. The sizes bound what a task holds and never change the result."""
+    lanes, buckets = lanes_and_buckets(block_count(texts, block_bytes), lane_blocks)
 
     def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(_distinct(rows, keys_of, buckets)) for rows in portions(batches, "text", block_bytes))
@@ -63,16 +71,26 @@ def count_keys(texts: DataFrame, keys_of: KeyMaker, block_bytes: int = BLOCK_BYT
         return pa.table({"key": keys, "count": counts})
 
     counted = texts.select("text").mapInArrow(count_portions, "bucket bigint, keys binary, counts binary")
-    return counted.groupBy("bucket").applyInArrow(merge, "key bigint, count bigint")
-
-
-def sum_values(texts: DataFrame, keys_of: KeyMaker, table: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    by_bucket = counted.withColumn("lane", F.spark_partition_id() % lanes).groupBy("lane", "bucket")
+    of_lanes = by_bucket.applyInArrow(merge, "key bigint, count bigint")
+    return of_lanes if lanes == 1 else of_lanes.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def sum_values(
+    texts: DataFrame,
+    keys_of: KeyMaker,
+    table: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    lane_blocks: int = LANE_BLOCKS,
+    bucket_entries: int = BUCKET_ENTRIES,
+) -> DataFrame:
     """Per text: ``doc_id``, ``n_keys``, the ``total`` of its keys' values, and the ``missing`` keys, with repeats.
 
-    ``table`` has a unique ``key`` and a ``value``. The texts are shuffled once, and read twice from there.
+    ``table`` has a unique ``key`` and a ``value``. The texts are shuffled once, and read twice from there. Each lane
+    gets a copy of the table, in buckets of about ``bucket_entries`` at most, however few the texts are.
     """
     blocks = block_count(texts, block_bytes)
-    buckets = _bucket_count(blocks)
+    lanes, buckets = lanes_and_buckets(blocks, lane_blocks, parts_for(table.count(), bucket_entries))
 
     def ask(rows: pa.Table) -> pa.Table:
         wanted = pa.table(_distinct(rows, keys_of, buckets)).drop_columns("counts")
@@ -103,8 +121,10 @@ def sum_values(texts: DataFrame, keys_of: KeyMaker, table: DataFrame, block_byte
             parts.append(pa.table(sums))
         return pa.concat_tables(parts)
 
-    entries = table.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", F.col("value").cast("double"))
+    in_each_lane = F.sequence(F.pmod("key", F.lit(buckets)), F.lit(lanes * buckets - 1), F.lit(buckets))
+    entries = table.select(F.explode(in_each_lane).alias("bucket"), "key", F.col("value").cast("double"))
     asked = with_block(texts, blocks).groupBy("block").applyInArrow(ask, "bucket bigint, keys binary, block bigint")
+    asked = asked.withColumn("bucket", F.col("block") % lanes * buckets + F.col("bucket"))
     by_bucket = asked.groupBy("bucket").cogroup(entries.groupBy("bucket"))
     answers = by_bucket.applyInArrow(answer, "block bigint, keys binary, values binary")
     by_block = with_block(texts, blocks).groupBy("block").cogroup(answers.groupBy("block"))

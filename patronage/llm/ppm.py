@@ -13,14 +13,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import offsets_of, ranges
-from patronage.llm.corpus import scratch_tables, stored, texts_by_id
+from patronage.llm.corpus import scratch_tables, stored, texts_by_id, write_table
 from patronage.llm.key_tables import BLOCK_BYTES, count_keys, sum_values
 from patronage.llm.words import Words, eight_bytes_from_each
 from patronage.operators.joins import lookup_join
+from patronage.sources import files
 
 # This byte never occurs in UTF-8. It ends a text, and fills the context before the first byte.
 BOUNDARY = 0xFF
@@ -29,9 +30,11 @@ ALPHABET = 256
 MAX_ORDER = 6
 
 _END_OF_TEXT = 0
+_TRIE_TABLES = ("nodes", "contexts")
+_SETTINGS = "settings.json"
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the space-joined words, and each end, as one number with the ``order`` bytes before it."""
     words = Words(pc.ascii_lower(texts))
     joined, word_offsets = words.joined()
@@ -76,7 +79,7 @@ class PpmModel:
         """Count every context of up to ``order`` bytes in all the documents."""
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be 0 to {MAX_ORDER}")
-        leaves = count_keys(texts_by_id(docs), partial(_grams, order=order), block_bytes).toDF("gram", "count")
+        leaves = count_keys(texts_by_id(docs), partial(byte_grams, order=order), block_bytes).toDF("gram", "count")
         nodes = stored(_at_each_order(leaves, order).groupBy("order", "node").agg(F.sum("count").alias("count")))
         # A node is the suffix of at most 256 others, so this join has no hot key.
         shorter = nodes.select(F.col("order") + 1, "node", "count").toDF("order", "suffix", "shorter_count")
@@ -94,6 +97,20 @@ class PpmModel:
         )
         return cls(order, nodes, stored(contexts))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PpmModel:
+        """A model that :meth:`save` wrote."""
+        settings = files.read_json(spark, files.join_path(folder, _SETTINGS))
+        if settings is None:
+            raise FileNotFoundError(f"{folder} holds no finished model")
+        return cls(settings["order"], *(spark.read.parquet(files.join_path(folder, name)) for name in _TRIE_TABLES))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. It cannot be loaded until both its tables are written."""
+        for name in _TRIE_TABLES:
+            write_table(getattr(self, name), files.join_path(folder, name))
+        files.publish_json(self.nodes.sparkSession, files.join_path(folder, _SETTINGS), {"order": self.order})
+
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
         """For each distinct ``gram``, the log10 probability of its last byte after the others, as ``value``.
 
@@ -133,7 +150,7 @@ class PpmModel:
         longest = leaves.join(self.contexts, ["order", "context"])
         known = longest.select(F.col("node").alias("key"), F.expr("log10(count / (total + symbols)) AS value"))
         with scratch_tables(docs.sparkSession) as scratch:
-            sums = scratch(sum_values(texts_by_id(docs), partial(_grams, order=self.order), known, block_bytes))
+            sums = scratch(sum_values(texts_by_id(docs), partial(byte_grams, order=self.order), known, block_bytes))
             novel = sums.select("doc_id", F.explode("missing").alias("gram"))
             values = self.log_probabilities(scratch(novel.select("gram").distinct()))
             escapes = lookup_join(novel, values, ["gram"]).groupBy("doc_id").agg(F.sum("value").alias("escapes"))
