@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import portions
-from patronage.llm.block_features import BIT, EDGE_KINDS, describe_blocks, feature_matrix
+from patronage.llm.block_features import BIT, EDGE_KINDS, FEATURES, describe_blocks, feature_matrix
 from patronage.llm.corpus import pages_by_id, prepare_session
 from patronage.llm.crf import Chain, ChainModel, fit_chains
 from patronage.llm.dom import parse_page
 from patronage.llm.layouts import compose_page
+from patronage.sources import files
 
 LABELLED = "html string, main_text string"
 
@@ -99,6 +100,22 @@ def bootstrap_extractor(pages: DataFrame, composed: int = 800, sample_size: int
     return train_extractor(labelled, composed + sample_size)
 
 
+def save_extractor(spark: SparkSession, model: ChainModel, path: str) -> None:
+    """Write a model as a new JSON file, with each weight under the name of its feature."""
+    weights = dict(zip(FEATURES, model.weights.tolist(), strict=True))
+    files.publish_json(spark, path, {"weights": weights, "transitions": model.transitions.tolist()})
+
+
+def load_extractor(spark: SparkSession, path: str) -> ChainModel:
+    """A model that :func:`save_extractor` wrote. Fails if it was fitted on other features."""
+    saved = files.read_json(spark, path)
+    if saved is None:
+        raise FileNotFoundError(f"no extractor is saved at {path}")
+    if differing := saved["weights"].keys() ^ set(FEATURES):
+        raise ValueError(f"{path} differs in the features {', '.join(sorted(differing))}")
+    return ChainModel(np.array([saved["weights"][name] for name in FEATURES]), np.array(saved["transitions"]))
+
+
 def main_text(html: str, model: ChainModel) -> str:
     """The blocks of one page that the model labels as its article, one per line."""
     page = parse_page(html)

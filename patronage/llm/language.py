@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import numbers, portions, segment_sums, unpack
+from patronage.llm.arrays import numbers, pack, portions, segment_sums, unpack
 from patronage.llm.corpus import one_row_per_id, pages_by_id, prepare_session, stored
 from patronage.llm.words import LETTERS
 from patronage.operators.joins import lookup_join
@@ -101,6 +101,18 @@ class TextModel:
         shares = (1 - _STRAY_SHARE) * counts / counts.sum(axis=1, keepdims=True) + _STRAY_SHARE / _BUCKETS
         return cls(languages, np.log(shares).astype(np.float32))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> TextModel:
+        """A model that :meth:`save` wrote."""
+        saved = spark.read.parquet(folder).toArrow().sort_by("language")
+        return cls(saved["language"].to_pylist(), unpack(saved["log_probabilities"], "<f4")[0].reshape(-1, _BUCKETS))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, one row per language, for use on corpora that have no labels."""
+        tables = pack(self.log_probabilities.astype("<f4").ravel(), _BUCKETS * np.arange(len(self.languages) + 1))
+        saved = pa.table({"language": pa.array(self.languages, pa.string()), "log_probabilities": tables})
+        spark.createDataFrame(saved).coalesce(1).write.parquet(folder)
+
     @property
     def hypotheses(self) -> list[str]:
         """The languages, and then one for all others, under which every trigram is equally likely."""
