@@ -31,6 +31,14 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The places of non-negative keys in rising order, ties by place. Sorting both as one number is far faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << place_bits | np.arange(len(keys))) & (2**place_bits - 1)
+
+
 def segment_sums(values: np.ndarray, offsets: np.ndarray, dtype: type) -> np.ndarray:
     """The sum of each segment; 0 for an empty one."""
     sums, filled = np.zeros(len(offsets) - 1, dtype), np.diff(offsets) > 0

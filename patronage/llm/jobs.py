@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import extraction, language, packing, phrase_index, ppm, repeats, simhash, spotsigs, warc
+from patronage.llm.adaptive_ppm import adaptive_scores
 from patronage.llm.corpus import new_folder, read_table
 from patronage.llm.token_files import read_token_files, write_token_files
 from patronage.llm.tokens import tokenize, tokenizer_file
@@ -100,6 +101,11 @@ def ppm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def adaptive_ppm_scores(spark: SparkSession, data_dir: str, order: int = 4) -> DataFrame:
+    """Each document's code length under a PPM model that learns from it alone: low if repetitive, high if noise."""
+    return adaptive_scores(read_table(spark, data_dir, "documents"), order)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of the benchmark, and a digest of the items they are from."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

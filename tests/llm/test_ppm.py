@@ -1,6 +1,8 @@
 """PPM and word-frequency scores, against coding each symbol in turn."""
 
 import math
+import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import jobs
+from patronage.llm.adaptive_ppm import adaptive_scores
 from patronage.llm.ppm import PpmModel, WordBaseline
 from tests.llm.samples import documents, keyed, lower, prose, words_of
 
@@ -16,13 +19,16 @@ class PlainPpm:
     def __init__(self, texts, order):
         self.order, self.seen = order, defaultdict(Counter)
         for text in texts:
-            for (context, symbol), count in self.steps(text).items():
-                for cut in range(order + 1):
-                    self.seen[context[cut:]][symbol] += count
+            for step, count in Counter(self.steps(text)).items():
+                self.learn(*step, count)
+
+    def learn(self, context, symbol, count=1):
+        for cut in range(self.order + 1):
+            self.seen[context[cut:]][symbol] += count
 
     def steps(self, text):
         coded = b"\xff" * self.order + " ".join(words_of(lower(text))).encode() + b"\xff"
-        return Counter((coded[end - self.order : end], coded[end]) for end in range(self.order, len(coded)))
+        return [(coded[end - self.order : end], coded[end]) for end in range(self.order, len(coded))]
 
     def probability(self, context, symbol):
         escaped, excluded = 1.0, set()
@@ -36,7 +42,14 @@ class PlainPpm:
         return escaped / (256 - len(excluded))
 
     def score(self, text):
-        return sum(count * math.log10(self.probability(*step)) for step, count in self.steps(text).items())
+        return sum(count * math.log10(self.probability(*step)) for step, count in Counter(self.steps(text)).items())
+
+    def score_while_learning(self, text):
+        total = 0.0
+        for step in self.steps(text):
+            total += math.log10(self.probability(*step))
+            self.learn(*step)
+        return total
 
 
 def test_scores_of_odd_rows(spark, odd_corpus, odd_texts):
@@ -65,6 +78,21 @@ def test_escapes_exclude_symbols_and_leave_a_proper_distribution(spark, odd_docs
     assert [total for _, total in totals.collect()] == pytest.approx([1, 1, 1])
 
 
+@pytest.mark.parametrize("order", [0, 4, 8])
+def test_adaptive_scores_equal_coding_and_learning_byte_by_byte(odd_docs, odd_texts, order):
+    result = keyed(adaptive_scores(odd_docs, order))
+    expected = {key: PlainPpm([], order).score_while_learning(text) for key, text in odd_texts.items()}
+    assert {key: row.score for key, row in result.items()} == pytest.approx(expected, rel=1e-9)
+
+
+def test_adaptive_code_length_tells_repetition_from_prose_and_noise(spark, no_docs):
+    noise = "".join(random.Random(1).choices(string.ascii_lowercase + string.digits, k=2000))
+    docs = documents(spark, list(enumerate(["again and again " * 120, prose(1, 400), noise, None])))
+    repetitive, ordinary, noisy, empty = (row.bits_per_byte for row in sorted(adaptive_scores(docs).collect()))
+    assert repetitive < 0.5 and 1.5 < ordinary < 3 and noisy > 5 and empty == pytest.approx(8)
+    assert adaptive_scores(no_docs).collect() == []
+
+
 def test_empty_tables(spark, no_docs):
     model, baseline, docs = PpmModel.train(no_docs), WordBaseline.train(no_docs), documents(spark, [(1, "a b")])
     assert model.score(docs).first().bits_per_byte == pytest.approx(8)
