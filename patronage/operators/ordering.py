@@ -11,7 +11,8 @@ from patronage.sources.files import checkpoint
 
 # The bits of Spark's increasing row id that count the rows of one partition.
 _ROW_IN_PARTITION = 2**33 - 1
-_MOST_TOP_ROWS = 1000
+# Up to this many first rows are found without ranking the rest.
+MOST_TOP_ROWS = 1000
 
 
 def running_totals(
@@ -73,7 +74,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "place
 
 def slice_rows(df: DataFrame, order: Sequence[Column | str], rows: int, offset: int = 0) -> DataFrame:
     """The ``rows`` rows after the first ``offset``, with their ``place``. An early page sorts only its own rows."""
-    candidates = top_rows(df, order, offset + rows) if offset + rows <= _MOST_TOP_ROWS else df
+    candidates = top_rows(df, order, offset + rows) if offset + rows <= MOST_TOP_ROWS else df
     return number_rows(candidates, order).where(F.col("place").between(offset + 1, offset + rows))
 
 

@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.columns import as_rows
-from patronage.operators.ordering import running_totals
+from patronage.operators.ordering import MOST_TOP_ROWS, running_totals, top_rows
 
 # The hash is uniform, so its leading bits cut the shuffled order into even slices.
 _SLICE_BITS = 14
 
 
+def _draw(key: str, seed: Column | int | str) -> Column:
+    return F.xxhash64(F.lit(seed), key)
+
+
 def shuffled_ranks(
     df: DataFrame, key: str, seed: Column | int | str, by: Sequence[str] = (), strata: Sequence[str] = ()
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def shuffled_ranks(
 
     The rows of one stratum get consecutive numbers.
     """
-    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    drawn = df.withColumn("_draw", _draw(key, seed))
     slices = F.struct(*strata, F.shiftright("_draw", 64 - _SLICE_BITS).alias("_leading_bits"))
     return running_totals(drawn, ["_draw", key], {"_rank": F.lit(1)}, by, slices).drop("_draw")
 
@@ -35,8 +39,13 @@ def sample_exact(
     """Add a flag that is true for ``size`` rows of each group, or for all if there are fewer.
 
     ``size`` may be an expression over the group's columns; where it is null the group is kept whole.
+    A small sample of a whole table is its lowest draws, which are found without shuffling or ranking the rest.
     """
-    ranked = shuffled_ranks(df, key, f"sample {seed}", by)
+    own_seed = f"sample {seed}"
+    if not by and isinstance(size, int) and 0 <= size <= MOST_TOP_ROWS:
+        lowest = top_rows(df.select(key), [_draw(key, own_seed), key], size).withColumn("_drawn", F.lit(True))
+        return df.join(F.broadcast(lowest), key, "left").select(*df.columns, F.isnotnull("_drawn").alias(name))
+    ranked = shuffled_ranks(df, key, own_seed, by)
     return ranked.select(*df.columns, F.coalesce(F.col("_rank") <= size, F.lit(True)).alias(name))
 
 

@@ -8,7 +8,7 @@ from patronage.domain import CARD_CODES
 from patronage.operators import sampling
 from patronage.operators.sampling import Folds
 from patronage.plans import splits
-from tests.support import assert_same_rows, column, frame, read_table
+from tests.support import assert_same_rows, column, frame, physical_plan, read_table
 
 
 def spread(sizes: pd.Series) -> int:
@@ -25,6 +25,14 @@ def test_exact_sample_is_unrelated_to_id_order_and_follows_the_seed(spark, mediu
     assert all(column(splits.sample_cards_exact(spark, small_dir), "chosen"))
 
 
+@pytest.mark.parametrize("size", [0, 40])
+def test_a_small_sample_takes_no_shuffle_and_equals_the_ranked_one(spark, size):
+    rows = spark.range(300, numPartitions=3).selectExpr("id * 2 AS other", "id")
+    small = sampling.sample_exact(rows, "id", size, seed=3)
+    assert "Exchange hashpartitioning" not in physical_plan(small) and "Window" not in physical_plan(small)
+    assert_same_rows(small, sampling.sample_exact(rows, "id", F.lit(size), seed=3))
+
+
 @pytest.mark.parametrize("rows", [1, 7, 20, 101])
 def test_holdout_sizes_round_up(spark, rows):
     parts = column(sampling.holdout_split(spark.range(rows), "id", {"holdout": 15, "validation": 20}, 1), "split")
