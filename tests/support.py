@@ -98,6 +98,14 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_executor_state(spark) -> None:
+    """Drop all shuffle outputs and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 @contextlib.contextmanager
 def spark_settings(spark, settings: Mapping[str, str]):
     before = {name: spark.conf.get(name, None) for name in settings}
