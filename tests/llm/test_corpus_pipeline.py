@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from patronage.operators.columns import local_table
 from tests.llm.samples import CLASHING, documents, keyed, prose, words_of
+from tests.support import lose_executor_state
 
 STORY, PASSAGE, QUESTION = prose(200, 900), prose(201, 55), prose(202, 14)
 CLEAN = {key: prose(key, 120) for key in range(20, 30)}
@@ -34,6 +35,24 @@ def folder(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def executors_lost_after_each_step(spark, monkeypatch):
+    """Whenever a table has been written or checkpointed, nothing is left but what lies in the shared folder."""
+
+    def then_lose(step):
+        def lossy(*arguments, **options):
+            result = step(*arguments, **options)
+            lose_executor_state(spark)
+            return result
+
+        return lossy
+
+    table = spark.range(0)
+    for owner, name in ((type(table), "checkpoint"), (type(table.write), "parquet")):
+        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+
+
+@pytest.mark.usefixtures("executors_lost_after_each_step")
 def test_planted_cases_fall_at_their_stage_and_a_rerun_repeats_nothing(spark, folder, tmp_path):
     pieces = corpus_pipeline.run(spark, folder, str(tmp_path))
     stages = [keyed(spark.read.parquet(str(tmp_path / "corpus" / name))) for name, _ in corpus_pipeline.STAGES[:-1]]
