@@ -9,7 +9,7 @@
 Sending every document through every shard would cost the square of the corpus size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -32,14 +32,12 @@ from patronage.llm.arrays import (
     ranges,
     run_offsets,
     segment_sums,
-    unpack,
 )
 from patronage.llm.corpus import block_count, parts_for, scratch_tables, stored, texts_by_id, with_block
+from patronage.llm.recurrence import SIGHTINGS, Census, Seen
 from patronage.llm.words import Words
 from patronage.operators.joins import broadcast_if_small, lookup_join
 
-_SIGHTINGS = "bucket bigint, block bigint, keys binary, first_docs binary, shared binary"
-_RECURRING = "block bigint, bucket bigint, keys binary, owners binary"
 _STRETCHES = "owner bigint, doc_id bigint, start bigint, windows bigint, text binary"
 _FINDINGS = "doc_id bigint, start bigint, end bigint, first_doc_id bigint, unmatched binary"
 
@@ -60,6 +58,7 @@ class RepeatFinder:
     block_bytes: int = 4 * MEGABYTE
     shard_windows: int = 25_000
     key_bits: int = 32
+    lane_blocks: int = 10_000
 
     def __post_init__(self):
         if self.window_words < 1 or not 0 <= self.key_bits <= 32:
@@ -68,7 +67,7 @@ class RepeatFinder:
     def spans(self, texts: DataFrame) -> DataFrame:
         """The repeated word ranges of texts by id: ``doc_id``, ``start``, ``end`` and ``first_doc_id``."""
         with scratch_tables(texts.sparkSession) as scratch:
-            findings = scratch(self._locate(scratch(self._recurring_stretches(texts))))
+            findings = scratch(self._locate(scratch(self._recurring_stretches(texts, scratch))))
             # No automaton knows a window whose key an earlier, different window has. All its copies end up here.
             unmatched = findings.where(F.isnotnull("unmatched")).drop("first_doc_id")
             firsts = unmatched.groupBy("unmatched").agg(F.min("doc_id").alias("first_doc_id"))
@@ -90,13 +89,13 @@ class RepeatFinder:
         hashes = mix(rolled[starts])
         return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32 | hashes & (2**self.key_bits - 1)).view(np.int64)
 
-    def _recurring_stretches(self, texts: DataFrame) -> DataFrame:
+    def _recurring_stretches(self, texts: DataFrame, scratch: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The runs of windows whose keys occur in several documents and have the same owner, with their text.
 
-        A block reports each key once, so a passage in a third of all documents weighs no more than the blocks.
+        A block reports each key once, and so does a lane of blocks, however many documents have the passage.
         """
         blocks = block_count(texts, self.block_bytes)
-        buckets = parts_for(blocks, 2)
+        buckets, census = parts_for(blocks, 2), Census(parts_for(blocks, self.lane_blocks))
 
         def report(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("doc_id")
@@ -108,28 +107,16 @@ class RepeatFinder:
             first, last = np.minimum.reduceat(order, runs), np.maximum.reduceat(order, runs)
             shared = np.zeros(len(keys), bool)
             shared[first] = text[first] != text[last]
-            # In text order within each bucket, the document ids form runs that compress well.
-            first = np.sort(keys[first] >> 32 << 32 | first) & 0xFFFFFFFF
-            bucket = keys[first] >> 32
-            offsets = run_offsets(bucket)
-            return pa.table(
-                {
-                    "bucket": bucket[offsets[:-1]],
-                    "block": np.full(len(offsets) - 1, rows["block"][0].as_py()),
-                    "keys": pack(keys[first].astype(np.uint32), offsets),
-                    "first_docs": pack(numbers(rows, "doc_id")[text[first]], offsets),
-                    "shared": pack(shared[first], offsets),
-                }
-            )
+            # In text order, the document ids form runs that compress well.
+            first = np.sort(first)
+            seen = Seen(keys[first], numbers(rows, "doc_id")[text[first]], shared[first])
+            return census.report(rows["block"][0].as_py(), seen)
 
         def cut(rows: pa.Table, recurring: pa.Table) -> pa.Table:
             words = Words(rows["text"])
             starts, text = self._window_starts(words)
-            keys, offsets = unpack(recurring["keys"], np.uint32)
-            keys = np.repeat(numbers(recurring, "bucket"), np.diff(offsets)) << 32 | keys
-            places = pc.index_in(self._keys(words, starts, buckets), pa.array(keys)).fill_null(-1).to_numpy()
-            hits = np.flatnonzero(places >= 0)
-            starts, text, owners = starts[hits], text[hits], unpack(recurring["owners"], np.int64)[0][places[hits]]
+            recurs, owners = census.look_up(self._keys(words, starts, buckets), recurring)
+            starts, text = starts[recurs], text[recurs]
             in_text = starts - words.offsets[text]
             runs = run_offsets(starts - np.arange(len(starts)), text, owners, in_text // _STRETCH_WINDOWS)
             first, last = runs[:-1], runs[1:] - 1
@@ -145,7 +132,7 @@ class RepeatFinder:
             )
 
         by_block = with_block(texts, blocks).groupBy("block")
-        recurring = by_block.applyInArrow(report, _SIGHTINGS).groupBy("bucket").applyInArrow(_confirm, _RECURRING)
+        recurring = census.recurring(by_block.applyInArrow(report, SIGHTINGS), scratch)
         return by_block.cogroup(recurring.groupBy("block")).applyInArrow(cut, _STRETCHES)
 
     def _locate(self, stretches: DataFrame) -> DataFrame:
@@ -209,21 +196,6 @@ def _symbols(word_numbers: pa.Array) -> str:
     return (word_numbers.fill_null(-1).to_numpy() + _UNKNOWN_WORD + 1).astype("<u4").tobytes().decode("utf-32-le")
 
 
-def _confirm(sightings: pa.Table) -> pa.Table:
-    """Tell each block which of its keys in one bucket occur in several documents, and the first of those."""
-    keys, offsets = unpack(sightings["keys"], np.uint32)
-    ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    order, runs = (ordered & 0xFFFFFFFF).view(np.int64), run_offsets(ordered >> 32)
-    sizes, first_docs = np.diff(runs), unpack(sightings["first_docs"], np.int64)[0]
-    owners, recurs = np.empty(len(keys), np.int64), unpack(sightings["shared"], bool)[0].copy()
-    owners[order] = np.repeat(np.minimum.reduceat(first_docs[order], runs[:-1]), sizes)
-    recurs[order[np.repeat(sizes > 1, sizes)]] = True
-    offsets = offsets_of(segment_sums(recurs, offsets, np.int64))
-    answers = {"keys": pack(keys[recurs], offsets), "owners": pack(owners[recurs], offsets)}
-    addressed = pa.table({"block": sightings["block"], "bucket": sightings["bucket"], **answers})
-    return addressed.filter(np.diff(offsets) > 0)
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in portions(batches, "text"):
         words = Words(rows["text"])
