@@ -67,9 +67,13 @@ FEATURES = (
     "directly_in_core",
     "plain_in_core",
     "after_core",
+    "plain_in_article",
+    "plain_beside_headline",
 )
-# How a block stands to the one before it: elsewhere in the tree, a sibling, or a sibling of the same kind.
-EDGE_KINDS = 3
+# How a block stands to the one before it. Adverts and forms interrupt articles, so a step into or out of a margin
+# says less about the labels than a step to elsewhere in the tree.
+EDGE_KINDS = 4
+_ELSEWHERE, _SIBLING, _LIKE_SIBLING, _ACROSS_MARGIN = range(EDGE_KINDS)
 
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
 _HINT_BITS = {word: BIT[f"named_{part}"] for part, words in NAME_HINTS.items() for word in words.split()}
@@ -223,12 +227,18 @@ def describe_blocks(page: Page) -> tuple[list[int], list[int]]:
         marks |= BIT["is_headline"] * (place == headline) | BIT["before_headline"] * (place < beside.start)
         marks |= BIT["beside_headline"] * (place in beside) | BIT["directly_in_core"] * (container == core)
         marks |= BIT["plain_in_core"] * (container == core and plain[place])
+        if plain[place]:
+            marks |= BIT["plain_in_article"] * bool(marks & BIT["in_article"])
+            marks |= BIT["plain_beside_headline"] * (place in beside)
         if core is not None:
             before, after = place < layout.first[core], place >= layout.end[core]
             marks |= BIT["before_core" if before else "after_core" if after else "in_core"]
-        described.append(marks)
         setting = (container, marks & _MARGIN)
-        edges.append((setting == previous[0]) * (1 + (element[:2] == previous[1])))
+        if setting == previous[0]:
+            edges.append(_LIKE_SIBLING if element[:2] == previous[1] else _SIBLING)
+        else:
+            edges.append(_ACROSS_MARGIN if described and (marks ^ described[-1]) & BIT["in_margin"] else _ELSEWHERE)
+        described.append(marks)
         previous = (setting, element[:2])
     return described, edges
 

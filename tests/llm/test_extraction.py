@@ -12,6 +12,7 @@ from patronage.llm.corpus import read_table
 from patronage.llm.crf import Chain, ChainModel, Likelihood
 from patronage.llm.dom import parse_page
 from patronage.llm.layouts import compose_page
+from tests.llm import handwritten_pages
 from tests.llm.samples import keyed, pages, prose
 
 # Made-up pages in layouts written by hand, none of which the model is trained on.
@@ -80,6 +81,13 @@ def test_handwritten_layouts(model, layout):
     assert extraction.main_text(LAYOUTS[layout], model) == ARTICLE
 
 
+@pytest.mark.parametrize("layout", handwritten_pages.LAYOUTS)
+def test_articles_of_varied_shapes_come_out_whole_and_alone(model, layout):
+    for seed in range(10):
+        html, article = handwritten_pages.handwritten_page(layout, seed)
+        assert extraction.main_text(html, model) == article
+
+
 def test_accuracy_on_held_out_composed_pages(model):
     found, wanted = set(), set()
     for seed in range(10_000, 10_300):
