@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.models.training import LEFT_OUT, VECTOR
 from patronage.models.trees import TreeLearner
-from patronage.sources.files import checkpoint
+from patronage.sources.files import RollingCheckpoint
 
 _ROUNDS_PER_CHECKPOINT = 8
 
@@ -97,7 +97,7 @@ class Booster(TreeLearner):
         """Fit the rows of :meth:`TrainingSet.split_rows` round by round.
 
         Each row's current score is cached in place of the one before and checkpointed now and then, so a late
-        round costs no more than an early one, and a lost executor costs a few rounds' predictions.
+        round costs no more time or disk than an early one, and a lost executor costs a few rounds' predictions.
         """
         fitted, settings = f"NOT {LEFT_OUT}", self._spark_settings("response", number)
         objective = self.objective(rows.where(fitted).agg(F.avg(label)).first()[0])
@@ -108,12 +108,12 @@ class Booster(TreeLearner):
         advanced = f"score + {self.learning_rate!r}D * prediction AS score"
 
         scored = rows.select(VECTOR, LEFT_OUT, F.col(label).alias("label"), F.lit(objective.start).alias("score"))
-        cached, best = [], 0
+        cached, best, saved = [], 0, RollingCheckpoint(rows.sparkSession)
         try:
             for done in range(1, self.rounds + 1):
                 trees.append(grower.setSeed(settings["seed"] + done).fit(scored.where(fitted).selectExpr(*targets)))
                 scored = trees[-1].transform(scored).selectExpr(VECTOR, LEFT_OUT, "label", advanced)
-                scored = scored.persist() if done % _ROUNDS_PER_CHECKPOINT else checkpoint(scored)
+                scored = scored.persist() if done % _ROUNDS_PER_CHECKPOINT else saved.keep(scored)
                 cached.append(scored)
                 on_fitted, on_left_out = scored.selectExpr(*mean_losses).collect()[0]
                 while len(cached) > 1:
@@ -128,6 +128,7 @@ class Booster(TreeLearner):
         finally:
             for frame in cached:
                 frame.unpersist()
+            saved.remove()
         model = _weighted_sum(trees[: best + 1], [1.0] + [float(self.learning_rate)] * best)
         return BoostingRun(model, best, fitted_losses, left_out_losses)
 

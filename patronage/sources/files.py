@@ -43,6 +43,28 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
+class RollingCheckpoint:
+    """The checkpoints of a loop in which each state replaces the one before. Only the latest stays on disk."""
+
+    def __init__(self, spark: SparkSession):
+        shared_folder(spark)
+        self._spark, self._written = spark, None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write a new checkpoint, and only then remove the one that was written here before it."""
+        kept = df.checkpoint()
+        self.remove()
+        self._written = kept._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        return kept
+
+    def remove(self) -> None:
+        """Remove the latest checkpoint. Nothing that was derived from it can be computed afterwards."""
+        if self._written is not None:
+            system, location = _locate(self._spark, self._written)
+            system.delete(location, True)
+            self._written = None
+
+
 def join_path(folder: str, *names: str) -> str:
     """A path below a folder, which may be a URI."""
     return "/".join([str(folder).rstrip("/"), *names])

@@ -19,6 +19,7 @@ from patronage.models.trees import Forest, SparkLearner
 from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
 from patronage.operators.sampling import Folds
+from patronage.sources import files
 from tests.support import assert_same_rows, column, frame
 
 FEATURES = ["a", "b", "noise"]
@@ -195,6 +196,25 @@ def test_classifier_takes_newton_steps_from_the_log_odds(training, balanced):
     np.testing.assert_allclose(predictions(coarse, models)[:240], odds / (1 + odds))
 
 
+def test_a_booster_keeps_one_checkpoint_at_a_time_and_none_at_its_end(spark, training, monkeypatch):
+    def checkpoints() -> set[str]:
+        return set(files.list_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    def keep_and_count(saved, df):
+        kept = keep(saved, df)
+        counts.append(len(checkpoints() - before))
+        return kept
+
+    rows, keep = training.split_rows(None), files.RollingCheckpoint.keep
+    before, counts = checkpoints(), []
+    monkeypatch.setattr("patronage.models.boosting._ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(files.RollingCheckpoint, "keep", keep_and_count)
+    run = BoostedRegressor(rounds=7, max_depth=1).boost(rows, training.label)
+    assert counts == [1, 1, 1] and not checkpoints() - before
+    error = run.model.transform(rows).agg(F.avg((F.col(training.label) - F.col("prediction")) ** 2)).first()[0]
+    assert error == pytest.approx(run.fitted_losses[-1])
+
+
 def test_a_tiny_learning_rate_barely_leaves_the_mean(training):
     models = training.fit(BoostedRegressor(rounds=5, max_depth=8, learning_rate=0.0001), [None])
     assert 0.999 * Y.std() < np.sqrt(np.mean((predictions(training, models)[:240] - Y) ** 2)) < Y.std()
