@@ -121,5 +121,5 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first document of each document's class, under a likeness of spot signatures of 0.8 or more."""
+    """The first document of each document's class, under a likeness of spot signatures of 0.7 or more."""
     return spotsigs.similar_classes(spotsigs.fingerprint_documents(read_table(spark, data_dir, "documents")))

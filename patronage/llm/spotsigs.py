@@ -38,12 +38,15 @@ class SpotSigs:
 
     The ``anchors`` are common words. So that lists and other languages have signatures too, a text's first word
     is an anchor as well, as is every word more than ``max_gap`` words after the last of these.
+
+    With a distance of 1 and a gap no longer than the chain, every word is in a signature. Short chains keep near
+    copies alike, since an edit breaks each chain that reaches it.
     """
 
     anchors: tuple[str, ...] = COMMON_WORDS
-    spot_distance: int = 2
-    chain_length: int = 3
-    max_gap: int = 16
+    spot_distance: int = 1
+    chain_length: int = 2
+    max_gap: int = 2
 
     def signature_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 48-bit signatures of up to 65,536 texts, end to end, and the offsets of the texts in them."""
@@ -142,7 +145,7 @@ def _similar(listed: DataFrame, partners: DataFrame, sets: DataFrame, threshold:
     return pairs.where(jaccard("node_set", "other_set", threshold) >= threshold).select("node", "other")
 
 
-def similar_classes(fingerprints: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_classes(fingerprints: DataFrame, threshold: float = 0.7) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest id that it reaches over likenesses of at least the threshold.
 
     ``fingerprints`` are the rows of :func:`fingerprint_documents`. No link is missed. Equal sets count as one. Each

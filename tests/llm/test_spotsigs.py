@@ -6,18 +6,19 @@ from itertools import combinations
 
 import pytest
 
-from patronage.llm.spotsigs import COMMON_WORDS, fingerprint_documents, jaccard, similar_classes
+from patronage.llm import jobs
+from patronage.llm.spotsigs import COMMON_WORDS, SpotSigs, fingerprint_documents, jaccard, similar_classes
 from patronage.operators.columns import local_table
 from tests.llm.samples import by_id, documents, keyed, odd_rows, prose, smallest_reached
 
 
-def plain_signatures(text: str) -> set[tuple]:
+def plain_signatures(text: str, distance: int = 1, length: int = 2, gap: int = 2) -> set[tuple]:
     words, found, last = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), set(), 0
     for place, word in enumerate(words):
         last = place if word in COMMON_WORDS else last
-        if place == last or place - last > 16:
+        if place == last or place - last > gap:
             following = [later for later in words[place + 1 : place + 60] if later not in COMMON_WORDS]
-            found.add((word, *following[:5:2]))
+            found.add((word, *following[::distance][:length]))
     return found
 
 
@@ -25,9 +26,10 @@ def likeness(left: set, right: set) -> float:
     return len(left & right) / len(left | right) if left or right else 1.0
 
 
-def test_fingerprints_of_odd_rows_overlap_as_their_word_chains_do(odd_docs, odd_texts):
-    result = keyed(fingerprint_documents(odd_docs))
-    chains = {key: plain_signatures(text) for key, text in odd_texts.items()}
+@pytest.mark.parametrize("settings", [(), (2, 3, 16)])
+def test_fingerprints_of_odd_rows_overlap_as_their_word_chains_do(odd_docs, odd_texts, settings):
+    result = keyed(fingerprint_documents(odd_docs, SpotSigs(COMMON_WORDS, *settings)))
+    chains = {key: plain_signatures(text, *settings) for key, text in odd_texts.items()}
     assert {key: len(row.signatures) for key, row in result.items()} == {key: len(chains[key]) for key in chains}
     for left, right in combinations(chains, 2):
         assert len({*result[left].signatures} & {*result[right].signatures}) == len(chains[left] & chains[right])
@@ -56,5 +58,31 @@ def test_classes_lose_no_link(spark, threshold):
     assert len(links) > 100
 
 
+def test_every_word_counts_towards_the_fingerprint(spark):
+    words = [f"word{place}" if place not in (4, 9, 10, 35) else "the" for place in range(45)]
+    edited = [" ".join([*words[:place], "other", *words[place + 1 :]]) for place in range(len(words))]
+    rows = list(enumerate([" ".join(words), *edited]))
+    assert fingerprint_documents(documents(spark, rows)).select("fingerprint").distinct().count() == len(rows)
+
+
+def test_job_joins_near_copies_and_keeps_clean_short_and_junk_texts_apart(spark, tmp_path):
+    originals, copies = [prose(seed, 60) for seed in range(300, 340)], []
+    for words in map(str.split, originals):
+        copies.append(" ".join([*words[:30], "replaced", *words[31:]]))
+    clean = [f"{prose(seed, 60)}\n{prose(340, 30)}" for seed in range(341, 351)]
+    short = ["one", "the one", "the other", *(f"It was a cold dark winter {end}" for end in ("day", "sea road"))]
+    # The menus, symbols and numbers are junk made up for the test.
+    junk = [
+        *(" | ".join(["home", *(f"item{menu}x{place}" for place in range(8)), "contact"]) for menu in range(5)),
+        *(prose(seed, 40).replace(" ", "### ") for seed in range(351, 356)),
+        *(" ".join(map(str, range(start, start + 30))) for start in (0, 20, 40)),
+        *(f"the {word} " * 30 for word in ("buy", "win")),
+    ]
+    texts = [*originals, *clean, *short, *junk]
+    documents(spark, [*enumerate(texts), *enumerate(copies, 1000)]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {key: key for key in range(len(texts))} | {1000 + key: key for key in range(len(copies))}
+    assert dict(keyed(jobs.spot_signature_classes(spark, str(tmp_path))).values()) == expected
+
+
 def test_empty_table(no_docs):
     assert similar_classes(fingerprint_documents(no_docs)).collect() == []
