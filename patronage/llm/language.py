@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import numbers, pack, portions, segment_sums, unpack
 from patronage.llm.corpus import one_row_per_id, pages_by_id, prepare_session, stored
-from patronage.llm.words import LETTERS
+from patronage.llm.words import LETTERS, LETTERS_AND_DIGITS, Words
 from patronage.operators.joins import lookup_join
 
 UNDETERMINED = "und"
@@ -44,6 +44,7 @@ COUNTRY_SUFFIXES = {
 }
 
 _BUCKETS = 1 << 16
+_CHANCE = -math.log(_BUCKETS)
 # The share of a language's trigrams that may be anything, such as names and quotations.
 _STRAY_SHARE = 0.01
 # Each letter is in three trigrams, so their product would count it three times.
@@ -63,6 +64,10 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.searchsorted(centres, offsets + np.arange(len(offsets)))
 
 
+def _log_shares(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.log((1 - _STRAY_SHARE) * counts / sizes + _STRAY_SHARE / _BUCKETS)
+
+
 def language_code(tag: Column) -> Column:
     """The language of a tag such as ``en-GB``, in lower case; null if there is none."""
     return F.nullif(F.regexp_extract(F.lower(tag), r"^\s*([a-z]+)", 1), F.lit(""))
@@ -70,10 +75,15 @@ def language_code(tag: Column) -> Column:
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each of the ``languages``, the log probability of each bucket of letter trigrams."""
+    """For each of the ``languages``, the log probability of each bucket of letter trigrams.
+
+    ``bars`` has the log probability per trigram that a language's words should reach. It lies halfway between chance
+    and what the language's own trigrams get when each is held out of the counts.
+    """
 
     languages: Sequence[str]
     log_probabilities: np.ndarray
+    bars: np.ndarray
 
     @classmethod
     def train(cls, labelled: DataFrame) -> TextModel:
@@ -98,31 +108,60 @@ class TextModel:
         totals, counts = totals.toArrow(), np.zeros((len(languages), _BUCKETS))
         places = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
         counts[places, numbers(totals, "bucket")] = numbers(totals, "n")
-        shares = (1 - _STRAY_SHARE) * counts / counts.sum(axis=1, keepdims=True) + _STRAY_SHARE / _BUCKETS
-        return cls(languages, np.log(shares).astype(np.float32))
+        sizes = counts.sum(axis=1, keepdims=True)
+        held_out = (counts / sizes * _log_shares(np.maximum(counts - 1, 0), np.maximum(sizes - 1, 1))).sum(axis=1)
+        return cls(languages, _log_shares(counts, sizes).astype(np.float32), (held_out + _CHANCE) / 2)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TextModel:
-        """A model that :meth:`save` wrote."""
+        """A model that :meth:`save` wrote. One that was saved without bars has them at chance."""
         saved = spark.read.parquet(folder).toArrow().sort_by("language")
-        return cls(saved["language"].to_pylist(), unpack(saved["log_probabilities"], "<f4")[0].reshape(-1, _BUCKETS))
+        tables = unpack(saved["log_probabilities"], "<f4")[0].reshape(-1, _BUCKETS)
+        bars = numbers(saved, "bar") if "bar" in saved.column_names else np.full(len(saved), _CHANCE)
+        return cls(saved["language"].to_pylist(), tables, bars)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder, one row per language, for use on corpora that have no labels."""
         tables = pack(self.log_probabilities.astype("<f4").ravel(), _BUCKETS * np.arange(len(self.languages) + 1))
         saved = pa.table({"language": pa.array(self.languages, pa.string()), "log_probabilities": tables})
-        spark.createDataFrame(saved).coalesce(1).write.parquet(folder)
+        spark.createDataFrame(saved.append_column("bar", pa.array(self.bars))).coalesce(1).write.parquet(folder)
 
     @property
     def hypotheses(self) -> list[str]:
-        """The languages, and then one for all others, under which every trigram is equally likely."""
+        """The languages, and then one for all others."""
         return [*self.languages, UNDETERMINED]
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row per text and a column per hypothesis, and each text's number of letter bytes."""
+        """A row per text and a column per hypothesis, and each text's number of letter bytes.
+
+        Under ``und`` every trigram is equally likely, which an unknown language in a known script can beat. So where a
+        text's words together fall short of the bars, ``und`` leads the best language by at least that much.
+        """
         buckets, offsets = _trigrams(texts)
         known = [segment_sums(table[buckets], offsets, np.float64) for table in self.log_probabilities]
-        return np.column_stack([*known, -math.log(_BUCKETS) * np.diff(offsets)]) / _OVERLAP, np.diff(offsets)
+        unknown = _CHANCE * np.diff(offsets)
+        if known:
+            shortfalls = self._shortfalls(texts, np.argmax(known, axis=0))
+            unknown = np.where(shortfalls > 0, np.maximum(unknown, np.max(known, axis=0) + shortfalls), unknown)
+        return np.column_stack([*known, unknown]) / _OVERLAP, np.diff(offsets)
+
+    def _shortfalls(self, texts: pa.Array, leading: np.ndarray) -> np.ndarray:
+        """How far each text's words together stay under the bars, given the place of its ``leading`` language.
+
+        A word may be held to another language at the price of a stray, so that a mix of known languages passes. Words
+        with digits and each text's worst word do not count: keys, checksums and names are in no language.
+        """
+        words = Words(texts, LETTERS_AND_DIGITS)
+        buckets, offsets = _trigrams(words.values())
+        letters, text = np.diff(offsets), np.repeat(np.arange(len(texts)), words.counts)
+        shortfalls, leading = np.full(len(words), np.inf), leading[text]
+        for place, (table, bar) in enumerate(zip(self.log_probabilities, self.bars)):
+            logs = segment_sums(table[buckets], offsets, np.float64) + math.log(_STRAY_SHARE) * (leading != place)
+            shortfalls = np.minimum(shortfalls, bar * letters - logs)
+        shortfalls[letters < words.ends - words.starts] = 0
+        worst = np.zeros(len(texts))
+        np.maximum.at(worst, text, shortfalls)
+        return segment_sums(shortfalls, words.offsets, np.float64) - worst
 
 
 @dataclass(frozen=True)

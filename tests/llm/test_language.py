@@ -88,6 +88,22 @@ def test_held_out_documents_get_their_label(spark, medium_dir):
     assert found.join(docs, "doc_id").agg(F.expr("avg(int(accepted AND language = lang))")).first()[0] > 0.99
 
 
+def test_untrained_latin_languages_are_undetermined_but_mixed_and_noisy_texts_are_not(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    known = [text[:300] for _, text in sorted(docs.groupBy("lang").agg(F.max_by("text", "n_chars")).collect())]
+    # The Dutch and Portuguese sentences and the key are made up for the test.
+    untrained = [
+        "De mensen eten in de tuin en de heren drinken er een biertje, en dan gaan ze naar het station. " * 3,
+        "O menino que estava doente comeu a sopa quente com os amigos da escola, e depois foi para casa. " * 3,
+    ]
+    trained = [*known, " ".join(known), f"{known[1][:60]} token = 0a1b2c3d4e5f6abc7def8fed9cba0ffee1dd"]
+    rows = [(key, text, None, None) for key, text in enumerate(untrained + trained)]
+    evidence = local_table(spark, rows, "id bigint, text string, declared string, address string")
+    found = keyed(language.identify_languages(evidence, "id", language.TextModel.train(docs)))
+    assert [found[key].language for key in (0, 1)] == ["und", "und"]
+    assert {key for key, row in found.items() if not row.accepted} == {0, 1}
+
+
 def test_job_covers_documents_and_pages(spark, small_dir):
     counts = jobs.corpus_languages(spark, small_dir).agg(F.count("doc_id"), F.count("page_id")).first()
     assert list(counts) == [read_table(spark, small_dir, name).count() for name in ("documents", "pages")]

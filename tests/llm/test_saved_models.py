@@ -33,6 +33,7 @@ def test_language_model(spark, tmp_path, labelled):
     loaded = TextModel.load(spark, str(tmp_path / "model"))
     assert loaded.languages == model.languages == sorted(name for name, _ in labelled)
     np.testing.assert_array_equal(loaded.log_probabilities, model.log_probabilities, strict=True)
+    np.testing.assert_array_equal(loaded.bars, model.bars, strict=True)
 
 
 def test_extractor(spark, tmp_path):
