@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from patronage.models import search
@@ -291,3 +291,15 @@ def test_blend_inputs_need_exactly_one_score_per_card(spark):
     for broken in (scores.limit(1), scores.union(scores)):
         with pytest.raises(ValueError, match="card a does not have exactly one"):
             gather_scores(cards, {"score": broken})
+
+
+def test_a_booster_caches_no_copy_of_the_vectors(spark, training, monkeypatch):
+    def look_and_fit(grower, rows):
+        cached.append(set(spark._jsc.getPersistentRDDs()) - before)
+        return fit(grower, rows)
+
+    rows, fit = training.split_rows(None), RandomForestRegressor.fit
+    before, cached = set(spark._jsc.getPersistentRDDs()), []
+    monkeypatch.setattr(RandomForestRegressor, "fit", look_and_fit)
+    BoostedRegressor(rounds=3, max_depth=1).boost(rows, training.label)
+    assert cached == [set()] * (1 + 3)
