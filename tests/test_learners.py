@@ -14,7 +14,7 @@ from patronage.models.importance import split_gains
 from patronage.models.linear import BayesianRidge, LeastSquares, out_of_fold_rmse
 from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOW_RISK_SPACE, LOYALTY_BOOSTER, Settings
 from patronage.models.store import load_models, save_models
-from patronage.models.training import Split, TrainingSet, feature_vector
+from patronage.models.training import LEFT_OUT, Split, TrainingSet, feature_vector
 from patronage.models.trees import Forest, SparkLearner
 from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
@@ -303,3 +303,17 @@ def test_a_booster_caches_no_copy_of_the_vectors(spark, training, monkeypatch):
     monkeypatch.setattr(RandomForestRegressor, "fit", look_and_fit)
     BoostedRegressor(rounds=3, max_depth=1).boost(rows, training.label)
     assert cached == [set()] * (1 + 3)
+
+
+@pytest.mark.parametrize(("patience", "needed"), [(None, "false"), (1, LEFT_OUT)])
+def test_fold_models_measure_only_the_losses_that_patience_needs(training, patience, needed):
+    class Guarded(BoostedRegressor):
+        def objective(self, mean_label):
+            plain = super().objective(mean_label)
+            return plain._replace(loss=f"if({needed}, {plain.loss}, raise_error('a needless loss was measured'))")
+
+    split, settings = Split("fold", 0), {"rounds": 2, "max_depth": 1, "patience": patience}
+    rows = training.split_rows(split)
+    with_curves = BoostedRegressor(**settings).boost(rows, "y").model
+    without = Guarded(**settings).fit_one(rows, "y", 0)
+    assert column(without.transform(rows), "prediction") == column(with_curves.transform(rows), "prediction")
