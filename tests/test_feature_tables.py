@@ -10,9 +10,20 @@ from patronage.features.tables import FeatureState, FeatureTable, PeriodState
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans import feature_tables
 from patronage.plans.common import model_features
+from patronage.session import COMPILED_FIELDS
 from patronage.sources.tables import Tables
+from patronage.sources.workspace import Workspace
 from patronage.sql_definitions import sql_definition
-from tests.support import assert_same_rows, frame, physical_plan, read_table, run_sql, write_table
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    purchase,
+    read_table,
+    run_sql,
+    spark_settings,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -120,3 +131,18 @@ def test_wide_aggregations_are_compiled_and_combine_before_the_shuffle(spark, ta
         executed = physical_plan(features).split("== Initial Plan ==")[0]
         partials = [line for line in executed.splitlines() if telltale in line]
         assert partials and all("*(" in line.split("HashAggregate")[0] for line in partials)
+
+
+def test_the_roll_up_is_compiled_unless_the_session_chose_otherwise(spark, tmp_path):
+    for period in PERIODS:
+        write_table(tmp_path, f"{period}_transactions", [purchase(), purchase(city_id=350, merchant_category_id=900)])
+    transactions = Tables(spark, str(tmp_path)).periods()
+    state = PeriodState.learn(transactions, Workspace.open(spark, tmp_path / "state"))
+    with spark_settings(spark, {COMPILED_FIELDS: "7"}):
+        state.features(transactions, DEFAULT_AS_OF)
+        assert spark.conf.get(COMPILED_FIELDS) == "7"
+        spark.conf.unset(COMPILED_FIELDS)
+        features = state.features(transactions, DEFAULT_AS_OF)
+        features.collect()
+    partial = next(line for line in physical_plan(features).splitlines() if "partial_bit_or" in line)
+    assert "*(" in partial.split("HashAggregate")[0]
