@@ -20,7 +20,7 @@ from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
 from patronage.operators.sampling import Folds
 from patronage.sources import files
-from tests.support import assert_same_rows, column, frame
+from tests.support import assert_same_rows, column, frame, physical_plan
 
 FEATURES = ["a", "b", "noise"]
 GENERATOR = np.random.default_rng(5)
@@ -317,3 +317,11 @@ def test_fold_models_measure_only_the_losses_that_patience_needs(training, patie
     with_curves = BoostedRegressor(**settings).boost(rows, "y").model
     without = Guarded(**settings).fit_one(rows, "y", 0)
     assert column(without.transform(rows), "prediction") == column(with_curves.transform(rows), "prediction")
+
+
+def test_tree_inputs_are_built_by_compiled_code(spark):
+    values = {"a": "0.1D", "b c": "double('nan')", "d": "double('-inf')", "e": "double(null)", "f": "1234567891"}
+    table = spark.range(1).select(*(F.expr(f"id + {value}").alias(name) for name, value in values.items()))
+    vectors, largest = table.select(feature_vector(table.columns).alias("vector")), np.finfo(np.float32).max
+    assert "lambdafunction" not in physical_plan(vectors)
+    assert list(vectors.first().vector) == np.float32([0.1, largest, -largest, 0, 1234567891]).tolist()
