@@ -1,5 +1,6 @@
 """Learners, fold models and searches, against direct NumPy computations on planted data."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from patronage.models.linear import BayesianRidge, LeastSquares, out_of_fold_rms
 from patronage.models.presets import FOREST_SPACE, FULL_SIZE, LOW_RISK_SPACE, LOYALTY_BOOSTER, Settings
 from patronage.models.store import load_models, save_models
 from patronage.models.training import LEFT_OUT, Split, TrainingSet, feature_vector
-from patronage.models.trees import Forest, SparkLearner
+from patronage.models.trees import Forest, SparkLearner, VectorLearner
 from patronage.operators.columns import MissingColumnsError, local_table
 from patronage.operators.moments import Moments
 from patronage.operators.sampling import Folds
@@ -325,3 +326,18 @@ def test_tree_inputs_are_built_by_compiled_code(spark):
     vectors, largest = table.select(feature_vector(table.columns).alias("vector")), np.finfo(np.float32).max
     assert "lambdafunction" not in physical_plan(vectors)
     assert list(vectors.first().vector) == np.float32([0.1, largest, -largest, 0, 1234567891]).tolist()
+
+
+@pytest.mark.parametrize(("tasks_per_core", "side_by_side"), [(1, 3), (4, 1)])
+def test_fits_that_fill_the_cluster_take_turns(spark, training, monkeypatch, tasks_per_core, side_by_side):
+    class Watched(VectorLearner):
+        def fit_one(self, rows, label, number):
+            running.add(number)
+            time.sleep(0.5)
+            counts.append(len(running))
+            running.remove(number)
+
+    running, counts, tasks = set(), [], tasks_per_core * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("patronage.models.training._tasks_for", lambda rows: tasks)
+    TrainingSet(training.rows, FEATURES, "y", training.assignments, "id").fit(Watched())
+    assert (len(counts), max(counts)) == (3, side_by_side)
