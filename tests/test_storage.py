@@ -5,6 +5,7 @@ import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +174,9 @@ def test_totals_take_late_rows_and_ignore_a_repeated_delivery(spark, tmp_path):
     assert merged_commits() > commits
     assert len(totals_table(Workspace.open(spark, tmp_path / "out")).applied_batches()) == 3
     assert (tmp_path / "out/history/totals/_SUCCESS").stat().st_mtime_ns == history_written
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    Workspace.open(spark, tmp_path).write("rows", spark.range(100, numPartitions=1))
+    (stored,) = tmp_path.glob("rows/*.parquet")
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
