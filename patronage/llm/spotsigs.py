@@ -5,6 +5,7 @@ Theobald, Siddharth and Paepcke, "SpotSigs" (2008).
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.arrays import mix, pack, portions, run_offsets
+from patronage.llm.arrays import mix, numbers, offsets_of, pack, portions, run_offsets, segment_sums
 from patronage.llm.components import label_components
-from patronage.llm.corpus import prepare_session, scratch_tables, stored, texts_by_id
+from patronage.llm.corpus import parts_for, prepare_session, scratch_tables, stored, texts_by_id, with_block
+from patronage.llm.recurrence import SIGHTINGS, Census, Seen
 from patronage.llm.words import LETTERS_AND_DIGITS, Words
-from patronage.operators.joins import lookup_join, salted_join
+from patronage.operators.joins import broadcast_if_small, lookup_join, salted_join
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 COMMON_WORDS = tuple(
@@ -30,6 +32,8 @@ COMMON_WORDS = tuple(
 )
 
 _SIGNATURE_BITS = 48
+_BLOCK_SIGNATURES = 1_000_000
+_LANE_BLOCKS = 10_000
 
 
 @dataclass(frozen=True)
@@ -110,13 +114,43 @@ def fingerprint_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> Data
     return texts_by_id(docs).select("doc_id", spots.of("text").alias("spots")).select("doc_id", "spots.*")
 
 
+def _matchable(sets: DataFrame, blocks: int, threshold: float, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Of different sets, those that have enough signatures in common with all others to reach the threshold.
+
+    Each comes as ``node``, its whole ``size`` and its ``recurring`` signatures; no other can be in an intersection.
+    Blocks exchange short, packed keys in place of a row per signature. Keys that collide only keep more.
+    """
+    prepare_session(sets.sparkSession)
+    census = Census(parts_for(blocks, _LANE_BLOCKS))
+
+    def keys_of(rows: pa.Table) -> np.ndarray:
+        mixed = mix(pc.list_flatten(rows["signatures"]).to_numpy().view(np.uint64))
+        return (mixed % np.uint64(blocks << 32)).view(np.int64)
+
+    def report(rows: pa.Table) -> pa.Table:
+        keys, counts = np.unique(keys_of(rows), return_counts=True)
+        return census.report(rows["block"][0].as_py(), Seen(keys, np.zeros_like(keys), counts > 1))
+
+    def keep(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        recurs, _ = census.look_up(keys_of(rows), answers)
+        sizes = pc.list_value_length(rows["signatures"]).to_numpy().astype(np.int32)
+        counts = segment_sums(recurs, offsets_of(sizes), np.int64)
+        recurring = pa.ListArray.from_arrays(offsets_of(counts), pc.list_flatten(rows["signatures"]).to_numpy()[recurs])
+        cut = pa.table({"node": numbers(rows, "doc_id"), "size": sizes, "recurring": recurring})
+        return cut.filter(counts / sizes >= threshold)
+
+    by_block = with_block(sets.where(F.size("signatures") > 0), blocks).groupBy("block")
+    answers = census.recurring(by_block.applyInArrow(report, SIGHTINGS), store).groupBy("block")
+    return by_block.cogroup(answers).applyInArrow(keep, "node bigint, size int, recurring array<bigint>")
+
+
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     """Inverted lists by ``length_part`` and ``signature`` in which any two similar sets meet.
 
     Parts are so wide that similar sets lie in the same or in neighbouring ones. With signatures ordered from rare to
     common, a set is listed only under those from which enough of it is ``left`` to reach the threshold.
     """
-    entries = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    entries = sets.select("node", "size", F.explode("recurring").alias("signature"))
     shared = entries.groupBy("signature").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("signature"))
     part = F.floor(F.log("size") / -math.log(0.999 * threshold))
@@ -141,8 +175,12 @@ def _similar(listed: DataFrame, partners: DataFrame, sets: DataFrame, threshold:
     )
     pairs = stored(pairs.distinct())
     for end in ("node", "other"):
-        pairs = lookup_join(pairs, sets.toDF(end, f"{end}_set").join(pairs.select(end).distinct(), end), [end])
-    return pairs.where(jaccard("node_set", "other_set", threshold) >= threshold).select("node", "other")
+        paired = sets.toDF(end, f"{end}_size", f"{end}_set").join(pairs.select(end).distinct(), end)
+        pairs = lookup_join(pairs, paired, [end])
+    # Bound as a one-element array, the intersection is computed once for both its uses.
+    shared = F.array(F.size(F.array_intersect("node_set", "other_set")))
+    reached = F.exists(shared, lambda common: common / (F.col("node_size") + F.col("other_size") - common) >= threshold)
+    return pairs.where(reached).select("node", "other")
 
 
 def similar_classes(fingerprints: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -156,9 +194,13 @@ def similar_classes(fingerprints: DataFrame, threshold: float = 0.7) -> DataFram
         raise ValueError("the threshold must be over 0 and at most 1")
     lists = ["length_part", "signature"]
     with scratch_tables(fingerprints.sparkSession) as scratch:
-        keyed = scratch(fingerprints.select("doc_id", F.sha2("fingerprint", 256).alias("set_key"), "signatures"))
+        set_key, size = F.sha2("fingerprint", 256).alias("set_key"), F.size("signatures").alias("size")
+        keyed = scratch(fingerprints.select("doc_id", set_key, size, "signatures"))
         firsts = scratch(keyed.groupBy("set_key").agg(F.min("doc_id").alias("node")))
-        sets = scratch(keyed.select(F.col("doc_id").alias("node"), "signatures").join(firsts, "node", "left_semi"))
+        first_ids = broadcast_if_small(firsts.select(F.col("node").alias("doc_id")))
+        different = keyed.select("doc_id", "signatures").join(first_ids, "doc_id", "left_semi")
+        blocks = parts_for(keyed.agg(F.sum("size")).first()[0], _BLOCK_SIGNATURES)
+        sets = scratch(_matchable(different, blocks, threshold, scratch))
         index = scratch(_pruned_index(sets, threshold))
 
         alone = index.withColumn("class_id", F.col("node"))
@@ -172,4 +214,4 @@ def similar_classes(fingerprints: DataFrame, threshold: float = 0.7) -> DataFram
         links = links.union(_similar(classed, outsiders, sets, threshold))
 
         classes = label_components(firsts, "node", links, "class_id").drop("node")
-        return stored(lookup_join(keyed.drop("signatures"), classes, ["set_key"]).drop("set_key"))
+        return stored(lookup_join(keyed.select("doc_id", "set_key"), classes, ["set_key"]).drop("set_key"))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from patronage.llm import jobs
+from patronage.llm import jobs, spotsigs
 from patronage.llm.spotsigs import COMMON_WORDS, SpotSigs, fingerprint_documents, jaccard, similar_classes
 from patronage.operators.columns import local_table
 from tests.llm.samples import by_id, documents, keyed, odd_rows, prose, smallest_reached
@@ -86,3 +86,21 @@ def test_job_joins_near_copies_and_keeps_clean_short_and_junk_texts_apart(spark,
 
 def test_empty_table(no_docs):
     assert similar_classes(fingerprint_documents(no_docs)).collect() == []
+
+
+def test_only_sets_that_can_match_are_indexed_however_many_blocks_there_are(spark, monkeypatch):
+    def look_and_index(sets, threshold):
+        indexed.extend(row.node for row in sets.collect())
+        return index(sets, threshold)
+
+    # All sets share the signature 0. Sets 100 and 101 are exactly at the threshold, and 102 is just under it.
+    sets = {key: [0, *range(100 * key, 100 * key + 9)] for key in range(1, 30)}
+    sets |= {100: [*range(7)], 101: [*range(10)], 102: [*range(7), 20, 21, 22, 23], 103: [*range(7)], 104: [], 105: []}
+    rows = [(key, signatures, str(signatures)) for key, signatures in sets.items()]
+    index, indexed = spotsigs._pruned_index, []
+    monkeypatch.setattr(spotsigs, "_pruned_index", look_and_index)
+    monkeypatch.setattr(spotsigs, "_BLOCK_SIGNATURES", 40)
+    monkeypatch.setattr(spotsigs, "_LANE_BLOCKS", 4)
+    result = similar_classes(local_table(spark, rows, "doc_id bigint, signatures array<bigint>, fingerprint string"))
+    assert dict(keyed(result).values()) == {key: key for key in sets} | {101: 100, 103: 100, 105: 104}
+    assert sorted(indexed) == [100, 101]
