@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.features import merchants
 from patronage.operators import joins, ordering, quantiles
 from patronage.operators.aggregate import aggregate_by_spec
 from patronage.operators.columns import local_table
@@ -133,3 +134,21 @@ def test_percentiles_match_numpy_despite_heavy_ties(spark, many_partitions):
 def test_box_statistics(spark):
     table = local_table(spark, [(None, value) for value in (-33.0, 1.0, 2.0, 3.0, 4.0)], "level int, x double")
     assert quantiles.box_statistics(table, "x", ["level"]).collect() == [(None, 5, 1.0, 2.0, 3.0, 1.0, 4.0, 1)]
+
+
+def test_merchant_measures_roll_up_a_card_in_one_task_unless_it_is_hot(spark, many_partitions, monkeypatch):
+    def look_and_group(rows, *keys):
+        if keys == ("card_id",):
+            placed = rows.select("card_id", F.spark_partition_id().alias("task"))
+            tasks.update(frame(placed).groupby("card_id").task.nunique())
+        return group(rows, *keys)
+
+    visits = skewed(spark, 24_000, 20, 0, "merchant_id").dropna().toDF("card_id", "merchant_id")
+    visits = visits.union(spark.range(40, numPartitions=8).select(F.lit(-1), "id")).withColumn("visits", F.lit(2))
+    listings = spark.range(24_000).selectExpr("id AS merchant_id", *(f"1D AS {name}" for name in merchants.MEASURES))
+    group, tasks = type(visits).groupBy, {}
+    expected = dict(visits.groupBy("card_id").sum("visits").collect())
+    monkeypatch.setattr(type(visits), "groupBy", look_and_group)
+    measures = merchants.merchant_measures(visits, listings, {})
+    assert dict(measures.select("card_id", "merchant_numerical_1_sum").collect()) == expected
+    assert tasks[-1] == 1 and tasks[0] >= 6
