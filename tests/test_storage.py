@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.columns import MissingColumnsError
 from patronage.plans.totals import monthly_batches, totals_table, upsert_card_totals
+from patronage.session import OPEN_FILES
 from patronage.sources import files
 from patronage.sources.snapshots import SnapshotTable
 from patronage.sources.tables import Tables
@@ -180,3 +181,12 @@ def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
     Workspace.open(spark, tmp_path).write("rows", spark.range(100, numPartitions=1))
     (stored,) = tmp_path.glob("rows/*.parquet")
     assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_partitioned_tables_are_written_with_open_files_in_place_of_a_sort(spark, tmp_path):
+    rows = spark.range(100, numPartitions=1).selectExpr("concat('part_', id % 7) AS part", "id")
+    with spark_settings(spark, {OPEN_FILES: "0"}):
+        spark.conf.unset(OPEN_FILES)
+        stored = Workspace.open(spark, tmp_path).write("rows", rows, ["part"])
+        assert 2 < int(spark.conf.get(OPEN_FILES)) < 7
+    assert_same_rows(stored, rows)
