@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from patronage.operators.columns import conform, local_table
 from patronage.sources import files
+from patronage.sources.workspace import parquet_options
 
 # Recent changes are folded into the base once they reach this share of its size.
 _FOLD_AT_SHARE = 0.25
@@ -89,7 +90,8 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame) -> str:
         part = files.OwnFolder(self.spark, self.folder, "part")
-        conform(rows, self.schema).write.parquet(part.path)
+        rows = conform(rows, self.schema)
+        rows.write.options(**parquet_options(rows)).parquet(part.path)
         self._own_parts[part.name] = part
         return part.name
 

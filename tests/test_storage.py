@@ -190,3 +190,10 @@ def test_partitioned_tables_are_written_with_open_files_in_place_of_a_sort(spark
         stored = Workspace.open(spark, tmp_path).write("rows", rows, ["part"])
         assert 2 < int(spark.conf.get(OPEN_FILES)) < 7
     assert_same_rows(stored, rows)
+
+
+def test_wide_snapshots_are_written_without_dictionaries(spark, tmp_path):
+    rows = spark.range(100, numPartitions=1).selectExpr(*(f"id % 2 AS feature_{number}" for number in range(60)))
+    SnapshotTable(spark, str(tmp_path), rows.schema, lambda older, newer: newer).update("first", rows)
+    (stored,) = tmp_path.glob("part-*/*.parquet")
+    assert not pq.read_metadata(stored).row_group(0).column(0).has_dictionary_page
