@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.features.tables import FeatureTable
-from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, with_folds
+from patronage.models.presets import LOYALTY_BOOSTER
+from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
 from patronage.sources.files import checkpoint
 from patronage.sources.workspace import Workspace
@@ -59,3 +60,9 @@ def test_folded_cards_are_shuffled_once_and_lie_as_after_a_join(cards, feature_s
     folded = placed(folded_cards(cards, folds, 1))
     assert feature_shuffles == [VECTOR]
     assert folded == placed(TrainingSet(with_folds(cards.rows, folds, 1), cards.features, "target", folds))
+
+
+def test_the_stack_shuffles_its_features_once(cards, feature_shuffles):
+    predictions = train_stack(cards, LOYALTY_BOOSTER, 1, cards.work)
+    assert feature_shuffles == [VECTOR]
+    assert dict(predictions.groupBy("stack_fold").count().collect()) == {None: 20, **dict.fromkeys(range(5), 8)}
