@@ -7,12 +7,18 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.domain import TRANSACTION_FLAGS, TRANSACTION_LEVELS
+from patronage.features.pooled import transaction_mix
 from patronage.features.tables import FeatureTable
 from patronage.models.presets import LOYALTY_BOOSTER
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
+from patronage.operators.aggregate import aggregate_by_spec
+from patronage.operators.columns import local_table
 from patronage.sources.files import checkpoint
+from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
+from tests.support import assert_same_rows, purchase, write_table
 
 
 def shuffled_columns(df) -> list[set[str]]:
@@ -66,3 +72,24 @@ def test_the_stack_shuffles_its_features_once(cards, feature_shuffles):
     predictions = train_stack(cards, LOYALTY_BOOSTER, 1, cards.work)
     assert feature_shuffles == [VECTOR]
     assert dict(predictions.groupBy("stack_fold").count().collect()) == {None: 20, **dict.fromkeys(range(5), 8)}
+
+
+def test_the_transaction_mix_shuffles_no_column_per_code(spark, tmp_path):
+    write_table(tmp_path, "new_transactions", [purchase(), purchase(city_id=-1, category_3=None, installments=999)])
+    mix = transaction_mix(Tables(spark, str(tmp_path)).read("new_transactions"))
+    (rows,) = (columns for columns in shuffled_columns(mix) if "merchant_id" in columns)
+    assert not rows & {*TRANSACTION_FLAGS, *TRANSACTION_LEVELS, "category_3_a", "city_id", "installments"}
+    assert mix.select("city_id_nunique", "category_3_a_mean", "installments_sum").collect() == [(2, 0.5, 1000)]
+
+
+def test_packed_integers_keep_their_values_types_and_nulls(spark):
+    rows = [
+        (0, "a", -128, None, -(2**63), 2**63 - 1, -(2**63), 0, 0),
+        (1, "a", 127, None, 5 - 2**63, None, 2**63 - 1, 2**40, 2**41),
+        (2, None, None, None, None, 2**63 - 4, None, None, 7),
+    ]
+    schema = "key int, shop string, tiny byte, absent int, low long, high long, whole long, wide long, wider long"
+    table = local_table(spark, rows, schema).withColumns({"fixed": F.lit(3), "flag": F.expr("if(key = 1, 1, 0)")})
+    integers = table.columns[2:]
+    result = aggregate_by_spec(table, ["key"], {"shop": ["nunique"], **dict.fromkeys(integers, ["min"])})
+    assert_same_rows(result.drop("shop_nunique").toDF("key", *integers), table.drop("shop"))
