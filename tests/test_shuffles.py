@@ -15,6 +15,7 @@ from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack,
 from patronage.models.training import VECTOR, TrainingSet
 from patronage.operators.aggregate import aggregate_by_spec
 from patronage.operators.columns import local_table
+from patronage.operators.sampling import holdout_rule, holdout_split
 from patronage.sources.files import checkpoint
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -93,3 +94,11 @@ def test_packed_integers_keep_their_values_types_and_nulls(spark):
     integers = table.columns[2:]
     result = aggregate_by_spec(table, ["key"], {"shop": ["nunique"], **dict.fromkeys(integers, ["min"])})
     assert_same_rows(result.drop("shop_nunique").toDF("key", *integers), table.drop("shop"))
+
+
+@pytest.mark.parametrize(("rows", "key"), [(0, "id"), (1, "id"), (101, "id"), (101, "string(id)")])
+def test_the_holdout_rule_gives_the_ranked_split_without_a_shuffle(spark, rows, key):
+    table, percents = spark.range(rows).selectExpr(f"{key} AS id"), {"holdout": 15, "none": 0, "validation": 20}
+    marked = table.withColumn("split", holdout_rule(table, "id", percents, 1))
+    assert shuffled_columns(marked) == []
+    assert sorted(marked.collect()) == sorted(holdout_split(table, "id", percents, 1).collect())
