@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from patronage.domain import TRANSACTION_FLAGS, TRANSACTION_LEVELS
 from patronage.features.pooled import transaction_mix
 from patronage.features.tables import FeatureTable
-from patronage.models.presets import LOYALTY_BOOSTER
+from patronage.models.presets import LOYALTY_BOOSTER, Settings
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
 from patronage.operators.aggregate import aggregate_by_spec
 from patronage.operators.columns import local_table
 from patronage.operators.sampling import holdout_rule, holdout_split
+from patronage.plans import regressors
 from patronage.sources.files import checkpoint
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
@@ -102,3 +103,10 @@ def test_the_holdout_rule_gives_the_ranked_split_without_a_shuffle(spark, rows,
     marked = table.withColumn("split", holdout_rule(table, "id", percents, 1))
     assert shuffled_columns(marked) == []
     assert sorted(marked.collect()) == sorted(holdout_split(table, "id", percents, 1).collect())
+
+
+def test_a_forest_with_a_holdout_shuffles_its_features_once(spark, cards, feature_shuffles, monkeypatch):
+    monkeypatch.setattr(regressors, "start_modelling", lambda *inputs: (cards, cards.work))
+    scores = regressors.random_forest_scores(spark, cards.work.root, settings=Settings(max_trees=2))
+    assert feature_shuffles == [VECTOR]
+    assert dict(scores.groupBy("split").count().collect()) == {"train": 34, "holdout": 6, "scoring": 20}
