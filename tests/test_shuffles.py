@@ -7,9 +7,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.domain import TRANSACTION_FLAGS, TRANSACTION_LEVELS
+from patronage.domain import DEFAULT_AS_OF, PERIODS, TRANSACTION_FLAGS, TRANSACTION_LEVELS
 from patronage.features.pooled import transaction_mix
-from patronage.features.tables import FeatureTable
+from patronage.features.tables import FeatureTable, PeriodState
 from patronage.models.presets import LOYALTY_BOOSTER, Settings
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
@@ -20,7 +20,7 @@ from patronage.plans import regressors
 from patronage.sources.files import checkpoint
 from patronage.sources.tables import Tables
 from patronage.sources.workspace import Workspace
-from tests.support import assert_same_rows, purchase, write_table
+from tests.support import assert_same_rows, column, purchase, write_table
 
 
 def shuffled_columns(df) -> list[set[str]]:
@@ -110,3 +110,14 @@ def test_a_forest_with_a_holdout_shuffles_its_features_once(spark, cards, featur
     scores = regressors.random_forest_scores(spark, cards.work.root, settings=Settings(max_trees=2))
     assert feature_shuffles == [VECTOR]
     assert dict(scores.groupBy("split").count().collect()) == {"train": 34, "holdout": 6, "scoring": 20}
+
+
+def test_period_features_shuffle_neither_the_price_nor_a_column_per_code(spark, tmp_path):
+    for period in PERIODS:
+        write_table(tmp_path, f"{period}_transactions", [purchase(), purchase(purchase_amount=9.0, installments=-1)])
+    transactions = Tables(spark, str(tmp_path)).periods()
+    state = PeriodState.learn(transactions, Workspace.open(spark, tmp_path / "state"))
+    features = state.features(transactions, DEFAULT_AS_OF)
+    (rows,) = (columns for columns in shuffled_columns(features) if "merchant_id" in columns)
+    assert not rows & {"price", "installments", "month_lag", "city_id", *TRANSACTION_FLAGS}
+    assert column(features, "price_sum") == pytest.approx([(0.8 - 0.5) / 1.01] * 2)
