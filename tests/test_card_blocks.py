@@ -171,3 +171,10 @@ def test_the_roll_up_scans_each_period_once_and_shuffles_its_rows_once(spark, sm
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
     assert plan.count("FileScan") == len(PERIODS) and "SortMergeJoin" not in plan
     assert shuffles == ["period, card_id", "period, card_id, _piece"]
+
+
+def test_the_roll_up_sorts_its_rows_by_a_hash_before_any_text(spark, odd_dir, features):
+    state = PeriodState.load(features.section("state"))
+    plan = physical_plan(state.features(Tables(spark, odd_dir).periods(), DEFAULT_AS_OF))
+    (first_key,) = re.findall(r"Sort \[(\S+) .*_piece", plan)
+    assert re.search(rf"xxhash64\(period#\d+, card_id#\d+, 42\) AS {first_key}", plan)
