@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from patronage.domain import DEFAULT_AS_OF, PERIODS, TRANSACTION_FLAGS, TRANSACTION_LEVELS
 from patronage.features.pooled import transaction_mix
 from patronage.features.tables import FeatureTable, PeriodState
+from patronage.models.blend import Blend
 from patronage.models.presets import LOYALTY_BOOSTER, Settings
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
@@ -121,3 +122,11 @@ def test_period_features_shuffle_neither_the_price_nor_a_column_per_code(spark,
     (rows,) = (columns for columns in shuffled_columns(features) if "merchant_id" in columns)
     assert not rows & {"price", "installments", "month_lag", "city_id", *TRANSACTION_FLAGS}
     assert column(features, "price_sum") == pytest.approx([(0.8 - 0.5) / 1.01] * 2)
+
+
+def test_the_low_risk_specialist_shuffles_its_features_once(cards, feature_shuffles, monkeypatch):
+    verdicts = cards.rows.drop("spending").withColumn("outlier_pred", F.lit(0))
+    monkeypatch.setattr(Blend, "rare_scores", lambda blend: verdicts)
+    scores = Blend(cards, cards.work, Settings()).low_risk(rare_cards=2)
+    assert feature_shuffles == [VECTOR]
+    assert dict(scores.where("low_prob_score = 1").groupBy("in_sample").count().collect()) == {True: 35, False: 25}
