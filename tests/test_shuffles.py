@@ -130,3 +130,11 @@ def test_the_low_risk_specialist_shuffles_its_features_once(cards, feature_shuff
     scores = Blend(cards, cards.work, Settings()).low_risk(rare_cards=2)
     assert feature_shuffles == [VECTOR]
     assert dict(scores.where("low_prob_score = 1").groupBy("in_sample").count().collect()) == {True: 35, False: 25}
+
+
+def test_the_classifier_and_the_full_regression_share_their_vectors(cards, feature_shuffles):
+    varied = FeatureTable(cards.rows.withColumn("target", F.expr("target * spending")), cards.work)
+    together, apart = (Blend(varied, cards.work.section(name), Settings(max_rounds=1)) for name in ("both", "apart"))
+    upstream = together.upstream()
+    assert feature_shuffles == [VECTOR]
+    assert_same_rows(upstream, apart.rare_scores().join(apart.full_regression(), ["card_set", "card_id"]), tolerance=0)
