@@ -152,3 +152,12 @@ def test_merchant_measures_roll_up_a_card_in_one_task_unless_it_is_hot(spark, ma
     measures = merchants.merchant_measures(visits, listings, {})
     assert dict(measures.select("card_id", "merchant_numerical_1_sum").collect()) == expected
     assert tasks[-1] == 1 and tasks[0] >= 6
+
+
+@pytest.mark.parametrize(("limit", "fewest", "most"), [(10**6, 0, 0), (12_800, 1, 1_000), (0, 9_000, 9_000)])
+def test_keys_too_many_to_broadcast_still_sieve_the_facts(spark, limit, fewest, most):
+    facts = spark.range(10_000).selectExpr("int(id) AS key")
+    keys = spark.range(1_001).selectExpr("nullif(id, 1000) AS key")
+    with spark_settings(spark, {joins.BROADCAST_BYTES_SETTING: str(limit)}):
+        kept = column(joins.sieve_to(facts, keys.union(keys)), "key")
+    assert sorted(kept)[:1_000] == list(range(1_000)) and fewest <= len(kept) - 1_000 <= most
