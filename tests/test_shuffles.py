@@ -7,9 +7,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.domain import DEFAULT_AS_OF, PERIODS, TRANSACTION_FLAGS, TRANSACTION_LEVELS
+from patronage.domain import DEFAULT_AS_OF, PERIODS, TRAIN, TRANSACTION_FLAGS, TRANSACTION_LEVELS
 from patronage.features.pooled import transaction_mix
-from patronage.features.tables import FeatureTable, PeriodState
+from patronage.features.tables import FeatureTable, PeriodState, build_model_features
 from patronage.models.blend import Blend
 from patronage.models.presets import LOYALTY_BOOSTER, Settings
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
@@ -138,3 +138,15 @@ def test_the_classifier_and_the_full_regression_share_their_vectors(cards, featu
     upstream = together.upstream()
     assert feature_shuffles == [VECTOR]
     assert_same_rows(upstream, apart.rare_scores().join(apart.full_regression(), ["card_set", "card_id"]), tolerance=0)
+
+
+def test_training_features_roll_up_no_other_cards_but_learn_from_them(spark, tmp_path):
+    write_table(tmp_path, "train_cards", [{"card_id": "known", "target": 1.0}, {"card_id": "idle", "target": 2.0}])
+    write_table(tmp_path, "scoring_cards", [{"card_id": "other"}])
+    others = [purchase(card_id="other", installments=4, purchase_amount=0.25)] * 2
+    for period in PERIODS:
+        write_table(tmp_path, f"{period}_transactions", [purchase(card_id="known", installments=None), *others])
+    tables, work = Tables(spark, str(tmp_path)), Workspace.open(spark, tmp_path / "out")
+    alone = build_model_features(tables, work.section("alone"), DEFAULT_AS_OF, [TRAIN])
+    assert set(column(alone.work.read("period_features"), "card_id")) == {"known"}
+    assert_same_rows(alone.rows, build_model_features(tables, work.section("both"), DEFAULT_AS_OF).train, tolerance=0)
