@@ -341,3 +341,26 @@ def test_fits_that_fill_the_cluster_take_turns(spark, training, monkeypatch, tas
     monkeypatch.setattr("patronage.models.training._tasks_for", lambda rows: tasks)
     TrainingSet(training.rows, FEATURES, "y", training.assignments, "id").fit(Watched())
     assert (len(counts), max(counts)) == (3, side_by_side)
+
+
+@pytest.mark.parametrize(("rounds", "passes"), [(3, 1), (9, 2)])
+def test_rounds_that_cannot_end_a_run_share_a_pass_for_their_losses(training, monkeypatch, rounds, passes):
+    def look_and_collect(df):
+        plans.append(physical_plan(df))
+        return collect(df)
+
+    rows, plans = training.split_rows(Split("fold", 0)), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", look_and_collect)
+    run = BoostedRegressor(rounds=rounds, max_depth=1, patience=20).boost(rows, "y", curves=False)
+    assert sum("FILTER (WHERE" in plan for plan in plans) == passes and len(run.left_out_losses) == rounds
+    error = run.model.transform(rows.where(LEFT_OUT)).agg(F.expr("avg(pow(y - prediction, 2))")).first()[0]
+    assert error == pytest.approx(min(run.left_out_losses))
+
+
+@pytest.mark.parametrize("patience", [2, 3])
+def test_no_round_is_fitted_after_patience_ran_out(training, patience):
+    booster = BoostedRegressor(rounds=30, patience=patience, max_depth=4, min_leaf=1, learning_rate=1.0)
+    run = booster.boost(training.split_rows(Split("fold", 0)), "y", curves=False)
+    assert run.best_round == np.argmin(run.left_out_losses) + 1
+    assert len(run.left_out_losses) == run.best_round + patience < 30
