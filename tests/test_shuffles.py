@@ -14,6 +14,7 @@ from patronage.models.blend import Blend
 from patronage.models.presets import LOYALTY_BOOSTER, Settings
 from patronage.models.stack import STRATIFIED_FOLDS, folded_cards, train_stack, with_folds
 from patronage.models.training import VECTOR, TrainingSet
+from patronage.models.trees import Forest
 from patronage.operators.aggregate import aggregate_by_spec
 from patronage.operators.columns import local_table
 from patronage.operators.sampling import holdout_rule, holdout_split
@@ -150,3 +151,13 @@ def test_training_features_roll_up_no_other_cards_but_learn_from_them(spark, tmp
     alone = build_model_features(tables, work.section("alone"), DEFAULT_AS_OF, [TRAIN])
     assert set(column(alone.work.read("period_features"), "card_id")) == {"known"}
     assert_same_rows(alone.rows, build_model_features(tables, work.section("both"), DEFAULT_AS_OF).train, tolerance=0)
+
+
+def test_unlabelled_cards_are_predicted_without_being_stored_or_shuffled(cards):
+    rows = cards.rows.withColumn("target", F.expr("if(card_id = '20', null, target * spending)"))
+    training = folded_cards(FeatureTable(rows, cards.work), [STRATIFIED_FOLDS], 1)
+    models = training.fit(Forest(trees=1, max_depth=2))
+    scores = training.predictions(prediction=models)
+    assert training.vectors().count() == 39
+    assert not any(columns & {"spending", VECTOR} for columns in shuffled_columns(scores))
+    assert_same_rows(scores, models.predict(training.rows).select(*scores.columns), tolerance=0)
