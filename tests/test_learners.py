@@ -364,3 +364,16 @@ def test_no_round_is_fitted_after_patience_ran_out(training, patience):
     run = booster.boost(training.split_rows(Split("fold", 0)), "y", curves=False)
     assert run.best_round == np.argmin(run.left_out_losses) + 1
     assert len(run.left_out_losses) == run.best_round + patience < 30
+
+
+@pytest.mark.parametrize(("patience", "kept_rows"), [(None, 160), (20, 240)])
+def test_a_booster_checkpoints_only_what_later_rounds_read(training, monkeypatch, patience, kept_rows):
+    def count_and_keep(saved, df):
+        counts.append(df.count())
+        return keep(saved, df)
+
+    counts, keep = [], files.RollingCheckpoint.keep
+    monkeypatch.setattr("patronage.models.boosting._ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(files.RollingCheckpoint, "keep", count_and_keep)
+    training.fit(BoostedRegressor(rounds=4, max_depth=1, patience=patience), [Split("fold", 0)])
+    assert counts == [kept_rows]
